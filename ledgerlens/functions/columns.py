@@ -91,4 +91,4 @@ def exact_mean(c: Column | str) -> Column:
     are split among partitions.
     """
     c = _col(c)
-    return F.sum(c.cast(WEI)).cast("double") / F.count(c)
+    return F.when(F.count(c) > 0, F.sum(c.cast(WEI)).cast("double") / F.count(c))
