@@ -177,3 +177,8 @@ FROM ({SCAM_PAYMENTS_SQL}) p JOIN ({_CATEGORIES}) c ON c.scam_id = p.scam_id
 WHERE p.month IS NOT NULL
 GROUP BY 1, 2
 """
+
+SCAM_REVENUE_BY_MONTH_SQL = f"""
+SELECT scam_id, month, SUM(value) AS total_value
+FROM ({SCAM_PAYMENTS_SQL}) WHERE month IS NOT NULL GROUP BY 1, 2
+"""
