@@ -3,41 +3,59 @@ heavy hitters and sample-based totals."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from decimal import Decimal
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_transfer, utc_month, wei_sum
+from ledgerlens.functions import is_transfer, utc_instant, utc_month, wei_sum
 from ledgerlens.session import checkpoint_root
 
-#: Estimates below this are replaced by exact distinct counts. HyperLogLog++
-#: is only approximate for small sets, while counting them exactly is cheap.
+#: Estimates below this are replaced by exact distinct counts. A sketch is
+#: only approximate for small sets, while counting those exactly is cheap.
 EXACT_BELOW = 1000
 
 
-def approx_monthly_active_addresses(tx: DataFrame, rsd: float = 0.01,
+def approx_monthly_active_addresses(tx: DataFrame, lg_k: int = 14,
                                     exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct senders and receivers per UTC month, HyperLogLog++ estimates.
-
-    Each month keeps two fixed-size sketches, merged map-side. Months whose
-    estimate is small get a second, exact count restricted to those months
-    (the month list is broadcast: it has one row per month of history).
+    """Distinct senders and receivers per UTC month from HyperLogLog sketches.
+
+    Each month keeps two DataSketches HLL sketches of ``2^lg_k`` slots (relative
+    standard error about ``1.04 / 2^(lg_k/2)``, 0.8 % by default), merged
+    map-side. The per-month estimates - one row per month - are checkpointed.
+    Months whose estimate is small are then counted exactly, reading only their
+    time ranges, which reach the Parquet scan as filters; when no month is
+    small, the ledger is read once.
     """
     receiver = F.when(F.col("to_address").isNotNull() & (F.col("to_address") != ""),
                       F.col("to_address"))
-    timed = tx.where(F.col("block_timestamp").isNotNull()).select(
-        utc_month("block_timestamp").alias("month"), "from_address", receiver.alias("receiver"))
-    est = timed.groupBy("month").agg(
-        F.approx_count_distinct("from_address", rsd).alias("senders_est"),
-        F.approx_count_distinct("receiver", rsd).alias("receivers_est"))
-    small = est.where((F.col("senders_est") < exact_below)
-                      | (F.col("receivers_est") < exact_below)).select("month")
-    exact = (timed.join(F.broadcast(small), "month", "left_semi")
-             .groupBy("month").agg(F.count_distinct("from_address").alias("senders_exact"),
-                                   F.count_distinct("receiver").alias("receivers_exact")))
+    timed = tx.where(F.col("block_timestamp").isNotNull())
+
+    def monthly(df: DataFrame) -> DataFrame:
+        return df.select(utc_month("block_timestamp").alias("month"), "from_address",
+                         receiver.alias("receiver"))
+
+    checkpoint_root(tx.sparkSession)
+    est = (monthly(timed).groupBy("month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", lg_k)).alias("senders_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("receiver", lg_k)).alias("receivers_est"))
+        .checkpoint(eager=True))
+    small = [r["month"] for r in est.where((F.col("senders_est") < exact_below)
+                                           | (F.col("receivers_est") < exact_below))
+             .select("month").collect()]
+    if not small:
+        return est.select("month", F.col("senders_est").alias("senders"),
+                          F.col("receivers_est").alias("receivers"))
+    ts = F.col("block_timestamp")
+    in_small = reduce(lambda a, b: a | b, [
+        (ts >= utc_instant(_month_start(m))) & (ts < utc_instant(_month_start(m, 1))) for m in small])
+    exact = (monthly(timed.where(in_small)).groupBy("month")
+             .agg(F.count_distinct("from_address").alias("senders_exact"),
+                  F.count_distinct("receiver").alias("receivers_exact")))
     joined = est.join(exact, "month", "left")
     return joined.select(
         "month",
@@ -47,6 +65,11 @@ def approx_monthly_active_addresses(tx: DataFrame, rsd: float = 0.01,
         .otherwise(F.col("receivers_est")).alias("receivers"))
 
 
+def _month_start(month: dt.date, add: int = 0) -> dt.datetime:
+    index = month.year * 12 + month.month - 1 + add
+    return dt.datetime(index // 12, index % 12 + 1, 1, tzinfo=dt.timezone.utc)
+
+
 def approx_monthly_gas_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of transfer gas price per UTC month.
 

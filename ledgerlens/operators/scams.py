@@ -55,13 +55,22 @@ def owners_of(registry: DataFrame, status: str | None = None) -> DataFrame:
     return scam_address_owners(scam_addresses(registry, status))
 
 
-def scam_payments(tx: DataFrame, owners: DataFrame) -> DataFrame:
+def owner_bound(registry: DataFrame) -> int:
+    """Rows in the owner table of the whole registry: a bound for any subset.
+
+    Counting touches only the registry, never the ledger.
+    """
+    return owners_of(registry).count()
+
+
+def scam_payments(tx: DataFrame, owners: DataFrame, owners_rows: int | None = None) -> DataFrame:
     """Every positive payment to an owned address, tagged with its owner.
 
     Repeated transaction rows give repeated payments. ``month`` is the first
-    day of the UTC month, NULL when the block time is unknown.
+    day of the UTC month, NULL when the block time is unknown. ``owners_rows``
+    is a proven bound on the owner table (see :func:`owner_bound`).
     """
-    small = bounded_broadcast(owners.select("address", "scam_id"))
+    small = bounded_broadcast(owners.select("address", "scam_id"), known_rows=owners_rows)
     paid = tx.where(F.col("value") > 0).join(small, tx["to_address"] == small["address"], "inner")
     return paid.select("scam_id", "address",
                        utc_month("block_timestamp").alias("month"), "value")
@@ -87,14 +96,20 @@ def top_scams(tx: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
     return top_k(scam_totals(tx, registry), "total_value", ["scam_id"], k)
 
 
-def restrict_scams(registry: DataFrame, ids) -> DataFrame:
-    """Registry rows whose scam id is in ``ids`` (a list or a one-column frame)."""
-    chosen = F.broadcast(_ids_frame(registry, ids)) if not isinstance(ids, DataFrame) \
-        else bounded_broadcast(_ids_frame(registry, ids))
+def restrict_scams(registry: DataFrame, ids, ids_rows: int | None = None) -> DataFrame:
+    """Registry rows whose scam id is in ``ids`` (a list or a one-column frame).
+
+    ``ids_rows`` bounds the size of a frame of ids, such as ``k`` for the ids of
+    a top-k ranking; without it the frame is counted before it is broadcast.
+    """
+    if not isinstance(ids, DataFrame):
+        ids_rows = len(ids)
+    chosen = bounded_broadcast(_ids_frame(registry, ids), known_rows=ids_rows)
     return registry.join(chosen, "id", "left_semi")
 
 
-def scam_monthly_revenue(tx: DataFrame, registry: DataFrame, ids=None, k: int = 10) -> DataFrame:
+def scam_monthly_revenue(tx: DataFrame, registry: DataFrame, ids=None, k: int = 10,
+                         ids_rows: int | None = None) -> DataFrame:
     """Revenue per chosen scam and UTC month; months without payments have no row.
 
     The registry is restricted to the chosen ids *before* owners are assigned,
@@ -102,9 +117,9 @@ def scam_monthly_revenue(tx: DataFrame, registry: DataFrame, ids=None, k: int =
     default the chosen ids are the top k scams, taken as a frame (no collect).
     """
     if ids is None:
-        ids = top_scams(tx, registry, k).select("scam_id")
-    owners = owners_of(restrict_scams(registry, ids))
-    return (scam_payments(tx, owners).where(F.col("month").isNotNull())
+        ids, ids_rows = top_scams(tx, registry, k).select("scam_id"), k
+    owners = owners_of(restrict_scams(registry, ids, ids_rows))
+    return (scam_payments(tx, owners, owner_bound(registry)).where(F.col("month").isNotNull())
             .groupBy("scam_id", "month").agg(wei_sum("value").alias("total_value")))
 
 
@@ -138,7 +153,7 @@ def scam_shutdown_overlap(tx: DataFrame, registry: DataFrame, focus_id: int | No
     """
     focus = (top_scams(tx, registry, 1).select("scam_id") if focus_id is None
              else [focus_id])
-    earning = (scam_monthly_revenue(tx, registry, ids=focus)
+    earning = (scam_monthly_revenue(tx, registry, ids=focus, ids_rows=1)
                .select(F.col("month").alias("last_month")).distinct())
     candidates = offline_last_activity(tx, registry).join(
         F.broadcast(earning), "last_month", "left_semi")
@@ -163,7 +178,8 @@ def scam_category_revenue(tx: DataFrame, registry: DataFrame) -> DataFrame:
 def scam_category_monthly_revenue(tx: DataFrame, registry: DataFrame) -> DataFrame:
     """Revenue and payment count per category and UTC month."""
     categories = bounded_broadcast(scam_categories(registry))
-    return (scam_payments(tx, owners_of(registry)).where(F.col("month").isNotNull())
+    return (scam_payments(tx, owners_of(registry), owner_bound(registry))
+            .where(F.col("month").isNotNull())
             .join(categories, "scam_id", "inner")
             .groupBy("category", "month")
             .agg(wei_sum("value").alias("total_value"), F.count(F.lit(1)).alias("payments")))
