@@ -108,12 +108,12 @@ def parse(lines: DataFrame, layout: str) -> DataFrame:
         body = F.split(F.regexp_replace(F.get(parts, 1), r'[\[\]" ]', ""), ",", -1)
         return lines.select(strict_long(_unquote(F.get(parts, 0))).alias("scam_id"),
                             strict_decimal(F.get(body, 0)).alias("total_value"),
-                            F.try_to_date(F.get(body, 1), F.lit("yyyy-MM-dd")).alias("last_month"))
+                            F.try_to_date(F.get(body, 1), "yyyy-MM-dd").alias("last_month"))
     if layout == "series":
         pattern = r"^\s*(\d+) (\d{2})/(\d{4}), (\S+)\s*$"
         month = F.try_to_date(F.concat(F.regexp_extract(line, pattern, 3), F.lit("-"),
                                        F.regexp_extract(line, pattern, 2), F.lit("-01")),
-                              F.lit("yyyy-MM-dd"))
+                              "yyyy-MM-dd")
         return lines.select(strict_long(F.regexp_extract(line, pattern, 1)).alias("scam_id"),
                             F.when(F.col("line").rlike(pattern), month).alias("month"),
                             strict_decimal(F.regexp_extract(line, pattern, 4)).alias("total_value"))
