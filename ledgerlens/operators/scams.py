@@ -6,9 +6,10 @@ by address, and every entry repeats its scam's full list). Each address is
 therefore given to exactly one owner - the largest scam id listing it - before
 any payment is attributed; joining raw pairs would count a payment twice.
 
-The registry is small and does not grow with the ledger, so the owner table is
-broadcast (after a size check) and the transaction table is never shuffled to
-attribute payments: only the matching payments reach an aggregation.
+The registry is small and does not grow with the ledger, so the listed
+addresses are broadcast (after a size check) and the transaction table is never
+shuffled to attribute payments: one scan reduces the matching payments to
+(address, month) sums, and all owner logic runs on those.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import utc_month, wei_sum
 from ledgerlens.operators.common import bounded_broadcast
 from ledgerlens.operators.topk import top_k
+from ledgerlens.session import checkpoint_root
 
 OFFLINE = "Offline"
 
@@ -76,24 +78,56 @@ def scam_payments(tx: DataFrame, owners: DataFrame, owners_rows: int | None = No
                        utc_month("block_timestamp").alias("month"), "value")
 
 
-def scam_address_totals(tx: DataFrame, owners: DataFrame) -> DataFrame:
+def address_month_payments(tx: DataFrame, registry: DataFrame) -> DataFrame:
+    """Positive payments to any listed address, summed per address and UTC month.
+
+    This is the only step that reads the ledger: one scan, a broadcast join
+    against the listed addresses and an aggregation to (address, month) rows,
+    whose shuffle every scam query then shares. ``month`` is NULL for payments
+    without a block time; ``payments`` counts the rows.
+    """
+    listed = bounded_broadcast(owners_of(registry).select("address"),
+                               known_rows=owner_bound(registry))
+    paid = tx.where(F.col("value") > 0).join(listed, tx["to_address"] == listed["address"], "inner")
+    return (paid.groupBy("address", utc_month("block_timestamp").alias("month"))
+            .agg(wei_sum("value").alias("total_value"), F.count(F.lit(1)).alias("payments")))
+
+
+def _owned(paid: DataFrame, owners: DataFrame, owners_rows: int) -> DataFrame:
+    small = bounded_broadcast(owners.select("address", "scam_id"), known_rows=owners_rows)
+    return paid.join(small, "address", "inner")
+
+
+def shared_payments(tx: DataFrame, registry: DataFrame) -> DataFrame:
+    """:func:`address_month_payments`, written once to the checkpoint folder.
+
+    For queries that use the payments several times (the top scams, then
+    their months): the ledger is scanned once and the small aggregate is read
+    back from shared storage, which also cuts the lineage.
+    """
+    checkpoint_root(tx.sparkSession)
+    return address_month_payments(tx, registry).checkpoint(eager=True)
+
+
+def scam_address_totals(tx: DataFrame, registry: DataFrame, paid: DataFrame | None = None) -> DataFrame:
     """Positive Wei received by every owned address; 0 when it received nothing."""
-    received = (scam_payments(tx, owners).groupBy("address")
-                .agg(wei_sum("value").alias("total_value")))
-    return (owners.join(received, "address", "left")
+    paid = address_month_payments(tx, registry) if paid is None else paid
+    received = paid.groupBy("address").agg(F.sum("total_value").alias("total_value"))
+    return (owners_of(registry).join(received, "address", "left")
             .select("scam_id", "address",
                     F.coalesce("total_value", F.lit(0).cast("decimal(38,0)")).alias("total_value")))
 
 
-def scam_totals(tx: DataFrame, registry: DataFrame) -> DataFrame:
+def scam_totals(tx: DataFrame, registry: DataFrame, paid: DataFrame | None = None) -> DataFrame:
     """Total received per scam over the addresses it owns, zeros kept."""
-    return (scam_address_totals(tx, owners_of(registry))
+    return (scam_address_totals(tx, registry, paid)
             .groupBy("scam_id").agg(F.sum("total_value").alias("total_value")))
 
 
-def top_scams(tx: DataFrame, registry: DataFrame, k: int = 10) -> DataFrame:
+def top_scams(tx: DataFrame, registry: DataFrame, k: int = 10,
+              paid: DataFrame | None = None) -> DataFrame:
     """The k scam ids with the largest revenue."""
-    return top_k(scam_totals(tx, registry), "total_value", ["scam_id"], k)
+    return top_k(scam_totals(tx, registry, paid), "total_value", ["scam_id"], k)
 
 
 def restrict_scams(registry: DataFrame, ids, ids_rows: int | None = None) -> DataFrame:
@@ -109,7 +143,7 @@ def restrict_scams(registry: DataFrame, ids, ids_rows: int | None = None) -> Dat
 
 
 def scam_monthly_revenue(tx: DataFrame, registry: DataFrame, ids=None, k: int = 10,
-                         ids_rows: int | None = None) -> DataFrame:
+                         ids_rows: int | None = None, paid: DataFrame | None = None) -> DataFrame:
     """Revenue per chosen scam and UTC month; months without payments have no row.
 
     The registry is restricted to the chosen ids *before* owners are assigned,
@@ -117,10 +151,13 @@ def scam_monthly_revenue(tx: DataFrame, registry: DataFrame, ids=None, k: int =
     default the chosen ids are the top k scams, taken as a frame (no collect).
     """
     if ids is None:
-        ids, ids_rows = top_scams(tx, registry, k).select("scam_id"), k
+        paid = shared_payments(tx, registry) if paid is None else paid
+        ids, ids_rows = top_scams(tx, registry, k, paid).select("scam_id"), k
     owners = owners_of(restrict_scams(registry, ids, ids_rows))
-    return (scam_payments(tx, owners, owner_bound(registry)).where(F.col("month").isNotNull())
-            .groupBy("scam_id", "month").agg(wei_sum("value").alias("total_value")))
+    paid = address_month_payments(tx, registry) if paid is None else paid
+    paid = paid.where(F.col("month").isNotNull())
+    return (_owned(paid, owners, owner_bound(registry))
+            .groupBy("scam_id", "month").agg(F.sum("total_value").alias("total_value")))
 
 
 def scam_cumulative_revenue(monthly: DataFrame) -> DataFrame:
@@ -135,12 +172,15 @@ def scam_cumulative_revenue(monthly: DataFrame) -> DataFrame:
                           F.sum("total_value").over(w).alias("cumulative_value"))
 
 
-def offline_last_activity(tx: DataFrame, registry: DataFrame, status: str = OFFLINE) -> DataFrame:
+def offline_last_activity(tx: DataFrame, registry: DataFrame, status: str = OFFLINE,
+                          paid: DataFrame | None = None) -> DataFrame:
     """Per address of an offline scam: total received and month of the last payment."""
     owners = owners_of(registry, status)
-    return (scam_payments(tx, owners).where(F.col("month").isNotNull())
+    paid = address_month_payments(tx, registry) if paid is None else paid
+    paid = paid.where(F.col("month").isNotNull())
+    return (_owned(paid, owners, owner_bound(registry))
             .groupBy("scam_id", "address")
-            .agg(wei_sum("value").alias("total_value"), F.max("month").alias("last_month")))
+            .agg(F.sum("total_value").alias("total_value"), F.max("month").alias("last_month")))
 
 
 def scam_shutdown_overlap(tx: DataFrame, registry: DataFrame, focus_id: int | None = None,
@@ -151,11 +191,12 @@ def scam_shutdown_overlap(tx: DataFrame, registry: DataFrame, focus_id: int | No
     own monthly revenue; a candidate's ``offline_month`` is its earliest last
     payment month among those (in ``month_of_year`` when set).
     """
-    focus = (top_scams(tx, registry, 1).select("scam_id") if focus_id is None
+    paid = shared_payments(tx, registry)
+    focus = (top_scams(tx, registry, 1, paid).select("scam_id") if focus_id is None
              else [focus_id])
-    earning = (scam_monthly_revenue(tx, registry, ids=focus, ids_rows=1)
+    earning = (scam_monthly_revenue(tx, registry, ids=focus, ids_rows=1, paid=paid)
                .select(F.col("month").alias("last_month")).distinct())
-    candidates = offline_last_activity(tx, registry).join(
+    candidates = offline_last_activity(tx, registry, paid=paid).join(
         F.broadcast(earning), "last_month", "left_semi")
     if month_of_year is not None:
         candidates = candidates.where(F.month("last_month") == F.lit(month_of_year))
@@ -178,9 +219,10 @@ def scam_category_revenue(tx: DataFrame, registry: DataFrame) -> DataFrame:
 def scam_category_monthly_revenue(tx: DataFrame, registry: DataFrame) -> DataFrame:
     """Revenue and payment count per category and UTC month."""
     categories = bounded_broadcast(scam_categories(registry))
-    return (scam_payments(tx, owners_of(registry), owner_bound(registry))
-            .where(F.col("month").isNotNull())
+    paid = address_month_payments(tx, registry).where(F.col("month").isNotNull())
+    return (_owned(paid, owners_of(registry), owner_bound(registry))
             .join(categories, "scam_id", "inner")
             .groupBy("category", "month")
-            .agg(wei_sum("value").alias("total_value"), F.count(F.lit(1)).alias("payments")))
+            .agg(F.sum("total_value").alias("total_value"),
+                 F.sum("payments").alias("payments")))
 

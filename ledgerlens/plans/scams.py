@@ -25,8 +25,7 @@ def scam_address_owners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scam_address_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive Wei received by every owned scam address."""
-    tx, registry = _inputs(spark, data_dir)
-    return ops.scam_address_totals(tx, ops.owners_of(registry))
+    return ops.scam_address_totals(*_inputs(spark, data_dir))
 
 
 def scam_totals(spark: SparkSession, data_dir: str) -> DataFrame:
