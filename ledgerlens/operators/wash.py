@@ -58,21 +58,23 @@ def _chunk_summaries(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     repeats the direction of the leg before it in the same chunk. A leg after
     the first local anchor closes a cycle when its distance to the latest
     anchor is odd; legs before it depend on the chunks before and are resolved
-    later from ``head`` (their number).
+    later from ``head`` (their number). Legs without a block time form a chunk
+    of their own (``chunk`` NULL) that only contributes to the flows.
     """
     d = F.when(F.col("direction") == IN, 0).otherwise(1)
-    timed = (legs.where(F.col("block_timestamp").isNotNull() & F.col("address").isNotNull())
-             .select("address", "block_timestamp", "block_number", d.alias("d"),
-                     F.floor(F.unix_seconds("block_timestamp") / F.lit(chunk_seconds))
-                     .alias("chunk")))
+    chunk = F.floor(F.unix_seconds("block_timestamp") / F.lit(chunk_seconds))
+    rows = (legs.where(F.col("address").isNotNull())
+            .select("address", "block_timestamp", "block_number", "value", d.alias("d"),
+                    chunk.alias("chunk")))
     w = Window.partitionBy("address", "chunk").orderBy("block_timestamp", "block_number", "d")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = (timed
+    scanned = (rows
                .withColumn("r", F.row_number().over(w))
                .withColumn("anchor", (F.col("r") > 1) & (F.col("d") == F.lag("d").over(w)))
                .withColumn("last_anchor", F.max(F.when(F.col("anchor"), F.col("r"))).over(upto)))
     closes = F.col("last_anchor").isNotNull() & ((F.col("r") - F.col("last_anchor")) % 2 == 1)
     scanned = scanned.withColumn("closes", closes)
+    zero = F.lit(0).cast("decimal(38,0)")
     return scanned.groupBy("address", "chunk").agg(
         F.count(F.lit(1)).alias("m"),
         F.min_by("d", "r").alias("first_d"),
@@ -80,19 +82,25 @@ def _chunk_summaries(legs: DataFrame, chunk_seconds: int) -> DataFrame:
         F.min(F.when(F.col("anchor"), F.col("r"))).alias("f"),
         F.max(F.when(F.col("anchor"), F.col("r"))).alias("last_local_anchor"),
         F.sum(F.col("closes").cast("long")).alias("closes_after"),
-        F.max_by("closes", "r").alias("last_closes"))
+        F.max_by("closes", "r").alias("last_closes"),
+        F.sum(F.when(F.col("d") == 0, F.col("value")).otherwise(zero)).alias("in_value"),
+        F.sum(F.when(F.col("d") == 1, F.col("value")).otherwise(zero)).alias("out_value"))
 
 
-def round_trip_counts(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Round-trip cycles per address over its time-ordered legs (see module doc)."""
+def round_trip_summary(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Per address: cycles, exact inflow and outflow, and the number of timed legs.
+
+    Cycles and flows come from the same chunk summaries, so a screen that
+    needs both reads and shuffles the legs once.
+    """
     s = _chunk_summaries(legs, chunk_seconds)
-    w = Window.partitionBy("address").orderBy("chunk")
+    timed = F.col("chunk").isNotNull()
+    w = Window.partitionBy("address").orderBy(F.col("chunk").asc_nulls_last())
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("address")
-    offset = F.coalesce(F.sum("m").over(before), F.lit(0))
-    s = (s.withColumn("offset", offset)
+    s = (s.withColumn("offset", F.coalesce(F.sum("m").over(before), F.lit(0)))
          .withColumn("prev_d", F.lag("last_d").over(w))
-         .withColumn("total", F.sum("m").over(whole)))
+         .withColumn("total", F.sum(F.when(timed, F.col("m"))).over(whole)))
     # The chunk's first leg is an anchor when it opens the sequence or repeats
     # the direction the previous chunk ended with.
     s = s.withColumn("a_first", F.col("prev_d").isNull() | (F.col("first_d") == F.col("prev_d")))
@@ -113,9 +121,19 @@ def round_trip_counts(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> Da
                        .otherwise(F.col("m") % 2 == 1))
     is_last_chunk = F.col("offset") + F.col("m") == F.col("total")
     drop_last = F.when(is_last_chunk & last_leg_closes, 1).otherwise(0)
-    cycles = head_closes + F.col("closes_after") - drop_last
-    return (s.select("address", cycles.cast("long").alias("cycles"))
-            .groupBy("address").agg(F.sum("cycles").alias("cycles")))
+    cycles = F.when(timed, head_closes + F.col("closes_after") - drop_last).otherwise(0)
+    return (s.select("address", cycles.cast("long").alias("cycles"), "in_value", "out_value",
+                     F.when(timed, F.col("m")).otherwise(0).alias("timed_legs"))
+            .groupBy("address").agg(F.sum("cycles").alias("cycles"),
+                                    F.sum("in_value").alias("total_in"),
+                                    F.sum("out_value").alias("total_out"),
+                                    F.sum("timed_legs").alias("timed_legs")))
+
+
+def round_trip_counts(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
+    """Round-trip cycles per address with a timed leg (see module doc)."""
+    return (round_trip_summary(legs, chunk_seconds).where(F.col("timed_legs") > 0)
+            .select("address", "cycles"))
 
 
 def wash_trade_suspects(tx: DataFrame, min_cycles: int = 11, tolerance_pct: int = 5,
@@ -125,13 +143,11 @@ def wash_trade_suspects(tx: DataFrame, min_cycles: int = 11, tolerance_pct: int
     The balance test is ``(100 - t) * out < 100 * in < (100 + t) * out`` in exact
     decimals, both bounds strict and relative to the outflow.
     """
-    legs = ledger_legs(tx)
-    flows = address_flow_totals(legs)
-    cycles = round_trip_counts(legs, chunk_seconds).where(F.col("cycles") >= min_cycles)
+    summary = round_trip_summary(ledger_legs(tx), chunk_seconds)
     scaled_in = F.col("total_in") * F.lit(100)
     balanced = ((F.col("total_out") * F.lit(100 - tolerance_pct) < scaled_in)
                 & (scaled_in < F.col("total_out") * F.lit(100 + tolerance_pct)))
-    return (cycles.join(flows.where(balanced), "address", "inner")
+    return (summary.where((F.col("timed_legs") > 0) & (F.col("cycles") >= min_cycles) & balanced)
             .select("address", "cycles", "total_in", "total_out"))
 
 

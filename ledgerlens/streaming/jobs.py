@@ -182,7 +182,8 @@ LEGS = T.StructType([T.StructField("address", T.StringType()), T.StructField("di
                      T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
                      T.StructField("block_number", T.LongType())])
 CYCLES = T.StructType([T.StructField("address", T.StringType()), T.StructField("cycles", T.LongType()),
-                       T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI)])
+                       T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI),
+                       T.StructField("timed_legs", T.LongType())])
 ALERTS = T.StructType([T.StructField("address", T.StringType()), T.StructField("cycles", T.LongType()),
                        T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI)])
 
@@ -207,16 +208,12 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
         touched = (legs_log.read(spark).where(F.col("batch_id") == batch_id)
                    .select("address").distinct())
         legs = all_legs.join(touched, "address", "left_semi")
-        cycles = wash_ops.round_trip_counts(legs)
-        flows = wash_ops.address_flow_totals(legs)
-        updated = (flows.join(cycles, "address", "left")
-                   .select("address", F.coalesce("cycles", F.lit(0)).cast("long").alias("cycles"),
-                           "total_in", "total_out")).persist()
+        updated = wash_ops.round_trip_summary(legs).persist()
         try:
             counts.upsert(updated, batch_id)
             scaled_in = F.col("total_in") * F.lit(100)
             passing = updated.where(
-                (F.col("cycles") >= min_cycles)
+                (F.col("timed_legs") > 0) & (F.col("cycles") >= min_cycles)
                 & (F.col("total_out") * F.lit(100 - tolerance_pct) < scaled_in)
                 & (scaled_in < F.col("total_out") * F.lit(100 + tolerance_pct)))
             earlier = alerts.read(spark).where(F.col("batch_id") < batch_id).select("address")
@@ -230,9 +227,7 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
 
 def read_round_trip_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"]).read(spark)
-    legs = BatchLog(_state(state_dir, "legs"), LEGS).read(spark)
-    timed = legs.where(F.col("block_timestamp").isNotNull()).select("address").distinct()
-    return counts.join(timed, "address", "left_semi").select("address", "cycles")
+    return counts.where(F.col("timed_legs") > 0).select("address", "cycles")
 
 
 def read_wash_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
