@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the queries (DuckDB dialect)."""
+"""SQL fragments shared by the SQL statements of the queries (DuckDB dialect)."""
 
 #: UTC calendar date of a timestamp with time zone, without the session zone.
 def utc_day_sql(col: str) -> str:
