@@ -51,11 +51,11 @@ def contract_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.contract_features_csv(results.render(features, "features"))
 
 
-_INT = "'^[+-]?[0-9]+$'"
+_INT = "[+-]?[0-9]+"
 
 
 def _strict(expr: str, sql_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({expr}, {_INT[1:-1]!r}) THEN TRY_CAST({expr} AS {sql_type}) END"
+    return f"CASE WHEN regexp_full_match({expr}, '{_INT}') THEN TRY_CAST({expr} AS {sql_type}) END"
 
 
 def _epoch(expr: str) -> str:

@@ -42,8 +42,14 @@ def _epoch_seconds(text: Column) -> Column:
     return F.when(seconds.between(_MIN_EPOCH, _MAX_EPOCH), F.timestamp_seconds(seconds))
 
 
+def in_folder(prefix: str) -> Column:
+    """Lines of files under a folder such as ``transactions/``, whether ``file``
+    is a relative name or a full path."""
+    return F.col("file").startswith(prefix) | F.col("file").contains("/" + prefix)
+
+
 def _of_kind(lines: DataFrame, prefix: str) -> DataFrame:
-    return (lines.where(F.col("file").startswith(prefix))
+    return (lines.where(in_folder(prefix))
             .select("file", "line_no", "line", _fields().alias("f")))
 
 
@@ -198,7 +204,7 @@ def lines_from_text(spark, paths) -> DataFrame:
     Each file is read whole by one task (``wholetext``), so line numbers are
     exact without a global sort; dump files are written in bounded pieces.
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
+    raw = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file"), F.regexp_replace("value", "\n$", "").alias("value"))
     split = raw.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
     return split.select("file", F.col("line_no").cast("long"),

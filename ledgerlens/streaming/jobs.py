@@ -62,7 +62,7 @@ def run_ingest_transactions(spark: SparkSession, lines: DataFrame, state_dir: st
         finally:
             batch.unpersist()
 
-    tx_lines = lines.where(F.col("file").startswith("transactions/"))
+    tx_lines = lines.where(dumps.in_folder("transactions/"))
     run_until_caught_up(tx_lines.writeStream.foreachBatch(write), _state(state_dir, "checkpoint"))
 
 

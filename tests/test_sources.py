@@ -19,3 +19,25 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
 ])
 def test_readers_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))
+
+
+def test_dump_files_to_typed_tables(spark, tmp_out):
+    """Raw files on disk, read as numbered lines, give the same rows as the line table."""
+    import os
+
+    from ledgerlens import tables
+    from ledgerlens.sources import dumps
+
+    lines = tables.dump_lines(spark, data_dir("odd"))
+    by_file = {}
+    for r in lines.collect():
+        by_file.setdefault(r["file"], []).append((r["line_no"], r["line"]))
+    for name, rows in by_file.items():
+        path = os.path.join(tmp_out, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+    read = dumps.lines_from_text(spark, os.path.join(tmp_out, "transactions", "*"))
+    got = dumps.read_transactions(read).drop("file")
+    want = dumps.read_transactions(lines.where("file like 'transactions/%'")).drop("file")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
