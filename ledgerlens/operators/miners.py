@@ -1,10 +1,11 @@
-"""Miners: bytes of blocks mined."""
+"""Miners and blocks: bytes mined, shares of blocks and how full blocks were."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions import utc_month
 from ledgerlens.operators.topk import top_k
 
 
@@ -18,3 +19,33 @@ def miner_totals(blocks: DataFrame) -> DataFrame:
 def top_miners(blocks: DataFrame, k: int = 10) -> DataFrame:
     """The k miners whose blocks add up to the most bytes."""
     return top_k(miner_totals(blocks), "total_size", ["miner"], k)
+
+
+def monthly_gas_utilisation(blocks: DataFrame) -> DataFrame:
+    """How full blocks were, per UTC month: gas used over gas allowed.
+
+    Alongside the transfer gas prices, this shows when the network was
+    congested. ``utilisation`` is the month's gas used over its gas limit
+    (exact sums, one division); ``avg_size`` covers blocks with a known size.
+    """
+    return (blocks.where(F.col("timestamp").isNotNull())
+            .groupBy(utc_month("timestamp").alias("month"))
+            .agg(F.count(F.lit(1)).alias("blocks"),
+                 F.sum("transaction_count").alias("transactions"),
+                 (F.sum(F.col("gas_used").cast("decimal(38,0)")).cast("double")
+                  / F.sum(F.col("gas_limit").cast("decimal(38,0)")).cast("double")).alias("utilisation"),
+                 F.avg("size").alias("avg_size")))
+
+
+def miner_monthly_share(blocks: DataFrame) -> DataFrame:
+    """Each miner's blocks and share of all blocks per UTC month.
+
+    Blocks are counted per (month, miner) first; the month totals then come
+    from a window over those counts, which holds one row per miner active in
+    the month.
+    """
+    counts = (blocks.where(F.col("timestamp").isNotNull())
+              .groupBy(utc_month("timestamp").alias("month"), "miner")
+              .agg(F.count(F.lit(1)).alias("blocks")))
+    month_total = F.sum("blocks").over(Window.partitionBy("month"))
+    return counts.select("month", "miner", "blocks", (F.col("blocks") / month_total).alias("share"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
 from ledgerlens.operators import miners as ops
+from ledgerlens.plans.sqlparts import utc_month_sql
 
 
 def miner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +29,28 @@ SELECT CAST(row_number() OVER (ORDER BY total_size DESC, miner) AS INTEGER) AS r
 FROM (SELECT miner, CAST(SUM(size) AS BIGINT) AS total_size FROM eth_blocks WHERE size IS NOT NULL GROUP BY miner)
 ORDER BY total_size DESC, miner LIMIT 10
 """
+
+
+def monthly_gas_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gas used over gas allowed, blocks and transactions per UTC month."""
+    return ops.monthly_gas_utilisation(tables.blocks(spark, data_dir))
+
+
+def miner_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks and share of blocks per miner and UTC month."""
+    return ops.miner_monthly_share(tables.blocks(spark, data_dir))
+
+
+MONTHLY_GAS_UTILISATION_SQL = f"""
+SELECT {utc_month_sql('timestamp')} AS month, COUNT(*) AS blocks,
+       SUM(transaction_count) AS transactions,
+       CAST(SUM(CAST(gas_used AS DECIMAL(38,0))) AS DOUBLE) / CAST(SUM(CAST(gas_limit AS DECIMAL(38,0))) AS DOUBLE) AS utilisation,
+       AVG(size) AS avg_size
+FROM eth_blocks WHERE timestamp IS NOT NULL GROUP BY 1
+"""
+
+MINER_MONTHLY_SHARE_SQL = f"""
+SELECT month, miner, blocks, CAST(blocks AS DOUBLE) / SUM(blocks) OVER (PARTITION BY month) AS share
+FROM (SELECT {utc_month_sql('timestamp')} AS month, miner, COUNT(*) AS blocks
+      FROM eth_blocks WHERE timestamp IS NOT NULL GROUP BY 1, 2)
+"""

@@ -24,6 +24,8 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (q.monthly_summary, q.MONTHLY_SUMMARY_SQL),
     (m.miner_totals, m.MINER_TOTALS_SQL),
     (m.top_miners, m.TOP_MINERS_SQL),
+    (m.monthly_gas_utilisation, m.MONTHLY_GAS_UTILISATION_SQL),
+    (m.miner_monthly_share, m.MINER_MONTHLY_SHARE_SQL),
 ])
 def test_activity_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))
