@@ -51,7 +51,7 @@ def address_flow_totals(legs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("direction") == OUT, F.col("value")).otherwise(zero)).alias("total_out"))
 
 
-def _chunk_summaries(legs: DataFrame, chunk_seconds: int) -> DataFrame:
+def chunk_summaries(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Scan each (address, chunk) on its own and summarise it.
 
     Within a chunk, ``r`` numbers the legs. A leg is a local anchor when it
@@ -62,10 +62,9 @@ def _chunk_summaries(legs: DataFrame, chunk_seconds: int) -> DataFrame:
     of their own (``chunk`` NULL) that only contributes to the flows.
     """
     d = F.when(F.col("direction") == IN, 0).otherwise(1)
-    chunk = F.floor(F.unix_seconds("block_timestamp") / F.lit(chunk_seconds))
     rows = (legs.where(F.col("address").isNotNull())
             .select("address", "block_timestamp", "block_number", "value", d.alias("d"),
-                    chunk.alias("chunk")))
+                    leg_chunk(chunk_seconds).alias("chunk")))
     w = Window.partitionBy("address", "chunk").orderBy("block_timestamp", "block_number", "d")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = (rows
@@ -87,13 +86,22 @@ def _chunk_summaries(legs: DataFrame, chunk_seconds: int) -> DataFrame:
         F.sum(F.when(F.col("d") == 1, F.col("value")).otherwise(zero)).alias("out_value"))
 
 
+def leg_chunk(chunk_seconds: int = CHUNK_SECONDS):
+    """The time chunk of a leg (NULL without a block time)."""
+    return F.floor(F.unix_seconds("block_timestamp") / F.lit(chunk_seconds))
+
+
 def round_trip_summary(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Per address: cycles, exact inflow and outflow, and the number of timed legs.
 
     Cycles and flows come from the same chunk summaries, so a screen that
     needs both reads and shuffles the legs once.
     """
-    s = _chunk_summaries(legs, chunk_seconds)
+    return stitch_chunks(chunk_summaries(legs, chunk_seconds))
+
+
+def stitch_chunks(s: DataFrame) -> DataFrame:
+    """Per-address results from the chunk summaries of all its chunks."""
     timed = F.col("chunk").isNotNull()
     w = Window.partitionBy("address").orderBy(F.col("chunk").asc_nulls_last())
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -180,7 +180,15 @@ def read_top_contracts(spark: SparkSession, state_dir: str, k: int = 10) -> Data
 
 LEGS = T.StructType([T.StructField("address", T.StringType()), T.StructField("direction", T.StringType()),
                      T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
-                     T.StructField("block_number", T.LongType())])
+                     T.StructField("block_number", T.LongType()), T.StructField("chunk", T.LongType()),
+                     T.StructField("day", T.DateType())])
+SUMMARIES = T.StructType([
+    T.StructField("address", T.StringType()), T.StructField("chunk", T.LongType()),
+    T.StructField("m", T.LongType()), T.StructField("first_d", T.IntegerType()),
+    T.StructField("last_d", T.IntegerType()), T.StructField("f", T.IntegerType()),
+    T.StructField("last_local_anchor", T.IntegerType()), T.StructField("closes_after", T.LongType()),
+    T.StructField("last_closes", T.BooleanType()), T.StructField("in_value", tables.WEI),
+    T.StructField("out_value", tables.WEI)])
 CYCLES = T.StructType([T.StructField("address", T.StringType()), T.StructField("cycles", T.LongType()),
                        T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI),
                        T.StructField("timed_legs", T.LongType())])
@@ -189,26 +197,47 @@ ALERTS = T.StructType([T.StructField("address", T.StringType()), T.StructField("
 
 
 def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycles: int = 11,
-                    tolerance_pct: int = 5) -> None:
+                    tolerance_pct: int = 5, chunk_seconds: int = wash_ops.CHUNK_SECONDS) -> None:
     """Maintain cycle counts and flows per address, and raise wash-trading alerts.
 
-    Every leg seen is kept in a leg log, because a late leg changes the order
-    of its address's sequence. Each batch recounts only the addresses it
-    touched, over all their legs, and upserts their counts; an address that
-    meets the cycle and balance tests for the first time is alerted.
+    A late leg changes the order of its address's sequence, but only inside
+    its own time chunk. So every leg is kept in a leg log partitioned by day;
+    each batch re-summarises just the (address, chunk) pairs it touched,
+    reading only the days it touched, and upserts those chunk summaries. The
+    touched addresses are then stitched again from their chunk summaries - a
+    few rows per active hour, even for an exchange - and their counts upserted.
+    An address that meets the cycle and balance tests for the first time is
+    alerted.
     """
-    legs_log = BatchLog(_state(state_dir, "legs"), LEGS)
+    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["day"])
+    summaries = KeyedTable(_state(state_dir, "chunks"), SUMMARIES, ["address", "chunk"])
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"])
     alerts = BatchLog(_state(state_dir, "alerts"), ALERTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_legs = wash_ops.ledger_legs(batch)
+        new_legs = (wash_ops.ledger_legs(batch)
+                    .withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
+                    .withColumn("day", utc_day("block_timestamp")))
         legs_log.write(new_legs, batch_id)
-        all_legs = legs_log.read(spark).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = (legs_log.read(spark).where(F.col("batch_id") == batch_id)
-                   .select("address").distinct())
-        legs = all_legs.join(touched, "address", "left_semi")
-        updated = wash_ops.round_trip_summary(legs).persist()
+        logged = legs_log.read(spark)
+        touched = (logged.where(F.col("batch_id") == batch_id)
+                   .select("address", "chunk", "day").distinct()).persist()
+        try:
+            days = [r["day"] for r in touched.select("day").distinct().collect()]
+            on_days = F.col("day").isin([d for d in days if d is not None])
+            if None in days:
+                on_days = on_days | F.col("day").isNull()
+            history = logged.where((F.col("batch_id") <= batch_id) & on_days)
+            keys = touched.select("address", "chunk").distinct()
+            same_chunk = ((history["address"] == keys["address"])
+                          & history["chunk"].eqNullSafe(keys["chunk"]))
+            legs = history.join(keys, same_chunk, "left_semi")
+            summaries.upsert(wash_ops.chunk_summaries(legs, chunk_seconds), batch_id)
+            addresses = touched.select("address").distinct()
+            chunks = summaries.read(spark).join(addresses, "address", "left_semi")
+            updated = wash_ops.stitch_chunks(chunks).persist()
+        finally:
+            touched.unpersist()
         try:
             counts.upsert(updated, batch_id)
             scaled_in = F.col("total_in") * F.lit(100)

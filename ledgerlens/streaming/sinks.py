@@ -19,15 +19,24 @@ from pyspark.sql import types as T
 
 
 class BatchLog:
-    """An append-only table with one folder per micro-batch."""
+    """An append-only table with one folder per micro-batch.
 
-    def __init__(self, path: str, schema: T.StructType):
+    ``partition_by`` names columns of the schema that also partition each
+    batch's folder (for example a day), so readers that filter on them skip
+    the other folders.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, partition_by: list[str] | None = None):
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by or []
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         target = os.path.join(self.path, f"batch_id={int(batch_id)}", f"attempt={uuid.uuid4().hex}")
-        df.select(*self.schema.fieldNames()).write.parquet(target)
+        writer = df.select(*self.schema.fieldNames()).write
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every batch once, with its ``batch_id``."""

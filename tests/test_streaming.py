@@ -84,7 +84,8 @@ def test_miner_totals(spark, tmp_out):
 def test_round_trips_reorder_late_legs(spark, tmp_out):
     tx = tables.transactions(spark, data_dir("sf0.001"))
     state = _feed_and_run(spark, tx, tx.columns, tables.TRANSACTIONS, tmp_out,
-                          lambda s, st: jobs.run_round_trips(spark, s, st, min_cycles=2))
+                          lambda s, st: jobs.run_round_trips(spark, s, st, min_cycles=2,
+                                                             chunk_seconds=600))
     assert_same_rows(spark_rows(jobs.read_round_trip_counts(spark, state)),
                      spark_rows(wops.round_trip_counts(wops.ledger_legs(tx))))
     alerts = {r["address"] for r in jobs.read_wash_alerts(spark, state).collect()}
