@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 #: Settings every ledgerlens job relies on. Adaptive execution re-plans joins
 #: from runtime sizes (broadcasting only sides measured below the threshold),
 #: coalesces small shuffle partitions and splits skewed join partitions.
+#: Streaming state (running totals per address) lives in RocksDB on local
+#: disk, backed up to the checkpoint folder, rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -50,23 +50,69 @@ class BatchLog:
 
 
 class KeyedTable:
-    """A table updated in place by key: a batch log of upserts."""
+    """A table updated in place by key: a batch log of upserts plus snapshots.
 
-    def __init__(self, path: str, schema: T.StructType, keys: list[str]):
-        self.log = BatchLog(path, schema)
+    Every ``compact_every`` batches the latest row of every key is written as a
+    snapshot, so a reader combines the newest complete snapshot with at most
+    ``compact_every`` later batches instead of the whole history. Nothing is
+    deleted; older batches simply stop being read.
+    """
+
+    def __init__(self, path: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
+        self.log = BatchLog(os.path.join(path, "upserts"), schema)
+        self.snapshots = os.path.join(path, "snapshots")
+        self.schema = schema
         self.keys = keys
         self.values = [f for f in schema.fieldNames() if f not in keys]
+        self.compact_every = compact_every
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         self.log.write(df, batch_id)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The latest row of every key."""
-        latest = self.log.read(spark).groupBy(*self.keys).agg(
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            spark = df.sparkSession
+            target = os.path.join(self.snapshots, f"upto={int(batch_id)}", f"attempt={uuid.uuid4().hex}")
+            self.read(spark, upto=batch_id).write.parquet(target)
+
+    def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
+        best = None
+        for upto_dir in _list_dirs(spark, self.snapshots):
+            name = upto_dir.rsplit("/", 1)[-1]
+            if not name.startswith("upto="):
+                continue
+            n = int(name.split("=", 1)[1])
+            if upto is not None and n > upto:
+                continue
+            complete = sorted(a for a in _list_dirs(spark, upto_dir)
+                              if _exists(spark, os.path.join(a, "_SUCCESS")))
+            if complete and (best is None or n > best[0]):
+                best = (n, complete[0])
+        return best
+
+    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The latest row of every key (as of batch ``upto`` when given)."""
+        rows = self.log.read(spark)
+        if upto is not None:
+            rows = rows.where(F.col("batch_id") <= upto)
+        snapshot = self._latest_snapshot(spark, upto)
+        if snapshot is not None:
+            n, folder = snapshot
+            base = spark.read.schema(self.schema).parquet(folder).withColumn("batch_id", F.lit(n).cast("long"))
+            rows = base.unionByName(rows.where(F.col("batch_id") > n))
+        latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])
 
 
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (none when it does not exist)."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.listStatus(hadoop_path) if st.isDirectory()]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -103,3 +103,24 @@ def test_ingest_is_exactly_once(spark, tmp_out):
     assert got.groupBy("file", "line_no").count().where("count > 1").count() == 0
     assert_same_rows(spark_rows(jobs.read_quarantine(spark, state)),
                      spark_rows(dumps.transactions_quarantine(lines)))
+
+
+def test_keyed_table_snapshots_keep_latest_values(spark, tmp_out):
+    from ledgerlens.streaming.sinks import KeyedTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(os.path.join(tmp_out, "t"), schema, ["k"], compact_every=3)
+    expected = {}
+    for batch in range(8):
+        rows = [(f"k{(batch * 3 + i) % 5}", batch * 10 + i) for i in range(2)]
+        for k, v in rows:
+            expected[k] = v
+        table.upsert(spark.createDataFrame(rows, schema), batch)
+    assert os.path.isdir(os.path.join(tmp_out, "t", "snapshots", "upto=5"))
+    assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
+    # a batch replayed after a snapshot leaves the answer unchanged
+    table.upsert(spark.createDataFrame([("k0", 999)], schema), 8)
+    table.upsert(spark.createDataFrame([("k0", 999)], schema), 8)
+    expected["k0"] = 999
+    assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
