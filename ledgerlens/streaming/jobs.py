@@ -181,7 +181,7 @@ def read_top_contracts(spark: SparkSession, state_dir: str, k: int = 10) -> Data
 LEGS = T.StructType([T.StructField("address", T.StringType()), T.StructField("direction", T.StringType()),
                      T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
                      T.StructField("block_number", T.LongType()), T.StructField("chunk", T.LongType()),
-                     T.StructField("day", T.DateType())])
+                     T.StructField("month", T.DateType())])
 SUMMARIES = T.StructType([
     T.StructField("address", T.StringType()), T.StructField("chunk", T.LongType()),
     T.StructField("m", T.LongType()), T.StructField("first_d", T.IntegerType()),
@@ -201,15 +201,15 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
     """Maintain cycle counts and flows per address, and raise wash-trading alerts.
 
     A late leg changes the order of its address's sequence, but only inside
-    its own time chunk. So every leg is kept in a leg log partitioned by day;
+    its own time chunk. So every leg is kept in a leg log partitioned by month;
     each batch re-summarises just the (address, chunk) pairs it touched,
-    reading only the days it touched, and upserts those chunk summaries. The
+    reading only the months it touched, and upserts those chunk summaries. The
     touched addresses are then stitched again from their chunk summaries - a
     few rows per active hour, even for an exchange - and their counts upserted.
     An address that meets the cycle and balance tests for the first time is
     alerted.
     """
-    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["day"])
+    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["month"])
     summaries = KeyedTable(_state(state_dir, "chunks"), SUMMARIES, ["address", "chunk"])
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"])
     alerts = BatchLog(_state(state_dir, "alerts"), ALERTS)
@@ -217,17 +217,16 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
     def write(batch: DataFrame, batch_id: int) -> None:
         new_legs = (wash_ops.ledger_legs(batch)
                     .withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
-                    .withColumn("day", utc_day("block_timestamp")))
+                    .withColumn("month", utc_month("block_timestamp")))
         legs_log.write(new_legs, batch_id)
-        logged = legs_log.read(spark)
-        touched = (logged.where(F.col("batch_id") == batch_id)
-                   .select("address", "chunk", "day").distinct()).persist()
+        touched = (legs_log.read(spark, first=batch_id, last=batch_id)
+                   .select("address", "chunk", "month").distinct()).persist()
         try:
-            days = [r["day"] for r in touched.select("day").distinct().collect()]
-            on_days = F.col("day").isin([d for d in days if d is not None])
-            if None in days:
-                on_days = on_days | F.col("day").isNull()
-            history = logged.where((F.col("batch_id") <= batch_id) & on_days)
+            months = [r["month"] for r in touched.select("month").distinct().collect()]
+            in_months = F.col("month").isin([m for m in months if m is not None])
+            if None in months:
+                in_months = in_months | F.col("month").isNull()
+            history = legs_log.read(spark, last=batch_id).where(in_months)
             keys = touched.select("address", "chunk").distinct()
             same_chunk = ((history["address"] == keys["address"])
                           & history["chunk"].eqNullSafe(keys["chunk"]))
@@ -245,7 +244,7 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
                 (F.col("timed_legs") > 0) & (F.col("cycles") >= min_cycles)
                 & (F.col("total_out") * F.lit(100 - tolerance_pct) < scaled_in)
                 & (scaled_in < F.col("total_out") * F.lit(100 + tolerance_pct)))
-            earlier = alerts.read(spark).where(F.col("batch_id") < batch_id).select("address")
+            earlier = alerts.read(spark, last=batch_id - 1).select("address")
             alerts.write(passing.join(earlier, "address", "left_anti"), batch_id)
         finally:
             updated.unpersist()

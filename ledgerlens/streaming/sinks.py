@@ -38,15 +38,34 @@ class BatchLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(target)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every batch once, with its ``batch_id``."""
+    def attempts(self, spark: SparkSession) -> dict[int, str]:
+        """The folder read for each batch: its smallest complete attempt.
+
+        Only attempts whose write committed (a ``_SUCCESS`` marker) count, so
+        a write cut short by a failure is never read. This is a listing of
+        folders; no data is read.
+        """
+        chosen = {}
+        for batch_dir in _list_dirs(spark, self.path):
+            name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
+            if not name.startswith("batch_id="):
+                continue
+            complete = sorted(a for a in _list_dirs(spark, batch_dir)
+                              if _exists(spark, a.rstrip("/") + "/_SUCCESS"))
+            if complete:
+                chosen[int(name.split("=", 1)[1])] = complete[0]
+        return chosen
+
+    def read(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        """Every batch from ``first`` to ``last`` (inclusive) once, with its ``batch_id``."""
         full = T.StructType(list(self.schema.fields) + [
             T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        if not _exists(spark, self.path):
+        folders = [f for b, f in sorted(self.attempts(spark).items())
+                   if (first is None or b >= first) and (last is None or b <= last)]
+        if not folders:
             return spark.createDataFrame([], full).drop("attempt")
-        rows = spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        chosen = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return (spark.read.schema(full).option("basePath", self.path).parquet(*folders)
+                .drop("attempt"))
 
 
 class KeyedTable:
@@ -90,14 +109,13 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """The latest row of every key (as of batch ``upto`` when given)."""
-        rows = self.log.read(spark)
-        if upto is not None:
-            rows = rows.where(F.col("batch_id") <= upto)
         snapshot = self._latest_snapshot(spark, upto)
-        if snapshot is not None:
+        if snapshot is None:
+            rows = self.log.read(spark, last=upto)
+        else:
             n, folder = snapshot
             base = spark.read.schema(self.schema).parquet(folder).withColumn("batch_id", F.lit(n).cast("long"))
-            rows = base.unionByName(rows.where(F.col("batch_id") > n))
+            rows = base.unionByName(self.log.read(spark, first=n + 1, last=upto))
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])
