@@ -49,8 +49,8 @@ def in_folder(prefix: str) -> Column:
 
 
 def _of_kind(lines: DataFrame, prefix: str) -> DataFrame:
-    return (lines.where(in_folder(prefix))
-            .select("file", "line_no", "line", _fields().alias("f")))
+    kept = lines.where(in_folder(prefix)) if prefix else lines
+    return kept.select("file", "line_no", "line", _fields().alias("f"))
 
 
 def _recipient(text: Column, null_tokens) -> Column:
@@ -209,3 +209,23 @@ def lines_from_text(spark, paths) -> DataFrame:
     split = raw.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
     return split.select("file", F.col("line_no").cast("long"),
                         F.regexp_replace("line", "\r$", "").alias("line"))
+
+
+def read_transaction_files(spark, paths, null_tokens=NULL_TOKENS) -> DataFrame:
+    """Typed transactions straight from dump files (see :func:`read_transactions`)."""
+    return read_transactions(lines_from_text(spark, paths), null_tokens, prefix="")
+
+
+def read_block_files(spark, paths) -> DataFrame:
+    """Typed blocks straight from dump files."""
+    return read_blocks(lines_from_text(spark, paths), prefix="")
+
+
+def read_contract_files(spark, paths) -> DataFrame:
+    """Typed contracts straight from dump files."""
+    return read_contracts(lines_from_text(spark, paths), prefix="")
+
+
+def read_scams_csv_files(spark, paths) -> DataFrame:
+    """Ragged registry CSV files as id, status and addresses."""
+    return read_scams_csv(lines_from_text(spark, paths), prefix="")

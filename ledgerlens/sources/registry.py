@@ -62,3 +62,21 @@ def scam_registry_csv(docs: DataFrame) -> DataFrame:
     """One ragged CSV line per registry entry: id, status and its addresses."""
     entries = read_scams_json(docs)
     return entries.select("entry_address", "id", "status", registry_line().alias("line"))
+
+
+def documents_from_files(spark, paths) -> DataFrame:
+    """Registry documents straight from JSON files, one document per file.
+
+    ``fetched_at`` is the file's modification time and ``doc_id`` a hash of its
+    path, so a later download of the same registry wins as it does for the
+    document table.
+    """
+    raw = spark.read.text(paths, wholetext=True)
+    return raw.select(F.xxhash64(F.col("_metadata.file_path")).alias("doc_id"),
+                      F.col("_metadata.file_modification_time").alias("fetched_at"),
+                      F.col("value").alias("body"))
+
+
+def read_scams_json_files(spark, paths) -> DataFrame:
+    """Typed registry entries straight from JSON files."""
+    return read_scams_json(documents_from_files(spark, paths))

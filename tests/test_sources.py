@@ -41,3 +41,30 @@ def test_dump_files_to_typed_tables(spark, tmp_out):
     got = dumps.read_transactions(read).drop("file")
     want = dumps.read_transactions(lines.where("file like 'transactions/%'")).drop("file")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_registry_and_scam_files(spark, tmp_out):
+    """Registry JSON files and a ragged scam CSV file, read from disk."""
+    import json
+    import os
+
+    from ledgerlens.sources import dumps, registry
+
+    # made-up registry entries
+    doc = {"success": True, "result": {
+        "0xs1": {"id": 1, "status": "Offline", "addresses": ["0xs1", " 0xs2"], "category": "Phishing"},
+        "0xs3": {"id": 3, "status": "Active", "addresses": ["0xs3"]}}}
+    folder = os.path.join(tmp_out, "registry")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.json"), "w") as fh:
+        json.dump(doc, fh, indent=2)
+    with open(os.path.join(folder, "broken.json"), "w") as fh:
+        fh.write(json.dumps(doc)[:30])
+    got = {r["entry_address"]: r for r in registry.read_scams_json_files(spark, folder).collect()}
+    assert sorted(got) == ["0xs1", "0xs3"]
+    assert got["0xs1"]["addresses"] == ["0xs1", " 0xs2"] and got["0xs3"]["category"] is None
+    csv = os.path.join(tmp_out, "scams.csv")
+    with open(csv, "w") as fh:
+        fh.write("id,status,addresses\n1,Offline, 0xs1, 0xs2\n")
+    rows = [tuple(r)[2:] for r in dumps.read_scams_csv_files(spark, csv).collect()]
+    assert rows == [(1, "Offline", ["0xs1", "0xs2"])]
