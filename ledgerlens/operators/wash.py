@@ -12,10 +12,11 @@ the previous close, and the final leg never closes one.
 
 Counting is a prefix scan, and a plain window over each address would put an
 exchange that takes a tenth of all legs into a single task. The scan is
-therefore split into time chunks per address. Each (address, chunk) is summed
-up independently into a handful of numbers; a second, much smaller window over
-those summaries stitches the chunks together. The result is exact for any
-chunk width; the width only moves work between the two steps.
+therefore split into time chunks per address, and legs that share an address,
+block and direction are collapsed into counted groups first. Each (address,
+chunk) is summed up independently into a handful of numbers; a second, much
+smaller window over those summaries stitches the chunks together. The result
+is exact for any chunk width; the width only moves work between the two steps.
 """
 
 from __future__ import annotations
@@ -54,36 +55,50 @@ def address_flow_totals(legs: DataFrame) -> DataFrame:
 def chunk_summaries(legs: DataFrame, chunk_seconds: int = CHUNK_SECONDS) -> DataFrame:
     """Scan each (address, chunk) on its own and summarise it.
 
-    Within a chunk, ``r`` numbers the legs. A leg is a local anchor when it
-    repeats the direction of the leg before it in the same chunk. A leg after
-    the first local anchor closes a cycle when its distance to the latest
-    anchor is odd; legs before it depend on the chunks before and are resolved
-    later from ``head`` (their number). Legs without a block time form a chunk
-    of their own (``chunk`` NULL) that only contributes to the flows.
+    Legs of one address in the same block and direction are interchangeable
+    in the order, so they are first collapsed into one group with a count
+    ``c`` - combined map-side, before any shuffle. However many copies or
+    transfers a busy address has, a chunk then holds at most two groups per
+    block, which bounds every window partition.
+
+    Within a chunk, a leg is a local anchor when it repeats the direction of
+    the leg before it: the second and later legs of a group, and the first
+    one when the group before had the same direction. A leg closes a cycle
+    when its distance to the latest anchor is odd, which can only happen to
+    the first leg of a group that changes direction. Legs before the first
+    local anchor depend on the chunks before and are resolved when chunks
+    are stitched. Legs without a block time form a chunk of their own
+    (``chunk`` NULL) that only contributes to the flows.
     """
     d = F.when(F.col("direction") == IN, 0).otherwise(1)
     rows = (legs.where(F.col("address").isNotNull())
             .select("address", "block_timestamp", "block_number", "value", d.alias("d"),
                     leg_chunk(chunk_seconds).alias("chunk")))
+    groups = (rows.groupBy("address", "chunk", "block_timestamp", "block_number", "d")
+              .agg(F.count(F.lit(1)).alias("c"), F.sum("value").alias("v")))
     w = Window.partitionBy("address", "chunk").orderBy("block_timestamp", "block_number", "d")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = (rows
-               .withColumn("r", F.row_number().over(w))
-               .withColumn("anchor", (F.col("r") > 1) & (F.col("d") == F.lag("d").over(w)))
-               .withColumn("last_anchor", F.max(F.when(F.col("anchor"), F.col("r"))).over(upto)))
-    closes = F.col("last_anchor").isNotNull() & ((F.col("r") - F.col("last_anchor")) % 2 == 1)
-    scanned = scanned.withColumn("closes", closes)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    c = F.col("c")
+    g = (groups
+         .withColumn("start", F.coalesce(F.sum("c").over(before), F.lit(0)) + 1)
+         .withColumn("first_anchor", F.coalesce(F.lag("d").over(w) == F.col("d"), F.lit(False))))
+    start, first_anchor = F.col("start"), F.col("first_anchor")
+    g = g.withColumn("group_anchor", F.when(c >= 2, start + c - 1).when(first_anchor, start))
+    g = g.withColumn("prev_anchor", F.max("group_anchor").over(before))
+    closes = (~first_anchor & F.col("prev_anchor").isNotNull()
+              & ((start - F.col("prev_anchor")) % 2 == 1))
+    g = g.withColumn("closes", closes)
     zero = F.lit(0).cast("decimal(38,0)")
-    return scanned.groupBy("address", "chunk").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.min_by("d", "r").alias("first_d"),
-        F.max_by("d", "r").alias("last_d"),
-        F.min(F.when(F.col("anchor"), F.col("r"))).alias("f"),
-        F.max(F.when(F.col("anchor"), F.col("r"))).alias("last_local_anchor"),
+    return g.groupBy("address", "chunk").agg(
+        F.sum("c").alias("m"),
+        F.min_by("d", "start").alias("first_d"),
+        F.max_by("d", "start").alias("last_d"),
+        F.min(F.when(first_anchor, start).when(c >= 2, start + 1)).cast("int").alias("f"),
+        F.max("group_anchor").cast("int").alias("last_local_anchor"),
         F.sum(F.col("closes").cast("long")).alias("closes_after"),
-        F.max_by("closes", "r").alias("last_closes"),
-        F.sum(F.when(F.col("d") == 0, F.col("value")).otherwise(zero)).alias("in_value"),
-        F.sum(F.when(F.col("d") == 1, F.col("value")).otherwise(zero)).alias("out_value"))
+        F.max_by(F.when(c >= 2, F.lit(False)).otherwise(F.col("closes")), "start").alias("last_closes"),
+        F.sum(F.when(F.col("d") == 0, F.col("v")).otherwise(zero)).alias("in_value"),
+        F.sum(F.when(F.col("d") == 1, F.col("v")).otherwise(zero)).alias("out_value"))
 
 
 def leg_chunk(chunk_seconds: int = CHUNK_SECONDS):

@@ -94,3 +94,25 @@ def test_balance_bounds_are_strict(spark):
         found = {r["address"] for r in ops.wash_trade_suspects(tx).collect()}
         results[inflow] = "0xw" in found
     assert results == {950: False, 951: True, 1049: True, 1050: False}
+
+
+def test_copies_and_shared_blocks_match_brute_force(spark):
+    # Made-up legs: many exact copies and both directions inside one block.
+    rng = random.Random(11)
+    base = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    rows, sequences = [], {}
+    for i in range(120):
+        name = f"0xc{i:03d}"
+        seq = []
+        for step in range(rng.randint(1, 15)):
+            block = 500 + step
+            for direction in ("in", "out"):
+                for _ in range(rng.choice([0, 0, 1, 1, 3])):
+                    rows.append((name, direction, Decimal(1), base + dt.timedelta(minutes=block), block))
+                    seq.append((block, direction))
+        if seq:
+            sequences[name] = "".join("I" if d == "in" else "O" for _, d in sorted(seq))
+    legs = spark.createDataFrame(rows, LEG_SCHEMA)
+    for chunk_seconds in (60, 3600):
+        got = {r["address"]: r["cycles"] for r in ops.round_trip_counts(legs, chunk_seconds).collect()}
+        assert got == {a: brute_cycles(s) for a, s in sequences.items()}
