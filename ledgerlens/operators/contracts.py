@@ -30,12 +30,17 @@ def contract_totals_inner(tx: DataFrame, contracts: DataFrame, regroup: bool = F
     """Received totals joined to every listing row of the same address.
 
     Without ``regroup`` an address listed n times appears n times; with it the
-    rows are summed again, so such a contract gets n times its total.
+    rows are summed again, so such a contract gets n times its total. The
+    regrouped form counts listings per address first (combined map-side), so
+    a contract listed many times reaches the join as one row.
     """
-    joined = received_totals(tx).join(contracts.select("address"), "address", "inner")
+    totals = received_totals(tx)
     if regroup:
-        joined = joined.groupBy("address").agg(F.sum("total_value").alias("total_value"))
-    return joined.select("address", "total_value")
+        listings = contracts.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
+        return (totals.join(listings, "address", "inner")
+                .select("address", (F.col("total_value") * F.col("n")).cast("decimal(38,0)")
+                        .alias("total_value")))
+    return totals.join(contracts.select("address"), "address", "inner").select("address", "total_value")
 
 
 def top_contracts(tx: DataFrame, contracts: DataFrame, k: int = 10) -> DataFrame:
