@@ -25,11 +25,15 @@ def _neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the smallest node around u."""
+    """Connect every larger neighbour of u to the smallest node around u.
+
+    The output may repeat an edge; the small-star step that always follows
+    ignores repeats and removes them.
+    """
     nb = _neighbours(edges)
     smallest = nb.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
     return (nb.where(F.col("dst") > F.col("src")).join(smallest, "src")
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")).distinct())
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
