@@ -25,3 +25,11 @@ def test_ranking_and_report_lines(spark, tmp_out):
     run_job(spark, "top_miners", data_dir("sf0.01"), os.path.join(tmp_out, "m"))
     lines = sorted(r["value"] for r in spark.read.text(os.path.join(tmp_out, "m", "report")).collect())
     assert lines[0].startswith("1. 0x")
+
+
+def test_command_line_lists_jobs(capsys):
+    from ledgerlens.__main__ import main
+
+    assert main(["list"]) == 0
+    names = capsys.readouterr().out.split()
+    assert "top_contracts" in names and names == sorted(names)
