@@ -162,23 +162,52 @@ def assignment_stability(scaled: DataFrame, seeds: Iterable[int] = (1, 2, 3, 4,
                     ari.cast("double").alias("adjusted_rand_index"))
 
 
-def classify_erc20(features: DataFrame, types: DataFrame, test_share: int = 5,
-                   seed: int = 42) -> DataFrame:
-    """Logistic-regression estimate of whether a contract is ERC20.
-
-    Features are the four contract features on a log scale (amounts span many
-    orders of magnitude). One contract in ``test_share`` - chosen by a hash of
-    its address, so the split is stable across runs - is held out from the fit;
-    every contract gets a probability and the ``split`` it belonged to.
+CALL_FEATURES = ["calls", "zero_value_share", "senders", "avg_gas", "avg_gas_price", "total_value",
+                 "block_number"]
+
+
+def call_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per listed contract: features of every call it received, and its flags.
+
+    Token contracts are mostly called with no Ether attached, by many senders,
+    so the features cover all calls, not only value transfers: call count,
+    share of zero-value calls, distinct senders (HyperLogLog estimate), mean
+    gas and gas price, total Wei and creation block. Contracts never called
+    get zeros. Calls are aggregated per recipient before the join.
+    """
+    to = F.col("to_address")
+    calls = (tx.where(to.isNotNull() & (to != ""))
+             .groupBy(to.alias("address"))
+             .agg(F.count(F.lit(1)).alias("calls"),
+                  F.avg((F.col("value") == 0).cast("double")).alias("zero_value_share"),
+                  F.approx_count_distinct("from_address").alias("senders"),
+                  F.avg("gas").alias("avg_gas"),
+                  F.sum(F.col("gas_price").cast("decimal(38,0)")).cast("double").alias("gp_sum"),
+                  F.sum("value").cast("double").alias("total_value")))
+    calls = calls.withColumn("avg_gas_price", F.col("gp_sum") / F.col("calls")).drop("gp_sum")
+    listed = contracts.groupBy("address").agg(
+        F.max(F.coalesce(F.col("is_erc20"), F.lit(False))).alias("is_erc20"),
+        F.max("block_number").cast("double").alias("block_number"))
+    return listed.join(calls, "address", "left").na.fill(0.0, CALL_FEATURES)
+
+
+def classify_erc20(tx: DataFrame, contracts: DataFrame, test_share: int = 5) -> DataFrame:
+    """Logistic-regression estimate of whether a listed contract is ERC20.
+
+    Features are those of :func:`call_features`, counts and amounts on a log
+    scale. One contract in ``test_share`` - chosen by a hash of its address,
+    so the split is stable across runs - is held out from the fit; every
+    contract gets a probability and the ``split`` it belonged to.
     """
-    logged = as_doubles(features).select(
-        "address", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in FEATURES])
-    labelled = (logged.join(types.select("address", "is_erc20"), "address", "inner")
-                .withColumn("label", F.col("is_erc20").cast("double"))
+    rows = call_features(tx, contracts)
+    logged = rows.select(
+        "address", "is_erc20",
+        *[(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) if c != "zero_value_share"
+           else F.col(c)).alias(c) for c in CALL_FEATURES])
+    labelled = (logged.withColumn("label", F.col("is_erc20").cast("double"))
                 .withColumn("split", F.when(F.pmod(F.xxhash64("address"), F.lit(test_share)) == 0,
                                             "test").otherwise("train")))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="raw",
-                                handleInvalid="keep").transform(labelled.na.fill(0.0, FEATURES))
+    assembled = VectorAssembler(inputCols=CALL_FEATURES, outputCol="raw").transform(labelled)
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train = assembled.where(F.col("split") == "train")
     scaler_model = scaler.fit(train)

@@ -43,6 +43,5 @@ def contract_cluster_assignment_stability(spark: SparkSession, data_dir: str, k:
 
 
 def classify_contract_standard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that each contract is ERC20, from its transfer features."""
-    types = contract_ops.contract_types(tables.contracts(spark, data_dir))
-    return ml.classify_erc20(_features(spark, data_dir), types)
+    """Probability that each listed contract is ERC20, from the calls it received."""
+    return ml.classify_erc20(tables.transactions(spark, data_dir), tables.contracts(spark, data_dir))

@@ -83,5 +83,27 @@ def test_classifier_beats_chance_on_held_out_contracts(spark):
     acc = test.select(F.avg((F.col("predicted_erc20") == F.col("is_erc20")).cast("double"))).first()[0]
     share = test.select(F.avg(F.col("is_erc20").cast("double"))).first()[0]
     baseline = max(share, 1 - share)
-    assert scored.count() == cq.contract_features(spark, d).count()
+    listed = spark.read.parquet(f"{d}/eth_contracts.parquet").select("address").distinct().count()
+    assert scored.count() == listed
     assert acc >= baseline - 0.02
+
+
+def test_call_features_match_sql(spark):
+    d = data_dir("odd")
+    tx = spark.read.parquet(f"{d}/eth_transactions.parquet")
+    contracts = spark.read.parquet(f"{d}/eth_contracts.parquet")
+    got = {r["address"]: (r["is_erc20"], r["calls"], r["zero_value_share"], r["block_number"])
+           for r in ml.call_features(tx, contracts).collect()}
+    sql = """SELECT c.address, c.is_erc20, coalesce(t.calls, 0), coalesce(t.zero_share, 0), c.block_number
+             FROM (SELECT address, bool_or(coalesce(is_erc20, false)) AS is_erc20,
+                          CAST(max(block_number) AS DOUBLE) AS block_number
+                   FROM eth_contracts GROUP BY address) c
+             LEFT JOIN (SELECT to_address, COUNT(*) AS calls, AVG(CAST(value = 0 AS DOUBLE)) AS zero_share
+                        FROM eth_transactions WHERE to_address <> '' GROUP BY 1) t
+               ON t.to_address = c.address"""
+    want = {r[0]: r[1:] for r in duckdb_rows(sql, d)}
+    assert got.keys() == want.keys()
+    for a, (flag, calls, share, block) in want.items():
+        g = got[a]
+        assert g[0] == flag and g[1] == calls and g[3] == block
+        assert math.isclose(g[2], share or 0.0, abs_tol=1e-12)
