@@ -31,5 +31,24 @@ def test_command_line_lists_jobs(capsys):
     from ledgerlens.__main__ import main
 
     assert main(["list"]) == 0
-    names = capsys.readouterr().out.split()
-    assert "top_contracts" in names and names == sorted(names)
+    lines = capsys.readouterr().out.splitlines()
+    jobs = [line for line in lines if not line.startswith("stream ")]
+    assert "top_contracts" in jobs and jobs == sorted(jobs)
+    assert "stream received_totals" in lines
+
+
+def test_command_line_brings_a_stream_up_to_date(tmp_out):
+    import shutil
+    import subprocess
+    import sys
+
+    source = os.path.join(tmp_out, "incoming")
+    os.makedirs(source)
+    shutil.copy(os.path.join(data_dir("sf0.001"), "eth_blocks.parquet"), source)
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    cmd = [sys.executable, "-m", "ledgerlens", "stream", "miner_totals", "--source", source,
+           "--state", os.path.join(tmp_out, "state"), "--master", "local[2]"]
+    env = dict(os.environ, PYTHONPATH=repo)
+    done = subprocess.run(cmd, capture_output=True, text=True, timeout=600, env=env, cwd=tmp_out)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "total_size" in done.stdout
