@@ -77,11 +77,15 @@ def main(argv: list[str] | None = None) -> int:
         source = jobs.source(spark, args.source, schema)
         if fixed is None:
             start(spark, source, args.state)
+            result = read(spark, args.state)
         else:
             if not args.data:
                 parser.error(f"stream {args.name} needs --data with {fixed}.parquet")
-            start(spark, source, tables.load(spark, args.data, fixed), args.state)
-        read(spark, args.state).show(20, truncate=False)
+            table = tables.load(spark, args.data, fixed)
+            start(spark, source, table, args.state)
+            result = read(spark, args.state, table) if args.name == "top_contracts" \
+                else read(spark, args.state)
+        result.show(20, truncate=False)
     spark.stop()
     return 0
 

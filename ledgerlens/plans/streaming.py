@@ -67,8 +67,9 @@ def stream_scam_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten contracts by Wei received, from totals kept by a stream."""
     state = scratch_dir(spark, "stream_top_contracts")
-    jobs.run_top_contracts(spark, _tx_stream(spark, data_dir), tables.contracts(spark, data_dir), state)
-    return jobs.read_top_contracts(spark, state)
+    contracts = tables.contracts(spark, data_dir)
+    jobs.run_top_contracts(spark, _tx_stream(spark, data_dir), contracts, state)
+    return jobs.read_top_contracts(spark, state, contracts)
 
 
 def stream_round_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:

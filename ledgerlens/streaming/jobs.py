@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from ledgerlens import tables
 from ledgerlens.functions import is_transfer, utc_day, utc_month, wei_sum
-from ledgerlens.operators import contracts as contract_ops
 from ledgerlens.operators import scams as scam_ops
 from ledgerlens.operators import wash as wash_ops
 from ledgerlens.operators.common import bounded_broadcast
@@ -163,17 +162,24 @@ def read_scam_revenue(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_top_contracts(spark: SparkSession, tx: DataFrame, contracts: DataFrame, state_dir: str) -> None:
-    """Running totals of listed contracts; the ranking is taken when read."""
-    listed = contract_ops.contract_addresses(contracts).withColumnRenamed("address", "to_address")
-    agg = (tx.where(is_transfer()).join(listed, "to_address", "left_semi")
-           .groupBy(F.col("to_address").alias("address"))
-           .agg(wei_sum("value").alias("total_value")))
-    _run_upserts(agg, _table(state_dir, RECEIVED, ["address"]), state_dir)
+    """Running received totals; the contract filter and ranking are applied when read.
+
+    Filtering to listed contracts inside the stream would join raw transfers
+    with the contract list in every micro-batch, where adaptive execution
+    cannot split a busy contract's partition. The stream therefore keeps the
+    totals of every recipient (combined map-side), and :func:`read_top_contracts`
+    joins the one-row-per-address totals with the list. The contract list is
+    passed here to state the job's inputs and is read again when ranking.
+    """
+    run_received_totals(spark, tx, state_dir)
 
 
-def read_top_contracts(spark: SparkSession, state_dir: str, k: int = 10) -> DataFrame:
+def read_top_contracts(spark: SparkSession, state_dir: str, contracts: DataFrame,
+                       k: int = 10) -> DataFrame:
+    """The k listed contracts with the largest running totals."""
     totals = _table(state_dir, RECEIVED, ["address"]).read(spark)
-    return top_k(totals.where(F.col("total_value") != 0), "total_value", ["address"], k)
+    listed = totals.join(contracts.select("address"), "address", "left_semi")
+    return top_k(listed.where(F.col("total_value") != 0), "total_value", ["address"], k)
 
 
 # -- round trips and alerts ---------------------------------------------------

@@ -1,7 +1,6 @@
 import math
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import clustering as ml

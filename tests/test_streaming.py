@@ -57,7 +57,7 @@ def test_received_totals_and_top_contracts(spark, tx, tmp_out):
                      spark_rows(tops.received_totals(tx)))
     state2 = _feed_and_run(spark, tx, tx.columns, tables.TRANSACTIONS, os.path.join(tmp_out, "top"),
                            lambda s, st: jobs.run_top_contracts(spark, s, contracts, st))
-    assert_same_rows(spark_rows(jobs.read_top_contracts(spark, state2)),
+    assert_same_rows(spark_rows(jobs.read_top_contracts(spark, state2, contracts)),
                      spark_rows(cops.top_contracts(tx, contracts)))
 
 
