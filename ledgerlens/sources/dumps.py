@@ -229,3 +229,8 @@ def read_contract_files(spark, paths) -> DataFrame:
 def read_scams_csv_files(spark, paths) -> DataFrame:
     """Ragged registry CSV files as id, status and addresses."""
     return read_scams_csv(lines_from_text(spark, paths), prefix="")
+
+
+def route_mixed_files(spark, paths) -> DataFrame:
+    """Every line of several dump files labelled by its shape."""
+    return route_mixed_records(lines_from_text(spark, paths))

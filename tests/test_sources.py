@@ -68,3 +68,5 @@ def test_registry_and_scam_files(spark, tmp_out):
         fh.write("id,status,addresses\n1,Offline, 0xs1, 0xs2\n")
     rows = [tuple(r)[2:] for r in dumps.read_scams_csv_files(spark, csv).collect()]
     assert rows == [(1, "Offline", ["0xs1", "0xs2"])]
+    kinds = [r["kind"] for r in dumps.route_mixed_files(spark, csv).orderBy("line_no").collect()]
+    assert kinds == ["unknown", "scam"]
