@@ -123,3 +123,29 @@ def test_reciprocal_pairs_match_sql(spark, scale):
 def test_std_error_formula():
     # one sampled transfer of 10 at p = 0.5: sqrt(0.5 / 0.25 * 100)
     assert math.isclose(math.sqrt((1 - 0.5) / 0.25 * 100), math.sqrt(200))
+
+
+def test_components_on_long_paths_and_hubs(spark):
+    import datetime as dt
+    import random
+    from decimal import Decimal
+
+    from ledgerlens.operators import graph as gops
+
+    # made-up transfers: a 200-node path in shuffled order, a hub with 300
+    # spokes, a self-loop and a pair
+    schema = ("block_number long, from_address string, to_address string, value decimal(38,0), "
+              "gas long, gas_price long, block_timestamp timestamp")
+    t = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
+    order = list(range(200))
+    random.Random(3).shuffle(order)
+    edges = [(f"p{order[i]:03d}", f"p{order[i + 1]:03d}") for i in range(199)]
+    edges += [("hub", f"s{i:03d}") for i in range(300)]
+    edges += [("loop", "loop"), ("x", "y")]
+    rows = [(i, a, b, Decimal(1), 21000, 1, t) for i, (a, b) in enumerate(edges)]
+    tx = spark.createDataFrame(rows, schema)
+    got = {r["address"]: (r["component"], r["size"]) for r in gops.transfer_graph_components(tx).collect()}
+    vertices = {v for e in edges for v in e}
+    assert got == _union_find_components(edges, vertices)
+    empty = spark.createDataFrame([], schema)
+    assert gops.transfer_graph_components(empty).count() == 0
