@@ -137,7 +137,8 @@ def contract_time(text: Column) -> Column:
     stamp = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
                                  part(4).cast("int"), part(5).cast("int"),
                                  seconds.cast("decimal(16,6)"), F.lit("UTC"))
-    return F.when(text.rlike(CONTRACT_TIME), stamp)
+    # make_timestamp would read second 60 as the next minute; the format has no such second
+    return F.when(text.rlike(CONTRACT_TIME) & (seconds < 60), stamp)
 
 
 def contract_lines(lines: DataFrame, prefix: str = "contracts/") -> DataFrame:
