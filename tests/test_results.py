@@ -70,3 +70,24 @@ def test_write_csv_flattens_arrays(spark, tmp_out):
     results.write_csv(rows, path, flatten="addresses")
     got = sorted(r["value"] for r in spark.read.text(path).collect())
     assert got == ["1,Offline, 0xa,0xb", "2,", "3,Active"]
+
+
+def test_layouts_round_trip_any_amount(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    amounts = st.integers(min_value=0, max_value=10 ** 38 - 1).map(Decimal)
+    keys = st.from_regex(r"0x[0-9a-f]{1,40}", fullmatch=True)
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(st.tuples(keys, amounts), min_size=1, max_size=25, unique_by=lambda t: t[0]))
+    def check(rows):
+        ranked = [(i + 1, k, v) for i, (k, v) in enumerate(rows)]
+        df = spark.createDataFrame(ranked, "rank int, address string, total_value decimal(38,0)")
+        for layout in ("totals", "ranking", "report"):
+            lines = results.render(df, layout, "address", "total_value")
+            back = results.parse(lines, layout).collect()
+            got = sorted((tuple(r)[-2], tuple(r)[-1]) for r in back)
+            assert got == sorted((k, v) for k, v in rows), layout
+
+    check()
