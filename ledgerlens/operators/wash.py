@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_transfer
+from ledgerlens.functions import is_transfer, utc_month
 from ledgerlens.operators.topk import top_k
 
 IN, OUT = "in", "out"
@@ -184,3 +184,23 @@ def wash_trade_volume(tx: DataFrame, k: int = 10) -> DataFrame:
     suspects = wash_trade_suspects(tx).withColumn(
         "volume", F.col("total_in") + F.col("total_out"))
     return top_k(suspects, "volume", ["address"], k, columns=["address", "cycles", "volume"])
+
+
+def address_monthly_balance(tx: DataFrame) -> DataFrame:
+    """Wei received, sent and the running net balance per address and UTC month.
+
+    Built from the legs of positive transfers with a block time (fees are not
+    included). Legs are summed per (address, month) first, combined map-side,
+    so the running-balance window holds one row per active month of an
+    address, however busy it is.
+    """
+    zero = F.lit(0).cast("decimal(38,0)")
+    monthly = (ledger_legs(tx).where(F.col("block_timestamp").isNotNull())
+               .groupBy("address", utc_month("block_timestamp").alias("month"))
+               .agg(F.sum(F.when(F.col("direction") == IN, F.col("value")).otherwise(zero)).alias("received"),
+                    F.sum(F.when(F.col("direction") == OUT, F.col("value")).otherwise(zero)).alias("sent")))
+    w = (Window.partitionBy("address").orderBy("month")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    net = (F.col("received") - F.col("sent")).cast("decimal(38,0)")
+    return monthly.select("address", "month", "received", "sent", net.alias("net"),
+                          F.sum(net).over(w).cast("decimal(38,0)").alias("balance"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
 from ledgerlens.operators import wash as ops
-from ledgerlens.plans.sqlparts import POSITIVE_TRANSFER
+from ledgerlens.plans.sqlparts import POSITIVE_TRANSFER, utc_month_sql
 
 
 def ledger_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,11 @@ def top_wash_traders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     return ops.top_wash_traders(tables.transactions(spark, data_dir), k)
 
 
+def address_monthly_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wei received, sent and running net balance per address and UTC month."""
+    return ops.address_monthly_balance(tables.transactions(spark, data_dir))
+
+
 def wash_trade_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten suspects that moved the most Wei."""
     return ops.wash_trade_volume(tables.transactions(spark, data_dir), k)
@@ -83,3 +88,13 @@ FROM (SELECT address, cycles, CAST(total_in + total_out AS DECIMAL(38,0)) AS vol
       FROM ({WASH_TRADE_SUSPECTS_SQL}))
 ORDER BY volume DESC, address LIMIT 10
 """
+
+ADDRESS_MONTHLY_BALANCE_SQL = f"""
+SELECT address, month, received, sent, CAST(received - sent AS DECIMAL(38,0)) AS net,
+       CAST(SUM(received - sent) OVER (PARTITION BY address ORDER BY month
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,0)) AS balance
+FROM (SELECT address, {utc_month_sql('block_timestamp')} AS month,
+             CAST(coalesce(SUM(value) FILTER (WHERE direction = 'in'), 0) AS DECIMAL(38,0)) AS received,
+             CAST(coalesce(SUM(value) FILTER (WHERE direction = 'out'), 0) AS DECIMAL(38,0)) AS sent
+      FROM ({LEDGER_LEGS_SQL}) WHERE block_timestamp IS NOT NULL GROUP BY 1, 2)
+"""
