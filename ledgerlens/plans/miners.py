@@ -1,10 +1,11 @@
-"""Queries about miners."""
+"""Queries about miners, blocks and the gas market."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
+from ledgerlens.operators import activity as act
 from ledgerlens.operators import miners as ops
 from ledgerlens.plans.sqlparts import utc_month_sql
 
@@ -54,3 +55,30 @@ SELECT month, miner, blocks, CAST(blocks AS DOUBLE) / SUM(blocks) OVER (PARTITIO
 FROM (SELECT {utc_month_sql('timestamp')} AS month, miner, COUNT(*) AS blocks
       FROM eth_blocks WHERE timestamp IS NOT NULL GROUP BY 1, 2)
 """
+
+
+def monthly_gas_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean transfer gas price beside block utilisation, per UTC month.
+
+    Both sides are monthly aggregates (one row per month), so the full outer
+    join is between two small tables; a month present on one side only keeps
+    NULLs for the other.
+    """
+    prices = act.monthly_avg_gas_price(tables.transactions(spark, data_dir))
+    blocks = ops.monthly_gas_utilisation(tables.blocks(spark, data_dir)).select(
+        "month", "blocks", "utilisation")
+    return prices.join(blocks, "month", "full_outer").select(
+        "month", "avg_gas_price", "blocks", "utilisation")
+
+
+MONTHLY_GAS_MARKET_SQL = f"""
+SELECT coalesce(p.month, b.month) AS month, p.avg_gas_price, b.blocks, b.utilisation
+FROM (SELECT {utc_month_sql('block_timestamp')} AS month,
+             CAST(SUM(CAST(gas_price AS DECIMAL(38,0))) AS DOUBLE) / COUNT(*) AS avg_gas_price
+      FROM eth_transactions
+      WHERE to_address IS NOT NULL AND to_address <> '' AND value IS NOT NULL AND value <> 0
+        AND block_timestamp IS NOT NULL
+      GROUP BY 1) p
+FULL OUTER JOIN (SELECT month, blocks, utilisation FROM ({MONTHLY_GAS_UTILISATION_SQL})) b
+  ON b.month = p.month
+"""

@@ -26,6 +26,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (m.top_miners, m.TOP_MINERS_SQL),
     (m.monthly_gas_utilisation, m.MONTHLY_GAS_UTILISATION_SQL),
     (m.miner_monthly_share, m.MINER_MONTHLY_SHARE_SQL),
+    (m.monthly_gas_market, m.MONTHLY_GAS_MARKET_SQL),
 ])
 def test_activity_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))
