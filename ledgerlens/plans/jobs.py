@@ -108,6 +108,19 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], list[Writer]]] =
 }
 
 
+def _plain_jobs() -> None:
+    """Every other query of the plan modules runs as a job that writes its table."""
+    import inspect
+
+    for module in (activity, approx, clustering, contracts, graph, io, miners, scams, wash):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if not name.startswith("_") and fn.__module__ == module.__name__:
+                JOBS.setdefault(name, (fn, []))
+
+
+_plain_jobs()
+
+
 def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str) -> DataFrame:
     """Compute job ``name`` over ``data_dir`` and write its outputs under ``out_dir``.
 
