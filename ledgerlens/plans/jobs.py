@@ -8,6 +8,7 @@ what they rejected, with the reason, so no line disappears silently.
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Callable
 
@@ -110,8 +111,6 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], list[Writer]]] =
 
 def _plain_jobs() -> None:
     """Every other query of the plan modules runs as a job that writes its table."""
-    import inspect
-
     for module in (activity, approx, clustering, contracts, graph, io, miners, scams, wash):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and fn.__module__ == module.__name__:
