@@ -239,7 +239,7 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
             legs = history.join(keys, same_chunk, "left_semi")
             summaries.upsert(wash_ops.chunk_summaries(legs, chunk_seconds), batch_id)
             addresses = touched.select("address").distinct()
-            chunks = summaries.read(spark).join(addresses, "address", "left_semi")
+            chunks = summaries.read(spark, only=addresses)
             updated = wash_ops.stitch_chunks(chunks).persist()
         finally:
             touched.unpersist()

@@ -107,8 +107,13 @@ class KeyedTable:
                 best = (n, complete[0])
         return best
 
-    def read(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The latest row of every key (as of batch ``upto`` when given)."""
+    def read(self, spark: SparkSession, upto: int | None = None,
+             only: DataFrame | None = None) -> DataFrame:
+        """The latest row of every key (as of batch ``upto`` when given).
+
+        ``only`` restricts the read to rows whose key columns it holds; the
+        restriction is applied before rows are combined per key.
+        """
         snapshot = self._latest_snapshot(spark, upto)
         if snapshot is None:
             rows = self.log.read(spark, last=upto)
@@ -116,6 +121,8 @@ class KeyedTable:
             n, folder = snapshot
             base = spark.read.schema(self.schema).parquet(folder).withColumn("batch_id", F.lit(n).cast("long"))
             rows = base.unionByName(self.log.read(spark, first=n + 1, last=upto))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])
