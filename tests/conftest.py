@@ -17,7 +17,11 @@ DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
+    """The tables of one scale; ``odd`` is the small copy with nulls and repeats."""
+    path = os.path.join(DATA_ROOT, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no tables for {scale} under TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
