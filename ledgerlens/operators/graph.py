@@ -2,10 +2,11 @@
 
 Components are found with the alternating large-star / small-star method
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
-which needs O(log^2 n) rounds of joins and aggregations. Every round's edge set
-is checkpointed to the shared checkpoint folder, so lineage stays short and a
-lost executor costs one round, not the whole computation. Hubs with millions
-of neighbours are handled by partial aggregation and adaptive skew joins.
+which needs O(log^2 n) rounds of joins and aggregations. Every round's edges and
+each node's smallest neighbour are written to the shared checkpoint folder, so
+lineage stays short and a lost executor costs one step. Reading the smallest
+neighbours back from files also leaves both join sides free to be split, which
+adaptive execution needs to spread a hub with millions of neighbours.
 """
 
 from __future__ import annotations
@@ -14,9 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_transfer, wei_sum
-from ledgerlens.session import checkpoint_root
-
-MAX_ROUNDS = 64
+from ledgerlens.session import saved
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -31,7 +30,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     ignores repeats and removes them.
     """
     nb = _neighbours(edges)
-    smallest = nb.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    smallest = saved(nb.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")),
+                     "components")
     return (nb.where(F.col("dst") > F.col("src")).join(smallest, "src")
             .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
 
@@ -39,7 +39,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     oriented = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = saved(oriented.groupBy("u").agg(F.min("v").alias("m")), "components")
     joined = oriented.join(smallest, "u")
     out = (joined.select(F.col("v").alias("src"), F.col("m").alias("dst"))
            .unionByName(smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
@@ -58,29 +58,30 @@ def _is_star_forest(edges: DataFrame) -> bool:
                                       F.lit(1).alias("inc"), F.lit(0).alias("up"))))
     per = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inc").alias("inc"),
                                    F.sum("up").alias("up"))
-    bad = per.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))
-                    | (F.col("up") > 0)).limit(1).count()
-    return bad == 0
+    return per.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inc") > 0))
+                     | (F.col("up") > 0)).isEmpty()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every node that is not the smallest of its component.
+
+    ``edges`` has ``src`` and ``dst`` of one ordered type, taken as undirected;
+    loops and repeats are ignored. Rounds go on until every component is a star.
+    """
+    current = saved(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
+                    "components")
+    while not _is_star_forest(current):
+        current = saved(_small_star(saved(_large_star(current), "components")), "components")
+    return current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component.
 
     ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst`` (taken as
     undirected). Returns ``(id, component)``.
     """
-    checkpoint_root(vertices.sparkSession)
-    current = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    current = current.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
-        if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    label = current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
-    return (vertices.select("id").distinct().join(label, "id", "left")
+    return (vertices.select("id").distinct().join(component_labels(edges), "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 
 

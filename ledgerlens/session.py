@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every ledgerlens job relies on. Adaptive execution re-plans joins
 #: from runtime sizes (broadcasting only sides measured below the threshold),
@@ -61,3 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to the shared folder as Parquet and read back.
+
+    Cuts the lineage: a lost executor costs a read, not a recomputation. Spark
+    also plans later joins from the real size of the files and can split their
+    skewed partitions.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
