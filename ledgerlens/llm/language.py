@@ -104,7 +104,7 @@ def learn(docs: DataFrame, text: Column, language: Column, key: Column,
                 "n": [n_docs[name], *counts[used].tolist()]})
 
     # At most one row per language and bucket reaches the driver.
-    counts = (sample.mapInArrow(count, "language string, bucket int, n long")
+    counts = (sample.mapInArrow(count, "language string, bucket long, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["language"].unique())
     docs_of, grams = np.zeros(len(languages)), np.full((n_buckets, len(languages)), smoothing)
