@@ -35,6 +35,8 @@ LOOSE_PATTERNS = {
 }
 #: A text without this has no match of the kind, strict or loose.
 NEEDED = {"email": r"@|(?i:[\[(]at[\])])", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]|[0-9][ .-][0-9]{4}"}
+#: Characters that personal data of a kind has at least.
+SHORTEST = {"email": 5, "ip": 7, "card": 12, "phone": 10}
 #: Known endings and prefixes that speak for a kind.
 GAZETTEER = {
     "email": r"(?i)(?:\.|dot[\])] ?)(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
@@ -94,7 +96,8 @@ def _labelled(kind: str, text: Column, pattern: str, strict: bool) -> Column:
             F.when(form, 1).when(~form, -1).otherwise(0).alias("form"),
             F.when(m["found"].rlike(GAZETTEER[kind]), 1).otherwise(-1).alias("gazetteer"),
             F.when(m["before"].rlike(AGAINST), -1).when(m["before"].rlike(CONTEXT[kind]), 1).otherwise(0).alias("context"))
-    return F.transform(_matches(text, pattern), row)
+    # Numbers too short for the kind are no candidates.
+    return F.transform(F.filter(_matches(text, pattern), lambda m: F.length(m["found"]) >= SHORTEST[kind]), row)
 
 
 CANDIDATES = "array<struct<start:int,kind:int,end:int,sure:boolean,form:int,gazetteer:int,context:int>>"

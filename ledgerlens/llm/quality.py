@@ -16,7 +16,7 @@ from ledgerlens.session import saved
 
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-RULES = ["length", "word_length", "symbols", "repeated_lines", "repeated_words", "sentences", "shouting"]
+RULES = ["prose", "word_length", "symbols", "repeated_lines", "repeated_words", "sentences", "shouting"]
 
 
 def characters(text: Column, of: str) -> Column:
@@ -56,24 +56,28 @@ def measured(text: Column) -> Column:
         characters(text, CAPITALS).cast("long").alias("n_capitals"))
 
 
-def _vote(good: Column, bad: Column) -> Column:
-    return F.when(bad, -1).when(good, 1).otherwise(0)
+def _against(bad: Column) -> Column:
+    return F.when(bad, -1).otherwise(0)
 
 
 def rule_votes() -> dict[str, Column]:
-    """The vote of each rule, from the columns that ``judge`` makes."""
-    n = F.greatest(F.col("n_words"), F.lit(1))
-    per_word = lambda c: F.col(c) / n
-    repeated_lines = F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1))
-    word_length = per_word("word_chars")
+    """The vote of each rule, from the columns that ``judge`` makes.
+
+    Lacking one defect doesn't make a text good, so most rules only vote against. The
+    rule for prose looks at the whole picture and always votes.
+    """
+    per_word = lambda c: F.col(c) / F.greatest(F.col("n_words"), F.lit(1))
+    capitals = F.col("n_capitals") / F.greatest(F.col("word_chars"), F.lit(1))
+    prose = (per_word("n_stops").between(0.01, 0.5) & per_word("word_chars").between(3, 9)
+             & (per_word("n_symbols") < 0.1) & (capitals < 0.2) & (per_word("n_repeat_words") < 0.4))
     return {
-        "length": _vote(F.col("n_words") >= 100, F.col("n_words") < 30),
-        "word_length": _vote(word_length.between(3.5, 7), (word_length < 2.5) | (word_length > 12)),
-        "symbols": _vote(per_word("n_symbols") < 0.05, per_word("n_symbols") > 0.3),
-        "repeated_lines": _vote(repeated_lines < 0.1, repeated_lines > 0.3),
-        "repeated_words": _vote(per_word("n_repeat_words") < 0.15, per_word("n_repeat_words") > 0.35),
-        "sentences": _vote(per_word("n_stops").between(0.02, 0.4), (per_word("n_stops") > 0.8) | (F.col("n_stops") == 0)),
-        "shouting": _vote(F.col("n_capitals") < 0.1 * F.col("word_chars"), F.col("n_capitals") > 0.4 * F.col("word_chars")),
+        "prose": F.when(prose, 1).otherwise(-1),
+        "word_length": _against(~per_word("word_chars").between(2.5, 12)),
+        "symbols": _against(per_word("n_symbols") > 0.2),
+        "repeated_lines": _against(F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
+        "repeated_words": _against(per_word("n_repeat_words") > 0.3),
+        "sentences": _against((per_word("n_stops") > 0.8) | (F.col("n_stops") == 0)),
+        "shouting": _against(capitals > 0.4),
     }
 
 
