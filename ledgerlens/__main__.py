@@ -85,7 +85,9 @@ def main(argv: list[str] | None = None) -> int:
             start(spark, source, table, args.state)
             result = read(spark, args.state, table) if args.name == "top_contracts" \
                 else read(spark, args.state)
-        result.show(20, truncate=False)
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
     spark.stop()
     return 0
 

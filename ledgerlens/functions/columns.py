@@ -39,7 +39,7 @@ def utc_instant(value: str | dt.datetime | int) -> Column:
     """A timestamp literal for a UTC instant.
 
     Accepts epoch seconds, an aware or naive ``datetime`` (naive means UTC) or
-    text ``YYYY-MM-DD[ HH:MM[:SS]]`` read as UTC.
+    text ``YYYY-MM-DD[ HH:MM[:SS[.ffffff]]]`` read as UTC.
     """
     if isinstance(value, int):
         return F.timestamp_seconds(F.lit(value))
@@ -47,7 +47,8 @@ def utc_instant(value: str | dt.datetime | int) -> Column:
         value = dt.datetime.fromisoformat(value)
     if value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
-    return F.timestamp_seconds(F.lit(int(value.timestamp())))
+    since = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
 
 
 def is_transfer(positive: bool = False, to_col: str = "to_address",

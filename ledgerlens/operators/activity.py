@@ -52,8 +52,7 @@ def fork_period_comparison(tx: DataFrame, fork=FORK_START, days: int = 92) -> Da
     """Activity in the ``days`` before a fork against the ``days`` after it.
 
     Both periods come from one scan of ``[fork - days, fork + days)`` and one
-    aggregation; the single result row is then split into a ``before`` and an
-    ``after`` row, so both are present even when a period is empty.
+    aggregation by period; a period without transactions gets a row of zeros.
     """
     if isinstance(fork, str):
         fork = dt.datetime.fromisoformat(fork)
@@ -62,24 +61,15 @@ def fork_period_comparison(tx: DataFrame, fork=FORK_START, days: int = 92) -> Da
     span = dt.timedelta(days=days)
     ts = F.col("block_timestamp")
     start, mid, end = utc_instant(fork - span), utc_instant(fork), utc_instant(fork + span)
-    window = tx.where((ts >= start) & (ts < end)).withColumn("after", ts >= mid)
-
-    def measures(after: bool) -> list:
-        inside = F.col("after") == F.lit(after)
-        moved = inside & is_transfer()
-        return [
-            F.count(F.when(inside, 1)),
-            F.count(F.when(moved, 1)),
-            F.coalesce(wei_sum(F.when(moved, F.col("value"))), F.lit(0).cast("decimal(38,0)")),
-            exact_mean(F.when(moved, F.col("gas_price"))),
-            F.count_distinct(F.when(inside, F.col("from_address"))),
-        ]
-
-    names = ["tx_count", "transfers", "total_value", "avg_gas_price", "senders"]
-    before = [m.alias(f"b_{n}") for m, n in zip(measures(False), names)]
-    after = [m.alias(f"a_{n}") for m, n in zip(measures(True), names)]
-    one_row = window.agg(*before, *after)
-    periods = F.array(
-        F.struct(F.lit("before").alias("period"), *[F.col(f"b_{n}").alias(n) for n in names]),
-        F.struct(F.lit("after").alias("period"), *[F.col(f"a_{n}").alias(n) for n in names]))
-    return one_row.select(F.inline(periods))
+    moved = is_transfer()
+    counted = (tx.where((ts >= start) & (ts < end))
+               .groupBy(F.when(ts >= mid, "after").otherwise("before").alias("period")).agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        F.count(F.when(moved, 1)).alias("transfers"),
+        wei_sum(F.when(moved, F.col("value"))).alias("total_value"),
+        exact_mean(F.when(moved, F.col("gas_price"))).alias("avg_gas_price"),
+        F.count_distinct("from_address").alias("senders")))
+    periods = tx.sparkSession.createDataFrame([("before",), ("after",)], "period string")
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(counted.schema[c].dataType).alias(c)
+    return periods.join(counted, "period", "left").select(
+        "period", zero("tx_count"), zero("transfers"), zero("total_value"), "avg_gas_price", zero("senders"))

@@ -3,71 +3,29 @@ heavy hitters and sample-based totals."""
 
 from __future__ import annotations
 
-import datetime as dt
 import math
-from decimal import Decimal
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_transfer, utc_instant, utc_month, wei_sum
+from ledgerlens.functions import is_transfer, utc_month, wei_sum
 from ledgerlens.session import checkpoint_root
 
-#: Estimates below this are replaced by exact distinct counts. A sketch is
-#: only approximate for small sets, while counting those exactly is cheap.
-EXACT_BELOW = 1000
 
+def approx_monthly_active_addresses(tx: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct senders and receivers per UTC month from theta sketches.
 
-def approx_monthly_active_addresses(tx: DataFrame, lg_k: int = 14,
-                                    exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct senders and receivers per UTC month from HyperLogLog sketches.
-
-    Each month keeps two DataSketches HLL sketches of ``2^lg_k`` slots (relative
-    standard error about ``1.04 / 2^(lg_k/2)``, 0.8 % by default), merged
-    map-side. The per-month estimates - one row per month - are checkpointed.
-    Months whose estimate is small are then counted exactly, reading only their
-    time ranges, which reach the Parquet scan as filters; when no month is
-    small, the ledger is read once.
+    A sketch keeps up to ``2^lg_k`` hashes. It is exact while a month has fewer
+    addresses than that; beyond, its relative standard error is about
+    ``1 / 2^(lg_k/2)``, 0.8 % by default. Sketches are merged map-side, so the
+    ledger is read once.
     """
-    receiver = F.when(F.col("to_address").isNotNull() & (F.col("to_address") != ""),
-                      F.col("to_address"))
-    timed = tx.where(F.col("block_timestamp").isNotNull())
-
-    def monthly(df: DataFrame) -> DataFrame:
-        return df.select(utc_month("block_timestamp").alias("month"), "from_address",
-                         receiver.alias("receiver"))
-
-    checkpoint_root(tx.sparkSession)
-    est = (monthly(timed).groupBy("month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("from_address", lg_k)).alias("senders_est"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("receiver", lg_k)).alias("receivers_est"))
-        .checkpoint(eager=True))
-    small = [r["month"] for r in est.where((F.col("senders_est") < exact_below)
-                                           | (F.col("receivers_est") < exact_below))
-             .select("month").collect()]
-    if not small:
-        return est.select("month", F.col("senders_est").alias("senders"),
-                          F.col("receivers_est").alias("receivers"))
-    ts = F.col("block_timestamp")
-    in_small = reduce(lambda a, b: a | b, [
-        (ts >= utc_instant(_month_start(m))) & (ts < utc_instant(_month_start(m, 1))) for m in small])
-    exact = (monthly(timed.where(in_small)).groupBy("month")
-             .agg(F.count_distinct("from_address").alias("senders_exact"),
-                  F.count_distinct("receiver").alias("receivers_exact")))
-    joined = est.join(exact, "month", "left")
-    return joined.select(
-        "month",
-        F.when(F.col("senders_est") < exact_below, F.col("senders_exact"))
-        .otherwise(F.col("senders_est")).alias("senders"),
-        F.when(F.col("receivers_est") < exact_below, F.col("receivers_exact"))
-        .otherwise(F.col("receivers_est")).alias("receivers"))
-
-
-def _month_start(month: dt.date, add: int = 0) -> dt.datetime:
-    index = month.year * 12 + month.month - 1 + add
-    return dt.datetime(index // 12, index % 12 + 1, 1, tzinfo=dt.timezone.utc)
+    receiver = F.when(F.col("to_address") != "", F.col("to_address"))
+    count = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, lg_k)).cast("long")
+    return (tx.where(F.col("block_timestamp").isNotNull())
+            .groupBy(utc_month("block_timestamp").alias("month"))
+            .agg(count(F.col("from_address")).alias("senders"), count(receiver).alias("receivers")))
 
 
 def approx_monthly_gas_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -153,10 +111,12 @@ def approx_contract_totals_sampled(tx: DataFrame, contracts: DataFrame, fraction
            .agg(F.count(F.lit(1)).alias("sampled_transfers"),
                 wei_sum("value").alias("sampled_value"),
                 F.sum(F.pow(F.col("value").cast("double"), 2)).alias("sum_sq")))
+    total = F.col("sampled_value")
+    if fraction < 1:  # as a double, for a scaled total may have more than 38 digits on the way
+        total = F.round(total.cast("double") / p).cast("decimal(38,0)")
     listed = per.join(contracts.select("address"), "address", "left_semi")
     return listed.select(
         "address", "sampled_transfers",
         F.round(F.col("sampled_transfers") / p).cast("long").alias("est_transfers"),
-        F.round(F.col("sampled_value") / F.lit(Decimal(repr(fraction)))).cast("decimal(38,0)")
-        .alias("est_total_value"),
+        total.alias("est_total_value"),
         F.sqrt((1 - p) / (p * p) * F.col("sum_sq")).alias("std_error"))

@@ -25,7 +25,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, saved
 
 FEATURES = ["avg_gas_price", "avg_gas", "block_number", "total_value"]
 SCALED = [f"s_{c}" for c in FEATURES]
@@ -56,7 +56,7 @@ def _prepared(scaled: DataFrame, partitions: int | None) -> DataFrame:
     spark = scaled.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vectors = VectorAssembler(inputCols=SCALED, outputCol="standardized",
-                              handleInvalid="skip").transform(scaled)
+                              handleInvalid="error").transform(scaled)
     return (vectors.select("address", "standardized")
             .repartition(n, "address").sortWithinPartitions("address"))
 
@@ -199,7 +199,7 @@ def classify_erc20(tx: DataFrame, contracts: DataFrame, test_share: int = 5) ->
     so the split is stable across runs - is held out from the fit; every
     contract gets a probability and the ``split`` it belonged to.
     """
-    rows = call_features(tx, contracts)
+    rows = saved(call_features(tx, contracts), "call-features")
     logged = rows.select(
         "address", "is_erc20",
         *[(F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))) if c != "zero_value_share"
@@ -211,8 +211,11 @@ def classify_erc20(tx: DataFrame, contracts: DataFrame, test_share: int = 5) ->
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     train = assembled.where(F.col("split") == "train")
     scaler_model = scaler.fit(train)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                               regParam=0.01).fit(scaler_model.transform(train))
+    # Tokens are rare, so both classes get the same total weight.
+    token_share = train.agg(F.avg("label")).first()[0] or 0.0
+    weight = F.when(F.col("label") == 1, 0.5 / max(token_share, 1e-9)).otherwise(0.5 / max(1 - token_share, 1e-9))
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=100,
+                               regParam=0.01).fit(scaler_model.transform(train).withColumn("weight", weight))
     scored = model.transform(scaler_model.transform(assembled))
     return scored.select("address", "is_erc20", "split",
                          vector_to_array("probability")[1].alias("probability"),

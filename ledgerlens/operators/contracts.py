@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import exact_mean, utc_day, utc_month, wei_sum
 from ledgerlens.operators.topk import top_k
 from ledgerlens.operators.transfers import received_totals, value_transfers
+from ledgerlens.session import saved
 
 
 def contract_addresses(contracts: DataFrame) -> DataFrame:
@@ -72,16 +73,15 @@ def contract_gas_history(tx: DataFrame, contracts: DataFrame, n_contracts: int |
     Gas is the amount the senders supplied, not the amount used. ``None`` keeps
     every contract that received a transfer.
     """
-    transfers = value_transfers(tx).where(F.col("block_timestamp").isNotNull())
-    received = (transfers.select(F.col("to_address").alias("address")).distinct()
-                .join(contracts.select("address"), "address", "left_semi"))
-    if n_contracts is not None:
-        received = received.orderBy("address").limit(n_contracts)
-    return (transfers.join(F.broadcast(received) if n_contracts is not None else received,
-                           transfers["to_address"] == received["address"], "left_semi")
-            .groupBy(F.col("to_address").alias("address"),
-                     utc_day("block_timestamp").alias("day"))
-            .agg(F.sum("gas").alias("gas")))
+    daily = (value_transfers(tx).where(F.col("block_timestamp").isNotNull())
+             .groupBy(F.col("to_address").alias("address"), utc_day("block_timestamp").alias("day"))
+             .agg(F.sum("gas").alias("gas"))
+             .join(contracts.select("address"), "address", "left_semi"))
+    if n_contracts is None:
+        return daily
+    daily = saved(daily, "gas-history")
+    first = daily.select("address").distinct().orderBy("address").limit(n_contracts)
+    return daily.join(F.broadcast(first), "address", "left_semi")
 
 
 def monthly_contract_gas(tx: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import tables
 from ledgerlens.operators import clustering as ml
 from ledgerlens.operators import contracts as contract_ops
+from ledgerlens.session import saved
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contract_ops.contract_features(tables.transactions(spark, data_dir),
-                                          tables.contracts(spark, data_dir))
+    """One row per contract, written once because every fit reads it again."""
+    return saved(contract_ops.contract_features(tables.transactions(spark, data_dir),
+                                                tables.contracts(spark, data_dir)), "contract-features")
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

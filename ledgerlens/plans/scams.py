@@ -42,8 +42,10 @@ def restrict_scams(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     """Registry rows of the chosen scams, by default the top ten."""
     tx, registry = _inputs(spark, data_dir)
     if ids is None:
-        ids = ops.top_scams(tx, registry).select("scam_id")
-    return ops.restrict_scams(registry, ids).select("entry_address", "id", "status", "addresses")
+        ids, ids_rows = ops.top_scams(tx, registry, k=10).select("scam_id"), 10
+    else:
+        ids_rows = None
+    return ops.restrict_scams(registry, ids, ids_rows).select("entry_address", "id", "status", "addresses")
 
 
 def scam_payments(spark: SparkSession, data_dir: str) -> DataFrame:

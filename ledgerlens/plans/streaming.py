@@ -17,13 +17,13 @@ from ledgerlens.streaming import jobs
 
 
 def _tx_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.source(spark, data_dir, tables.TRANSACTIONS, "eth_transactions.parquet")
+    return jobs.table_source(spark, data_dir, tables.TRANSACTIONS, "eth_transactions")
 
 
 def stream_ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions parsed from streamed dump lines, once per line."""
     state = scratch_dir(spark, "stream_ingest_transactions")
-    lines = jobs.source(spark, data_dir, tables.DUMP_LINES, "dump_lines.parquet")
+    lines = jobs.table_source(spark, data_dir, tables.DUMP_LINES, "dump_lines")
     jobs.run_ingest_transactions(spark, lines, state)
     return jobs.read_ingested_transactions(spark, state)
 
@@ -45,7 +45,7 @@ def stream_received_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_miner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running bytes mined per miner kept by a stream of blocks."""
     state = scratch_dir(spark, "stream_miner_totals")
-    blocks = jobs.source(spark, data_dir, tables.BLOCKS, "eth_blocks.parquet")
+    blocks = jobs.table_source(spark, data_dir, tables.BLOCKS, "eth_blocks")
     jobs.run_miner_totals(spark, blocks, state)
     return jobs.read_miner_totals(spark, state)
 

@@ -43,9 +43,8 @@ def _epoch_seconds(text: Column) -> Column:
 
 
 def in_folder(prefix: str) -> Column:
-    """Lines of files under a folder such as ``transactions/``, whether ``file``
-    is a relative name or a full path."""
-    return F.col("file").startswith(prefix) | F.col("file").contains("/" + prefix)
+    """Lines of files whose name starts with a folder such as ``transactions/``."""
+    return F.col("file").startswith(prefix)
 
 
 def _of_kind(lines: DataFrame, prefix: str) -> DataFrame:

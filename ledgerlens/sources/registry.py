@@ -23,9 +23,15 @@ ENTRY_COLUMNS = [f.name for f in SCAM_ENTRY.fields]
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Each document with its parsed ``result`` map (NULL when it does not parse)."""
-    parsed = F.from_json(F.col("body"), REGISTRY_DOCUMENT, {"mode": "PERMISSIVE"})
-    return docs.select("doc_id", "fetched_at", parsed["result"].alias("result"))
+    """Each document with its parsed ``result`` map (NULL when it does not parse).
+
+    The parser stops at the end of a first value. Reading the body as the only
+    element of an array makes anything after the document an error.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")),
+                         T.ArrayType(REGISTRY_DOCUMENT), {"mode": "PERMISSIVE"})
+    return docs.select("doc_id", "fetched_at", parsed.alias("parsed")).select(
+        "doc_id", "fetched_at", F.when(F.size("parsed") == 1, F.get("parsed", F.lit(0))["result"]).alias("result"))
 
 
 def unparsed_documents(docs: DataFrame) -> DataFrame:

@@ -10,11 +10,14 @@ features   ``"0xc2"\\t[10.0, 21000.0, "3", 9]``     address, avg_gas_price, avg_
                                                    block_number, total_value
 ranking    ``2\\t"0xc2,9"`` (``", "`` for scams)    rank int, key string, value decimal
 report     ``1. 0xm1: 500``                        rank int, key string, value decimal
-offline    ``"1"\\t[160, "2018-01-01"]``            scam_id long, total_value, last_month
+offline    ``"1"\\t[160, "2018-01-01", "0xa"]``     scam_id long, total_value, last_month,
+                                                   address string
 series     ``1 12/2017, 100``                      scam_id long, month date, total_value
 =========  ======================================  =====================================
 
-Every layout keeps every digit of a Wei amount: amounts are written from
+Keys and addresses are escaped with backslashes where they hold a backslash,
+a quote or a line break, so any text reads back as it was. The address of the
+offline layout may be absent. Every layout keeps every digit of a Wei amount: amounts are written from
 their exact decimal value and read back into ``decimal(38,0)``.
 """
 
@@ -33,8 +36,29 @@ def _s(c: str) -> Column:
     return F.col(c).cast("string")
 
 
+#: Characters that are escaped in keys, and what follows the backslash.
+_ESCAPES = {"\\": "\\", "\n": "n", "\r": "r", '"': "q"}
+
+
+def _escaped(c: str) -> Column:
+    text = _s(c)
+    for char, code in _ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit("\\" + code))
+    return text
+
+
+def _plain(text: Column) -> Column:
+    """The inverse of ``_escaped``: between escaped backslashes, the other codes are decoded."""
+    def decoded(piece: Column) -> Column:
+        for char, code in list(_ESCAPES.items())[1:]:
+            piece = F.replace(piece, F.lit("\\" + code), F.lit(char))
+        return piece
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), decoded), "\\")
+
+
 def _quoted(c: str) -> Column:
-    return F.concat(F.lit('"'), _s(c), F.lit('"'))
+    return F.concat(F.lit('"'), _escaped(c), F.lit('"'))
 
 
 def render(df: DataFrame, layout: str, key: str | None = None, value: str | None = None,
@@ -51,12 +75,14 @@ def render(df: DataFrame, layout: str, key: str | None = None, value: str | None
                         _s("avg_gas"), F.lit(', "'), _s("block_number"), F.lit('", '),
                         _s("total_value"), F.lit("]"))
     elif layout == "ranking":
-        line = F.concat(_s("rank"), F.lit('\t"'), _s(key), F.lit(separator), _s(value), F.lit('"'))
+        line = F.concat(_s("rank"), F.lit('\t"'), _escaped(key), F.lit(separator), _s(value), F.lit('"'))
     elif layout == "report":
-        line = F.concat(_s("rank"), F.lit(". "), _s(key), F.lit(": "), _s(value))
+        line = F.concat(_s("rank"), F.lit(". "), _escaped(key), F.lit(": "), _s(value))
     elif layout == "offline":
+        address = [F.lit(", "), _quoted("address")] if "address" in df.columns else []
         line = F.concat(_quoted("scam_id"), F.lit("\t["), _s("total_value"), F.lit(', "'),
-                        F.date_format("last_month", "yyyy-MM-dd"), F.lit('"]'))
+                        F.coalesce(F.date_format("last_month", "yyyy-MM-dd"), F.lit("")), F.lit('"'),
+                        *address, F.lit("]"))
     elif layout == "series":
         line = F.concat(_s("scam_id"), F.lit(" "), F.date_format("month", "MM/yyyy"),
                         F.lit(", "), _s("total_value"))
@@ -78,37 +104,32 @@ def labelled_lines(df: DataFrame, label: Column, values: list[str]) -> DataFrame
                      .alias("line"))
 
 
-def _unquote(c: Column) -> Column:
-    return F.regexp_replace(F.trim(c), r'^"|"$', "")
-
-
 def parse(lines: DataFrame, layout: str) -> DataFrame:
     """Typed rows from text lines of one layout; a bad number becomes NULL."""
     line = F.col("line")
     if layout == "totals":
-        parts = F.split(line, "\t", 2)
-        return lines.select(_unquote(F.get(parts, 0)).alias("key"),
-                            strict_decimal(F.trim(F.get(parts, 1))).alias("value"))
+        pattern = r'^\s*"?(.*?)"?\t\s*(\S+)\s*$'
+        return lines.select(_plain(F.regexp_extract(line, pattern, 1)).alias("key"),
+                            strict_decimal(F.regexp_extract(line, pattern, 2)).alias("value"))
     if layout == "features":
         csv = features_csv_line(line)
         return lines.select(csv.alias("line")).transform(parse_features)
     if layout == "ranking":
-        parts = F.split(line, "\t", 2)
-        body = F.split(_unquote(F.get(parts, 1)), ",", -1)
-        return lines.select(strict_long(F.trim(F.get(parts, 0))).cast("int").alias("rank"),
-                            F.trim(F.get(body, 0)).alias("key"),
-                            strict_decimal(F.trim(F.get(body, 1))).alias("value"))
+        pattern = r'^\s*(\d+)\t"?(.*), ?([^,"]*)"?\s*$'
+        return lines.select(F.regexp_extract(line, pattern, 1).try_cast("int").alias("rank"),
+                            _plain(F.regexp_extract(line, pattern, 2)).alias("key"),
+                            strict_decimal(F.trim(F.regexp_extract(line, pattern, 3))).alias("value"))
     if layout == "report":
         pattern = r"^\s*(\d+)\. (.*): (\S+)\s*$"
         return lines.select(F.regexp_extract(line, pattern, 1).try_cast("int").alias("rank"),
-                            F.regexp_extract(line, pattern, 2).alias("key"),
+                            _plain(F.regexp_extract(line, pattern, 2)).alias("key"),
                             strict_decimal(F.regexp_extract(line, pattern, 3)).alias("value"))
     if layout == "offline":
-        parts = F.split(line, "\t", 2)
-        body = F.split(F.regexp_replace(F.get(parts, 1), r'[\[\]" ]', ""), ",", -1)
-        return lines.select(strict_long(_unquote(F.get(parts, 0))).alias("scam_id"),
-                            strict_decimal(F.get(body, 0)).alias("total_value"),
-                            F.try_to_date(F.get(body, 1), "yyyy-MM-dd").alias("last_month"))
+        pattern = r'^\s*"?(\d+)"?\t\[(\S+), ?"([^"]*)"(?:, ?"(.*)")?\]\s*$'
+        return lines.select(strict_long(F.regexp_extract(line, pattern, 1)).alias("scam_id"),
+                            strict_decimal(F.regexp_extract(line, pattern, 2)).alias("total_value"),
+                            F.try_to_date(F.regexp_extract(line, pattern, 3), "yyyy-MM-dd").alias("last_month"),
+                            _plain(F.nullif(F.regexp_extract(line, pattern, 4), F.lit(""))).alias("address"))
     if layout == "series":
         pattern = r"^\s*(\d+) (\d{2})/(\d{4}), (\S+)\s*$"
         month = F.try_to_date(F.concat(F.regexp_extract(line, pattern, 3), F.lit("-"),
@@ -154,13 +175,15 @@ def write_csv(df: DataFrame, path: str, flatten: str | None = None,
     """Write a table as headerless CSV text.
 
     ``flatten`` names an array column whose elements are spread into trailing
-    fields, giving ragged lines such as ``1,Offline,0xa,0xb``. Values are
-    written as they are, without quoting, like the dumps themselves.
+    fields, giving ragged lines such as ``1,Offline,0xa,0xb``. Values that hold
+    a comma, a quote or a line break are quoted, with quotes inside doubled.
     """
+    quoted = lambda v: F.when(v.rlike('[,"\\r\\n]'), F.concat(
+        F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
     cols = [c for c in df.columns if c != flatten]
-    fields = [F.coalesce(_s(c), F.lit("")) for c in cols]
+    fields = [F.coalesce(quoted(_s(c)), F.lit("")) for c in cols]
     if flatten is not None:
-        fields.append(F.concat_ws(",", F.col(flatten)))
+        fields.append(F.concat_ws(",", F.transform(F.col(flatten).cast("array<string>"), quoted)))
         line = F.when(F.size(F.col(flatten)) > 0, F.concat_ws(",", *fields)) \
             .otherwise(F.concat_ws(",", *fields[:-1]))
     else:

@@ -4,7 +4,7 @@ Each job is a pair of functions: ``run_*`` processes whatever input is
 available under a state folder (the checkpoint and sink tables live there) and
 can be run again to continue, and ``read_*`` returns the current result from
 that state folder. Sources are Parquet folders read with their declared
-schema; ``glob`` picks one table out of a folder holding several.
+schema; ``table_source`` streams one table of a data folder.
 """
 
 from __future__ import annotations
@@ -36,6 +36,15 @@ def source(spark: SparkSession, folder: str, schema: T.StructType, glob: str | N
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str, schema: T.StructType, table: str) -> DataFrame:
+    """A stream of one table: the part files of its folder, or its single file."""
+    path = f"{data_dir}/{table}.parquet"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory():
+        return source(spark, path, schema)
+    return source(spark, data_dir, schema, f"{table}.parquet")
+
+
 def _state(state_dir: str, name: str) -> str:
     return os.path.join(state_dir, name)
 

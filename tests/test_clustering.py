@@ -75,16 +75,27 @@ def test_cluster_profile_counts_every_contract(spark):
     assert all(0.0 <= r["erc20_share"] <= 1.0 for r in profile)
 
 
-def test_classifier_beats_chance_on_held_out_contracts(spark):
-    d = data_dir("sf0.1")
-    scored = q.classify_contract_standard(spark, d)
-    test = scored.where(F.col("split") == "test")
-    acc = test.select(F.avg((F.col("predicted_erc20") == F.col("is_erc20")).cast("double"))).first()[0]
-    share = test.select(F.avg(F.col("is_erc20").cast("double"))).first()[0]
-    baseline = max(share, 1 - share)
+def test_classifier_finds_rare_tokens_on_held_out_contracts(spark):
+    # Made-up ledger: one contract in ten is a token, called by many senders without Ether.
+    contracts = spark.range(600).select(
+        F.concat(F.lit("0x"), F.sha1(F.col("id").cast("string"))).alias("address"),
+        (F.col("id") % 10 == 0).alias("is_erc20"), F.lit(False).alias("is_erc721"),
+        F.lit(1000).cast("long").alias("block_number"))
+    tx = contracts.withColumn("n", F.explode(F.sequence(F.lit(1), F.when(F.col("is_erc20"), 30).otherwise(6)))).select(
+        F.when(F.col("is_erc20"), F.col("n")).otherwise(F.col("n") % 2).cast("string").alias("from_address"),
+        F.col("address").alias("to_address"),
+        F.when(F.col("is_erc20"), 0).otherwise(10**9).cast("decimal(38,0)").alias("value"),
+        F.lit(50_000).cast("long").alias("gas"), F.lit(10**9).cast("long").alias("gas_price"))
+    test = ml.classify_erc20(tx, contracts).where(F.col("split") == "test").collect()
+    tokens, others = ([r.predicted_erc20 for r in test if r.is_erc20 == flag] for flag in (True, False))
+    assert len(tokens) > 5 and sum(tokens) >= 0.9 * len(tokens)
+    assert sum(others) <= 0.1 * len(others)
+
+
+def test_classifier_scores_every_listed_contract(spark):
+    d = data_dir("sf0.01")
     listed = spark.read.parquet(f"{d}/eth_contracts.parquet").select("address").distinct().count()
-    assert scored.count() == listed
-    assert acc >= baseline - 0.02
+    assert q.classify_contract_standard(spark, d).count() == listed
 
 
 def test_call_features_match_sql(spark):

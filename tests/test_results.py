@@ -39,7 +39,7 @@ def test_offline_and_series(spark, tmp_out):
     offline = spark.createDataFrame([(1, Decimal(160), dt.date(2018, 1, 1))],
                                     "scam_id long, total_value decimal(38,0), last_month date")
     assert results.render(offline, "offline").first()["line"] == '"1"\t[160, "2018-01-01"]'
-    assert tuple(_roundtrip(spark, offline, "offline", tmp_out).first()) == (1, 160, dt.date(2018, 1, 1))
+    assert tuple(_roundtrip(spark, offline, "offline", tmp_out).first()) == (1, 160, dt.date(2018, 1, 1), None)
     series = spark.createDataFrame([(1, dt.date(2017, 12, 1), BIG)],
                                    "scam_id long, month date, total_value decimal(38,0)")
     assert results.render(series, "series").first()["line"] == f"1 12/2017, {BIG}"

@@ -38,7 +38,7 @@ def test_dump_files_to_typed_tables(spark, tmp_out):
         with open(path, "w") as fh:
             fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
     read = dumps.lines_from_text(spark, os.path.join(tmp_out, "transactions", "*"))
-    got = dumps.read_transactions(read).drop("file")
+    got = dumps.read_transactions(read, prefix="").drop("file")
     want = dumps.read_transactions(lines.where("file like 'transactions/%'")).drop("file")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
