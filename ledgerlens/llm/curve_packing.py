@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,41 +19,83 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from ledgerlens.session import saved
 
 HASHED_DIMS, AXES, AXIS_BITS = 4096, 3, 16
 #: Encoded words that a worker remembers at most.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
+#: Texts whose new words are encoded together.
+GROUP = 200
 #: Bytes of tokens after which a task hands on what it has packed.
 FLUSH_BYTES = 4_000_000
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer whose tokens never reach across white space.
+    """Encodes texts with a lower-casing BPE tokenizer that marks the ends of words.
 
-    The same words come up again and again, so each is encoded once and remembered.
+    Its tokens never reach across white space, so a text's ids are those of its words one
+    after another. The same words come up again and again: each is encoded once and
+    remembered. Words of plain lower-case letters, with or without a stop after them, skip
+    the tokenizer's normalising and splitting, which change nothing about them.
     """
 
+    PLAIN = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([.,]?)")
+
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
         self.tokenizer = Tokenizer.from_str(definition)
-        small = self.tokenizer.get_vocab_size(with_added_tokens=True) <= 1 << 16
-        self.dtype = np.dtype("<u2" if small else "<u4")
+        suffix = self.tokenizer.model.end_of_word_suffix
+        if not suffix:
+            raise ValueError("packing needs a tokenizer that marks the ends of words")
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self._remember([b".", b","])
+
+    def _remember(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, found))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Encode words that aren't known yet."""
+        stopped, stems, others = [], set(), []
+        for word in words:
+            if plain := self.PLAIN.fullmatch(word.decode()):
+                stem = plain[1].encode()
+                stems.add(stem)
+                if plain[2]:
+                    stopped.append((word, stem, plain[2].encode()))
+            else:
+                others.append(word)
+        self._remember(others)
+        new = [s for s in stems if s not in self.known]
+        lines = [new[i:i + 100] for i in range(0, len(new), 100)]
+        found = self.letters.encode_batch_fast([b" ".join(x).decode() for x in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found):
+            ids = np.array(encoding.ids, self.dtype)
+            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize).tolist()
+            raw = ids.tobytes()
+            self.known.update(zip(line, (raw[i:j] for i, j in zip([0, *ends], ends))))
+        self.known.update((word, self.known[stem] + self.known[stop]) for word, stem, stop in stopped)
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for text in texts:
-            words = text.encode(errors="replace").split() if text else []
-            new = [w for w in set(words) if w not in self.known]
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            if new:
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(new, found))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
+        for at in range(0, len(texts), GROUP):
+            group = [t.encode(errors="replace").lower().split() if t else [] for t in texts[at:at + GROUP]]
+            if len(self.known) > REMEMBERED_WORDS:
+                self.forget()
+            self.learn({w for words in group for w in words if w not in self.known})
+            for words in group:
+                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
 
 
 @functools.lru_cache(maxsize=1)
@@ -149,7 +192,8 @@ def pack(docs: DataFrame, tokenizer_file: str, context: int = 4096, end_id: int
     A document is its text's ids followed by ``end_id``; a NULL or empty text is that id
     alone. Returns a row per piece: ``doc_id``, ``start`` (ids of the document before the
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``,
-    ``sequence_id`` and ``offset`` in the sequence. Documents are cut where a sequence is
+    ``sequence_id`` and ``offset`` in the sequence. See ``WordEncoder`` for the tokenizers
+    that fit. Documents are cut where a sequence is
     full. What remains at the end of a range becomes sequences whose lengths are powers
     of two, so nothing is padded. Rows that repeat an id are packed as often as they occur.
     """

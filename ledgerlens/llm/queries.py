@@ -89,7 +89,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", personal_data.candidates(F.col("text")).alias("candidates")), "personal-data")
     model = personal_data.train(found)
     sure = F.filter("candidates", lambda s: s["sure"])
-    counts = [F.size(F.array_remove(F.transform(sure, lambda s: s["kind"] == i), False)).cast("long").alias(f"n_{kind}")
+    counts = [F.size(F.filter(sure, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.listed(sure), 256).alias("base_sha256"),
                         personal_data.listed(F.filter("candidates", model.accepts)).alias("spans"))

@@ -63,7 +63,7 @@ def _bitmaps(bits: np.ndarray) -> np.ndarray:
     pad = -bits.shape[-1] % 64
     if pad:
         bits = np.concatenate([bits, np.zeros((*bits.shape[:-1], pad), bool)], axis=-1)
-    return np.packbits(bits, axis=-1, bitorder="little").view(np.uint64)
+    return np.packbits(np.ascontiguousarray(bits), axis=-1, bitorder="little").view(np.uint64)
 
 
 def top_rows(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
