@@ -144,10 +144,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
                 ids, values, query_ids, query_values = (
                     batch[c][i].values.to_numpy(zero_copy_only=False)
                     for c in ("block_ids", "block_values", "batch_ids", "batch_values"))
-                q, r, score = top_rows(ids, values.reshape(-1, dims), query_ids,
-                                       query_values.reshape(-1, dims), k)
-                yield pa.RecordBatch.from_pydict(
-                    {"query_id": query_ids[q], "vec_id": ids[r], "score": score})
+                for at in range(0, len(query_ids), 64):  # so few that their sums stay in the CPU's cache
+                    asked = query_ids[at:at + 64]
+                    q, r, score = top_rows(ids, values.reshape(-1, dims), asked,
+                                           query_values.reshape(-1, dims)[at:at + 64], k)
+                    yield pa.RecordBatch.from_pydict({"query_id": asked[q], "vec_id": ids[r], "score": score})
 
     found = (index.join(batches, "block")
              .select("block_ids", "block_values", "batch_ids", "batch_values")
