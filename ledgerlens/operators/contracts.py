@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import exact_mean, utc_day, utc_month, wei_sum
+from ledgerlens.functions import exact_mean, is_transfer, utc_day, utc_month, wei_sum
 from ledgerlens.operators.topk import top_k
 from ledgerlens.operators.transfers import received_totals, value_transfers
 from ledgerlens.session import saved
@@ -141,3 +141,29 @@ def contract_type_totals(tx: DataFrame, contracts: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("transfers"), F.lit(0)).cast("long").alias("transfers"),
                  F.coalesce(F.sum("total_value"), F.lit(0)).cast("decimal(38,0)")
                  .alias("total_value")))
+
+
+def contract_behaviour_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per listed contract: its transactions, the addresses it paid and its Ether balance.
+
+    Movements are transfers of positive value. Each row counts for its sender and its
+    recipient, once where they are the same. Rows are first summed per address and
+    counterparty, so a busy contract reaches the join as partial sums, and the ledger is
+    read once. Contracts without transactions get zeros.
+    """
+    sender, recipient = F.col("from_address"), F.col("to_address")
+    moved = F.when(is_transfer(positive=True), F.col("value"))
+    loop = F.coalesce(sender == recipient, F.lit(False))
+    zero = F.lit(0).cast("decimal(38,0)")
+    side = lambda address, paid, change: F.struct(address.alias("address"), paid.alias("paid"), change.alias("change"))
+    sides = tx.select(F.explode(F.array(
+        side(sender, F.when(moved.isNotNull(), recipient), F.when(loop, zero).otherwise((-moved).cast("decimal(38,0)"))),
+        side(F.when(~loop, recipient), F.lit(None).cast("string"), moved.cast("decimal(38,0)")))).alias("s")).select("s.*")
+    pairs = sides.where(F.col("address").isNotNull()).groupBy("address", "paid").agg(
+        F.count(F.lit(1)).alias("n"), wei_sum("change").alias("change"))
+    behaviour = pairs.groupBy("address").agg(
+        F.sum("n").alias("transactions"), F.count("paid").alias("outflow_addresses"), wei_sum("change").alias("balance"))
+    return contract_addresses(contracts).join(behaviour, "address", "left").select(
+        "address", F.coalesce("transactions", F.lit(0)).cast("long").alias("transactions"),
+        F.coalesce("outflow_addresses", F.lit(0)).cast("long").alias("outflow_addresses"),
+        F.coalesce("balance", zero).alias("balance"))

@@ -132,3 +132,21 @@ SELECT contract_type, COUNT(*) AS contracts, COUNT(r.address) AS receiving,
 FROM types LEFT JOIN r ON r.address = types.address
 GROUP BY contract_type
 """
+
+
+def contract_behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, addresses paid and Ether balance of every listed contract."""
+    return ops.contract_behaviour_features(tables.transactions(spark, data_dir), tables.contracts(spark, data_dir))
+
+
+CONTRACT_BEHAVIOUR_FEATURES_SQL = """
+WITH listed AS (SELECT DISTINCT address FROM eth_contracts),
+moves AS (SELECT * FROM eth_transactions WHERE value > 0 AND to_address <> ''),
+used AS (SELECT l.address, COUNT(*) AS n FROM listed l JOIN eth_transactions t
+         ON l.address = t.from_address OR l.address = t.to_address GROUP BY 1),
+paid AS (SELECT from_address AS address, COUNT(DISTINCT to_address) AS n, SUM(value) AS v FROM moves GROUP BY 1),
+got AS (SELECT to_address AS address, SUM(value) AS v FROM moves GROUP BY 1)
+SELECT l.address, coalesce(u.n, 0) AS transactions, coalesce(p.n, 0) AS outflow_addresses,
+       CAST(coalesce(g.v, 0) - coalesce(p.v, 0) AS DECIMAL(38,0)) AS balance
+FROM listed l LEFT JOIN used u USING (address) LEFT JOIN paid p USING (address) LEFT JOIN got g USING (address)
+"""

@@ -17,6 +17,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (q.monthly_contract_gas, q.MONTHLY_CONTRACT_GAS_SQL),
     (q.top_contracts_gas_trend, q.TOP_CONTRACTS_GAS_TREND_SQL),
     (q.contract_type_totals, q.CONTRACT_TYPE_TOTALS_SQL),
+    (q.contract_behaviour_features, q.CONTRACT_BEHAVIOUR_FEATURES_SQL),
 ])
 def test_contract_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))
