@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_mean, is_transfer, utc_day, utc_month, wei_sum
@@ -67,6 +67,33 @@ def contract_features(tx: DataFrame, contracts: DataFrame) -> DataFrame:
             .select("address", "avg_gas_price", "avg_gas", "block_number", "total_value"))
 
 
+def _fixed_mean(total: Column, count: Column) -> Column:
+    """total / count as text with six decimals, rounded once, halves away from zero.
+
+    Only whole numbers are divided, so every engine gets the same digits.
+    """
+    wide = lambda c: c.cast("decimal(38,0)")
+    quotient = lambda a, b: wide((a - a % b) / b)
+    size, count = F.abs(wide(total)), wide(count)
+    whole = quotient(size, count)
+    millionths = quotient(wide(size % count * 2_000_000 + count), wide(count * 2)).cast("long")
+    carried = wide(whole + F.when(millionths == 1_000_000, 1).otherwise(0))
+    millionths = millionths % 1_000_000
+    sign = F.when((total < 0) & ((carried > 0) | (millionths > 0)), "-").otherwise("")
+    return F.concat(sign, carried.cast("string"), F.lit("."), F.lpad(millionths.cast("string"), 6, "0"))
+
+
+def contract_feature_lines(tx: DataFrame, contracts: DataFrame) -> DataFrame:
+    """The features of :func:`contract_features` as CSV lines with fixed decimals."""
+    sums = (value_transfers(tx).groupBy(F.col("to_address").alias("address"))
+            .agg(F.count(F.lit(1)).alias("n"), wei_sum("gas_price").alias("gas_price"),
+                 wei_sum("gas").alias("gas"), wei_sum("value").alias("total_value")))
+    created = contracts.groupBy("address").agg(F.max("block_number").alias("block_number"))
+    return (sums.where(F.col("total_value") != 0).join(created, "address").select(F.concat_ws(
+        ",", "address", _fixed_mean(F.col("gas_price"), F.col("n")), _fixed_mean(F.col("gas"), F.col("n")),
+        F.col("block_number").cast("string"), F.col("total_value").cast("string")).alias("line")))
+
+
 def contract_gas_history(tx: DataFrame, contracts: DataFrame, n_contracts: int | None = 10) -> DataFrame:
     """Daily gas supplied to the first n receiving contracts, by address order.
 

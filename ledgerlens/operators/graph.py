@@ -1,4 +1,4 @@
-"""The transfer graph: connected components and reciprocal transfer pairs.
+"""The transfer graph: connected components, reciprocal transfer pairs and rings.
 
 Components are found with the alternating large-star / small-star method
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
@@ -11,6 +11,8 @@ adaptive execution needs to spread a hub with millions of neighbours.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,13 @@ def transfer_graph_components(tx: DataFrame) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("id").alias("address"), "component", "size")
 
 
+def _pair_totals(tx: DataFrame) -> DataFrame:
+    """Transfers ``n`` and Wei ``v`` from ``a`` to ``b``, for every pair of different addresses."""
+    return (tx.where(is_transfer(positive=True) & (F.col("from_address") != F.col("to_address")))
+            .groupBy(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
+            .agg(F.count(F.lit(1)).alias("n"), wei_sum("value").alias("v")))
+
+
 def reciprocal_transfer_pairs(tx: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Address pairs that paid each other near-equal amounts: two-party cycles.
 
@@ -103,9 +112,7 @@ def reciprocal_transfer_pairs(tx: DataFrame, tolerance_pct: int = 5) -> DataFram
     map-side), then each pair is matched with its reverse. A pair is kept when
     ``(100 - t) * ab < 100 * ba < (100 + t) * ab`` in exact decimals.
     """
-    directed = (tx.where(is_transfer(positive=True) & (F.col("from_address") != F.col("to_address")))
-                .groupBy(F.col("from_address").alias("a"), F.col("to_address").alias("b"))
-                .agg(F.count(F.lit(1)).alias("n"), wei_sum("value").alias("v")))
+    directed = _pair_totals(tx)
     forward = directed.where(F.col("a") < F.col("b"))
     backward = directed.where(F.col("a") > F.col("b")).select(
         F.col("b").alias("a"), F.col("a").alias("b"),
@@ -119,3 +126,45 @@ def reciprocal_transfer_pairs(tx: DataFrame, tolerance_pct: int = 5) -> DataFram
         F.col("n").alias("transfers_ab"), F.col("n_back").alias("transfers_ba"),
         F.col("v").alias("value_ab"), F.col("v_back").alias("value_ba"),
         F.lit(2).alias("cycle_length"))
+
+
+def transfer_rings(tx: DataFrame, tolerance_pct: int = 5) -> DataFrame:
+    """Rings of three or more addresses that pass near-equal amounts round.
+
+    In a ring every pair total is less than ``tolerance_pct`` above the smallest. One row
+    per pair that is the lightest of some ring, with the shortest such ring. Of equal
+    totals the pair that sorts first counts as lighter, so a ring has one lightest pair.
+
+    The search goes out from the payee of every pair at once, one payment further in each
+    round, over heavier pairs within the tolerance, until it is back at the payer or has
+    nowhere new to go. Totals are also cut into bands about as wide as the tolerance.
+    Joining on address and band keeps a busy address from meeting all of its payments.
+    """
+    width = 1.02 * math.log1p(tolerance_pct / 100)
+    band = lambda total: F.floor(F.log(total.cast("double")) / width)
+    pairs = saved(_pair_totals(tx).select("a", "b", "v", band(F.col("v")).alias("band")), "rings")
+    edge = ["from_address", "to_address"]
+    reached = pairs.select(F.col("a").alias("from_address"), F.col("b").alias("to_address"),
+                           F.col("v").alias("total_value"), F.col("b").alias("at"),
+                           F.array("a", "b").alias("addresses"))
+    visited, rings = reached.select(*edge, "at"), None
+    heavier = ((F.col("v") > F.col("total_value")) | ((F.col("v") == F.col("total_value")) & (
+        (F.col("a") > F.col("from_address"))
+        | ((F.col("a") == F.col("from_address")) & (F.col("b") > F.col("to_address"))))))
+    near = F.col("v") * F.lit(100) < F.col("total_value") * F.lit(100 + tolerance_pct)
+    paid_straight_back = (F.size("addresses") == 2) & (F.col("b") == F.col("from_address"))
+    while True:
+        lowest = band(F.col("total_value"))
+        asked = reached.withColumn("band", F.explode(F.array(lowest, lowest + 1)))
+        steps = (asked.join(pairs, (asked["at"] == pairs["a"]) & (asked["band"] == pairs["band"]))
+                 .where(heavier & near & ~paid_straight_back)
+                 .groupBy(*edge, "total_value", F.col("b").alias("at"))
+                 .agg(F.min("addresses").alias("addresses")))
+        steps = saved(steps.join(visited, [*edge, "at"], "left_anti"), "rings")
+        closed = steps.where(F.col("at") == F.col("from_address"))
+        rings = closed if rings is None else rings.unionByName(closed)
+        onward = steps.join(closed.select(*edge), edge, "left_anti")
+        if onward.isEmpty():
+            return rings.select(*edge, "total_value", F.size("addresses").alias("cycle_length"), "addresses")
+        visited = visited.unionByName(onward.select(*edge, "at"))
+        reached = onward.withColumn("addresses", F.concat("addresses", F.array("at")))

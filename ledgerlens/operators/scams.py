@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import utc_month, wei_sum
 from ledgerlens.operators.common import bounded_broadcast
 from ledgerlens.operators.topk import top_k
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, saved
 
 OFFLINE = "Offline"
 
@@ -226,3 +226,36 @@ def scam_category_monthly_revenue(tx: DataFrame, registry: DataFrame) -> DataFra
             .agg(F.sum("total_value").alias("total_value"),
                  F.sum("payments").alias("payments")))
 
+
+def scam_shutdown_correlation(tx: DataFrame, registry: DataFrame,
+                              statuses: tuple[str, ...] = ("offline", "inactive")) -> DataFrame:
+    """Per category: do months in which scams close go with a change in revenue?
+
+    A shut-down scam closes in the month of its last payment. Closures of each month are
+    correlated with the change of the category's revenue to the next month, over all months
+    from the category's first payment up to its last. ``correlation`` is NULL where either
+    never varies. Everything after the first step works on sums per scam and month.
+    """
+    monthly = _owned(address_month_payments(tx, registry).where(F.col("month").isNotNull()),
+                     owners_of(registry), owner_bound(registry))
+    monthly = saved(monthly.groupBy("scam_id", "month").agg(F.sum("total_value").alias("revenue"))
+                    .join(scam_categories(registry), "scam_id"), "scam-months")
+    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
+    shut = registry.where(status.isin(*statuses)).select(F.col("id").alias("scam_id"))
+    closures = (monthly.join(shut, "scam_id", "left_semi")
+                .groupBy("scam_id", "category").agg(F.max("month").alias("month"))
+                .groupBy("category", "month").agg(F.count(F.lit(1)).alias("closures")))
+    calendar = monthly.groupBy("category").agg(F.explode(F.sequence(
+        F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    revenue = monthly.groupBy("category", "month").agg(F.sum("revenue").alias("revenue"))
+    following = F.lead("revenue").over(Window.partitionBy("category").orderBy("month"))
+    months = (calendar.join(revenue, ["category", "month"], "left").join(closures, ["category", "month"], "left")
+              .withColumn("revenue", F.coalesce("revenue", F.lit(0).cast("decimal(38,0)")))
+              .select("category", F.coalesce("closures", F.lit(0)).alias("x"),
+                      (following - F.col("revenue")).cast("double").alias("y")))
+    # The last month has no next one: its x and y don't count.
+    x = F.when(F.col("y").isNotNull(), F.col("x"))
+    varies = (F.min(x) < F.max(x)) & (F.min("y") < F.max("y"))
+    return months.groupBy("category").agg(
+        F.count("y").cast("int").alias("months"), F.coalesce(F.sum(x), F.lit(0)).alias("closures"),
+        F.when(varies, F.corr(x.cast("double"), F.col("y"))).alias("correlation"))

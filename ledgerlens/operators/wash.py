@@ -24,8 +24,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import is_transfer, utc_month
+from ledgerlens.functions import is_transfer, utc_month, wei_sum
+from ledgerlens.operators.common import bounded_broadcast
 from ledgerlens.operators.topk import top_k
+from ledgerlens.session import saved
 
 IN, OUT = "in", "out"
 
@@ -204,3 +206,29 @@ def address_monthly_balance(tx: DataFrame) -> DataFrame:
     net = (F.col("received") - F.col("sent")).cast("decimal(38,0)")
     return monthly.select("address", "month", "received", "sent", net.alias("net"),
                           F.sum(net).over(w).cast("decimal(38,0)").alias("balance"))
+
+
+def wash_trade_certainty(tx: DataFrame, suspects: DataFrame) -> DataFrame:
+    """How much of each suspect's volume flowed back between the same two parties.
+
+    Per counterparty, the smaller of what went out and what came in is matched. ``certainty``
+    is the matched share of the volume, 1 only where every counterparty got back exactly what
+    it paid. Legs are cut down to the suspects' before they are summed per counterparty.
+    """
+    one_way = lambda own, other, received, sent: F.struct(
+        F.col(own).alias("address"), F.col(other).alias("counterparty"),
+        received.cast("decimal(38,0)").alias("received"), sent.cast("decimal(38,0)").alias("sent"))
+    legs = tx.where(is_transfer(positive=True)).select(F.inline(F.array(
+        one_way("to_address", "from_address", F.col("value"), F.lit(0)),
+        one_way("from_address", "to_address", F.lit(0), F.col("value")))))
+    chosen = bounded_broadcast(saved(suspects.select("address"), "wash-suspects"))
+    flows = (legs.join(chosen, "address", "left_semi").groupBy("address", "counterparty")
+             .agg(wei_sum("received").alias("received"), wei_sum("sent").alias("sent")))
+    totals = flows.groupBy("address").agg(
+        F.count(F.lit(1)).alias("counterparties"),
+        (wei_sum("received") + wei_sum("sent")).cast("decimal(38,0)").alias("volume"),
+        (wei_sum(F.least("received", "sent")) * 2).cast("decimal(38,0)").alias("matched"))
+    share = F.col("matched").cast("double") / F.col("volume").cast("double")
+    below_one = F.lit(1 - 2.0 ** -53)
+    return totals.withColumn("certainty", F.when(F.col("matched") == F.col("volume"), 1.0)
+                             .otherwise(F.least(share, below_one)))

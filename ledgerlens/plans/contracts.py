@@ -33,6 +33,11 @@ def contract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.contract_features(*_tx_and_contracts(spark, data_dir))
 
 
+def contract_features_csv_oracle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contract features as CSV lines with six fixed decimals, the same digits on every engine."""
+    return ops.contract_feature_lines(*_tx_and_contracts(spark, data_dir))
+
+
 def contract_gas_history(spark: SparkSession, data_dir: str, n_contracts: int | None = 10) -> DataFrame:
     """Daily gas supplied to the first n receiving contracts."""
     return ops.contract_gas_history(*_tx_and_contracts(spark, data_dir), n_contracts=n_contracts)
@@ -150,3 +155,19 @@ SELECT l.address, coalesce(u.n, 0) AS transactions, coalesce(p.n, 0) AS outflow_
        CAST(coalesce(g.v, 0) - coalesce(p.v, 0) AS DECIMAL(38,0)) AS balance
 FROM listed l LEFT JOIN used u USING (address) LEFT JOIN paid p USING (address) LEFT JOIN got g USING (address)
 """
+
+
+def _fixed_mean_sql(column: str) -> str:
+    scaled = f"((2000000 * CAST(abs(SUM({column})) AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)))"
+    return (f"CASE WHEN SUM({column}) < 0 AND {scaled} > 0 THEN '-' ELSE '' END || ({scaled} // 1000000) || '.' "
+            f"|| lpad(CAST({scaled} % 1000000 AS VARCHAR), 6, '0')")
+
+
+CONTRACT_FEATURE_LINES_SQL = f"""
+SELECT r.address || ',' || avg_gas_price || ',' || avg_gas || ',' || block_number || ',' || total_value AS line
+FROM (SELECT to_address AS address, {_fixed_mean_sql('gas_price')} AS avg_gas_price,
+             {_fixed_mean_sql('gas')} AS avg_gas, SUM(value) AS total_value
+      FROM eth_transactions WHERE {TRANSFER} GROUP BY to_address) r
+JOIN (SELECT address, MAX(block_number) AS block_number FROM eth_contracts GROUP BY address) c USING (address)
+WHERE total_value <> 0
+"""

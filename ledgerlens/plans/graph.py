@@ -18,6 +18,11 @@ def wash_trade_graph_cycles(spark: SparkSession, data_dir: str, tolerance_pct: i
     return ops.reciprocal_transfer_pairs(tables.transactions(spark, data_dir), tolerance_pct)
 
 
+def wash_trade_graph_cycles_long(spark: SparkSession, data_dir: str, tolerance_pct: int = 5) -> DataFrame:
+    """Rings of three or more addresses that pass near-equal totals round."""
+    return ops.transfer_rings(tables.transactions(spark, data_dir), tolerance_pct)
+
+
 RECIPROCAL_TRANSFER_PAIRS_SQL = """
 WITH d AS (
   SELECT from_address AS a, to_address AS b, COUNT(*) AS n, SUM(value) AS v

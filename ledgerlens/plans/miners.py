@@ -82,3 +82,24 @@ FROM (SELECT {utc_month_sql('block_timestamp')} AS month,
 FULL OUTER JOIN (SELECT month, blocks, utilisation FROM ({MONTHLY_GAS_UTILISATION_SQL})) b
   ON b.month = p.month
 """
+
+
+def ledger_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that blocks declare against those found, per UTC month."""
+    return ops.ledger_completeness(tables.transactions(spark, data_dir), tables.blocks(spark, data_dir))
+
+
+LEDGER_COMPLETENESS_SQL = f"""
+WITH t AS (SELECT block_number, COUNT(*) AS n FROM eth_transactions GROUP BY 1),
+b AS (SELECT {utc_month_sql('timestamp')} AS month, transaction_count AS declared, coalesce(t.n, 0) AS found
+      FROM eth_blocks LEFT JOIN t ON t.block_number = number),
+o AS (SELECT {utc_month_sql('block_timestamp')} AS month, COUNT(*) AS orphans FROM eth_transactions
+      WHERE block_number NOT IN (SELECT number FROM eth_blocks) GROUP BY 1),
+m AS (SELECT month, COUNT(*) AS blocks, SUM(declared) AS declared, SUM(found) AS found,
+             COUNT(*) FILTER (WHERE found < declared) AS short_blocks,
+             COUNT(*) FILTER (WHERE found > declared) AS excess_blocks, 0 AS orphans FROM b GROUP BY 1
+      UNION ALL SELECT month, 0, 0, 0, 0, 0, orphans FROM o)
+SELECT month, CAST(SUM(blocks) AS BIGINT), CAST(SUM(declared) AS BIGINT), CAST(SUM(found) AS BIGINT),
+       CAST(SUM(short_blocks) AS BIGINT), CAST(SUM(excess_blocks) AS BIGINT), CAST(SUM(orphans) AS BIGINT)
+FROM m GROUP BY month
+"""

@@ -86,6 +86,11 @@ def scam_category_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFra
     return ops.scam_category_monthly_revenue(*_inputs(spark, data_dir))
 
 
+def scam_shutdown_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a category's revenue changes when scams of that category shut down."""
+    return ops.scam_shutdown_correlation(*_inputs(spark, data_dir))
+
+
 def _pairs_sql(where: str = "TRUE") -> str:
     return f"""SELECT DISTINCT scam_id, address FROM (
         SELECT id AS scam_id, regexp_replace(a, '^\\s+|\\s+$', '', 'g') AS address
@@ -183,3 +188,23 @@ SCAM_REVENUE_BY_MONTH_SQL = f"""
 SELECT scam_id, month, SUM(value) AS total_value
 FROM ({SCAM_PAYMENTS_SQL}) WHERE month IS NOT NULL GROUP BY 1, 2
 """
+
+SCAM_SHUTDOWN_CORRELATION_SQL = f"""
+WITH p AS (SELECT s.scam_id, c.category, s.month, s.total_value FROM ({SCAM_REVENUE_BY_MONTH_SQL}) s
+           JOIN ({_CATEGORIES}) c ON c.scam_id = s.scam_id),
+span AS (SELECT category, CAST(unnest(generate_series(MIN(month), MAX(month), INTERVAL 1 MONTH)) AS DATE) AS month
+         FROM p GROUP BY category),
+closing AS (SELECT category, month, COUNT(*) AS n FROM (
+              SELECT scam_id, category, MAX(month) AS month FROM p WHERE scam_id IN (
+                SELECT id FROM scam_registry WHERE lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) IN ('offline', 'inactive'))
+              GROUP BY 1, 2) GROUP BY 1, 2),
+revenue AS (SELECT category, month, SUM(total_value) AS v FROM p GROUP BY 1, 2),
+m AS (SELECT span.category, coalesce(closing.n, 0) AS x,
+             CAST(lead(coalesce(v, 0)) OVER (PARTITION BY span.category ORDER BY span.month) - coalesce(v, 0) AS DOUBLE) AS y
+      FROM span LEFT JOIN revenue USING (category, month) LEFT JOIN closing USING (category, month))
+SELECT category, CAST(COUNT(y) AS INTEGER) AS months,
+       CAST(coalesce(SUM(x) FILTER (WHERE y IS NOT NULL), 0) AS BIGINT) AS closures,
+       CASE WHEN MIN(x) FILTER (WHERE y IS NOT NULL) < MAX(x) FILTER (WHERE y IS NOT NULL) AND MIN(y) < MAX(y)
+            THEN corr(y, x) END AS correlation
+FROM m GROUP BY category
+"""

@@ -45,6 +45,12 @@ def wash_trade_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return ops.wash_trade_volume(tables.transactions(spark, data_dir), k)
 
 
+def wash_trade_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each suspect's volume that flowed back between the same two parties."""
+    tx = tables.transactions(spark, data_dir)
+    return ops.wash_trade_certainty(tx, ops.wash_trade_suspects(tx))
+
+
 LEDGER_LEGS_SQL = f"""
 SELECT to_address AS address, 'in' AS direction, value, block_timestamp, block_number
 FROM eth_transactions WHERE {POSITIVE_TRANSFER}
@@ -98,3 +104,17 @@ FROM (SELECT address, {utc_month_sql('block_timestamp')} AS month,
              CAST(coalesce(SUM(value) FILTER (WHERE direction = 'out'), 0) AS DECIMAL(38,0)) AS sent
       FROM ({LEDGER_LEGS_SQL}) WHERE block_timestamp IS NOT NULL GROUP BY 1, 2)
 """
+
+WASH_TRADE_CERTAINTY_SQL = f"""
+WITH legs AS (
+  SELECT to_address AS address, from_address AS other, value AS received, 0 AS sent
+  FROM eth_transactions WHERE {POSITIVE_TRANSFER}
+  UNION ALL
+  SELECT from_address, to_address, 0, value FROM eth_transactions WHERE {POSITIVE_TRANSFER}),
+flows AS (SELECT address, other, SUM(received) AS received, SUM(sent) AS sent FROM legs
+          WHERE address IN (SELECT address FROM ({WASH_TRADE_SUSPECTS_SQL})) GROUP BY 1, 2)
+SELECT address, COUNT(*) AS counterparties, CAST(SUM(received) + SUM(sent) AS DECIMAL(38,0)) AS volume,
+       CAST(2 * SUM(least(received, sent)) AS DECIMAL(38,0)) AS matched,
+       CAST(2 * SUM(least(received, sent)) AS DOUBLE) / CAST(SUM(received) + SUM(sent) AS DOUBLE) AS certainty
+FROM flows GROUP BY address
+"""

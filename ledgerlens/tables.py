@@ -76,6 +76,12 @@ DUMP_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+#: Price of one Ether (10^18 Wei) in US dollars, by UTC day.
+PRICES = T.StructType([
+    T.StructField("day", T.TimestampType()),
+    T.StructField("price", T.DecimalType(10, 2)),
+])
+
 #: Contract features used for clustering; block_number and total_value as doubles.
 FEATURES = T.StructType([
     T.StructField("address", T.StringType()),
@@ -92,6 +98,7 @@ SCHEMAS = {
     "scam_registry": SCAM_REGISTRY,
     "scam_registry_docs": REGISTRY_DOCS,
     "dump_lines": DUMP_LINES,
+    "eth_prices": PRICES,
 }
 
 
@@ -127,3 +134,7 @@ def registry_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "dump_lines")
+
+
+def prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "eth_prices")

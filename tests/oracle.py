@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["eth_transactions", "eth_blocks", "eth_contracts", "scam_registry",
-          "scam_registry_docs", "dump_lines"]
+          "scam_registry_docs", "dump_lines", "eth_prices"]
 
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 

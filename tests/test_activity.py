@@ -2,6 +2,7 @@ import pytest
 
 from ledgerlens.plans import activity as q
 from ledgerlens.plans import miners as m
+from ledgerlens.plans import prices as p
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -27,6 +28,9 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (m.monthly_gas_utilisation, m.MONTHLY_GAS_UTILISATION_SQL),
     (m.miner_monthly_share, m.MINER_MONTHLY_SHARE_SQL),
     (m.monthly_gas_market, m.MONTHLY_GAS_MARKET_SQL),
+    (m.ledger_completeness, m.LEDGER_COMPLETENESS_SQL),
+    (p.fork_price_effect, p.FORK_PRICE_EFFECT_SQL),
+    (p.top_fork_profits, p.TOP_FORK_PROFITS_SQL),
 ])
 def test_activity_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))

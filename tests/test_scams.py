@@ -22,6 +22,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (q.scam_shutdown_overlap, q.SCAM_SHUTDOWN_OVERLAP_SQL),
     (q.scam_category_revenue, q.SCAM_CATEGORY_REVENUE_SQL),
     (q.scam_category_monthly_revenue, q.SCAM_CATEGORY_MONTHLY_REVENUE_SQL),
+    (q.scam_shutdown_correlation, q.SCAM_SHUTDOWN_CORRELATION_SQL),
 ])
 def test_scam_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))

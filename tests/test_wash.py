@@ -22,6 +22,7 @@ SCALES = ["sf0.001", "sf0.01", "odd"]
     (q.top_wash_traders, q.TOP_WASH_TRADERS_SQL),
     (q.wash_trade_volume, q.WASH_TRADE_VOLUME_SQL),
     (q.address_monthly_balance, q.ADDRESS_MONTHLY_BALANCE_SQL),
+    (q.wash_trade_certainty, q.WASH_TRADE_CERTAINTY_SQL),
 ])
 def test_wash_queries_match_sql(spark, scale, query, sql):
     assert_matches_sql(query(spark, data_dir(scale)), sql, data_dir(scale))
