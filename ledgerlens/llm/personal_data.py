@@ -75,14 +75,22 @@ def well_formed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """Matches in order: start, end (code points), the match and the text before it."""
+def _matches(text: Column, pattern: str, shortest: int) -> Column:
+    """Matches in order: start, end (code points), the match and the text before it.
+
+    Those of fewer than ``shortest`` characters are left out at once: a long text may hold
+    very many short numbers, and each match kept copies the list.
+    """
     empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
     pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    step = lambda at, p: bind(at["end"] + F.length(p["gap"]), lambda start: F.when(p["found"].isNull(), at).otherwise(
-        F.struct((start + F.length(p["found"])).alias("end"), F.concat(at["out"], F.array(F.struct(
-            start.alias("start"), (start + F.length(p["found"])).alias("end"), p["found"].alias("found"),
-            F.right(p["gap"], F.lit(BEFORE)).alias("before")))).alias("out"))))
+    def kept(at: Column, p: Column, start: Column) -> Column:
+        found = F.struct(start.alias("start"), (start + F.length(p["found"])).alias("end"), p["found"].alias("found"),
+                         F.right(p["gap"], F.lit(BEFORE)).alias("before"))
+        return F.when(F.length(p["found"]) >= shortest, F.concat(at["out"], F.array(found))).otherwise(at["out"])
+
+    step = lambda at, p: F.when(p["found"].isNull(), at).otherwise(bind(
+        at["end"] + F.length(p["gap"]), lambda start: F.struct(
+            (start + F.length(p["found"])).alias("end"), kept(at, p, start).alias("out"))))
     return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), empty.alias("out")), step, lambda at: at["out"])
 
 
@@ -96,8 +104,7 @@ def _labelled(kind: str, text: Column, pattern: str, strict: bool) -> Column:
             F.when(form, 1).when(~form, -1).otherwise(0).alias("form"),
             F.when(m["found"].rlike(GAZETTEER[kind]), 1).otherwise(-1).alias("gazetteer"),
             F.when(m["before"].rlike(AGAINST), -1).when(m["before"].rlike(CONTEXT[kind]), 1).otherwise(0).alias("context"))
-    # Numbers too short for the kind are no candidates.
-    return F.transform(F.filter(_matches(text, pattern), lambda m: F.length(m["found"]) >= SHORTEST[kind]), row)
+    return F.transform(_matches(text, pattern, SHORTEST[kind]), row)
 
 
 CANDIDATES = "array<struct<start:int,kind:int,end:int,sure:boolean,form:int,gazetteer:int,context:int>>"

@@ -150,6 +150,14 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
             .select(F.explode(links("members")).alias("link")).select("link.*").distinct())
 
 
+def _components(prints: DataFrame) -> DataFrame:
+    """``fp, component``: the group of every fingerprint in column ``fp``."""
+    distinct = saved(prints.select("fp").distinct(), "fingerprints")
+    labels = component_labels(linked_fingerprints(distinct)).withColumnRenamed("id", "fp")
+    return saved(distinct.join(labels, "fp", "left").select("fp", F.coalesce("component", "fp").alias("component")),
+                 "fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           shingle_words: int = 4) -> DataFrame:
     """Each document's fingerprint and the smallest id of its group.
@@ -163,23 +171,36 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     """
     marked = saved(docs.select(F.col(doc_id).alias("doc_id"),
                                fingerprint(F.col(text), shingle_words).alias("fp")), "fingerprints")
-    distinct = saved(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    labels = component_labels(linked_fingerprints(distinct))
-    grouped = distinct.join(labels.withColumnRenamed("id", "fp"), "fp", "left").select(
-        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
-    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = saved(grouped.join(smallest, "component").select("fp", "component_id"), "fingerprints")
+    components = _components(marked)
+    smallest = (marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).join(components, "fp")
+                .groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = saved(components.join(smallest, "component").select("fp", "component_id"), "fingerprints")
     return marked.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          shingle_words: int = 4) -> DataFrame:
-    """``docs`` with one document kept of each group: the one with the smallest id.
+    """``docs`` with exactly one row kept of each group: the one with the smallest id.
 
-    Rows that repeat an id count as one document and stay or go together. Rows
-    without an id stay only where no other row of their group has one.
+    Rows without an id are kept only where no other row of their group has one. Of
+    several texts with that id, the one with the smallest hash stays, and of rows equal in
+    both any one.
     """
-    groups = near_duplicate_groups(docs, doc_id, text, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[doc_id].eqNullSafe(kept["_kept"]), "left_semi")
+    text_hash = F.xxhash64(F.col(text))
+    marked = saved(docs.select(F.col(doc_id).alias("doc_id"), text_hash.alias("text_hash"),
+                               fingerprint(F.col(text), shingle_words).alias("fp"))
+                   .groupBy("doc_id", "text_hash", "fp").agg(F.count(F.lit(1)).alias("copies")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")
+    first = marked.groupBy("fp").agg(F.min(order).alias("first"))
+    kept = saved(first.join(_components(marked), "fp").groupBy("component").agg(F.min("first").alias("first"))
+                 .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"),
+                         F.col("first.copies").alias("_copies")), "fingerprints")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        return docs.join(chosen, docs[doc_id].eqNullSafe(chosen["_id"]) & (text_hash == chosen["_hash"]), "left_semi")
+
+    repeated = kept.where("_copies > 1")
+    if repeated.isEmpty():
+        return rows_of(kept)
+    single = rows_of(repeated).withColumn("_hash", text_hash).dropDuplicates([doc_id, "_hash"]).drop("_hash")
+    return rows_of(kept.where("_copies = 1")).unionByName(single)

@@ -62,6 +62,20 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [10, 13, 14]
 
 
+def test_repeated_rows_and_ids_leave_one_row_of_each_group(spark):
+    one, other = " ".join(f"w{i}" for i in range(300)), " ".join(f"v{i}" for i in range(300))
+    rows = [(5, one), (5, one), (5, other), (3, other), (None, "alone here"), (None, "alone here"), (9, None), (8, "")]
+    kept = simhash.drop_near_duplicates(docs(spark, [(*r, None, None) for r in rows])).collect()
+    assert sorted(((r.doc_id or 0, r.text) for r in kept)) == [(0, "alone here"), (3, other), (5, one), (8, "")]
+
+
+def test_texts_full_of_short_numbers_take_linear_time(spark):
+    # A made-up address after very many numbers that are no personal data.
+    text = "12 345 x " * 100_000 + "a@b.org"
+    spans = docs(spark, [(1, text, None, None)]).select(personal_data.candidates(F.col("text")).alias("c")).first().c
+    assert [(s.start, s.end) for s in spans] == [(900_000, 900_007)]
+
+
 def test_large_groups_are_linked_across_blocks(monkeypatch, spark):
     monkeypatch.setattr(simhash, "BLOCK", 8)
     base, rng = 0x0123456789ABCDEF, np.random.default_rng(1)
