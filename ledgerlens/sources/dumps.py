@@ -10,10 +10,12 @@ reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import strict_decimal, strict_long
+from ledgerlens.operators.common import bounded_broadcast
+from ledgerlens.session import saved
 
 #: Widths of each dump's lines, in fields.
 TRANSACTION_FIELDS, BLOCK_FIELDS, CONTRACT_FIELDS = 7, 9, 5
@@ -201,14 +203,17 @@ def route_mixed_records(lines: DataFrame) -> DataFrame:
 def lines_from_text(spark, paths) -> DataFrame:
     """Dump files as ``(file, line_no, line)``, line numbers 0-based per file.
 
-    Each file is read whole by one task (``wholetext``), so line numbers are
-    exact without a global sort; dump files are written in bounded pieces.
+    Large files are read in blocks by many tasks. The lines of each block are counted
+    first; a line's number is its place in the block plus the lines of the blocks before.
     """
-    raw = spark.read.text(paths, wholetext=True).select(
-        F.input_file_name().alias("file"), F.regexp_replace("value", "\n$", "").alias("value"))
-    split = raw.select("file", F.posexplode(F.split(F.col("value"), "\n", -1)).alias("line_no", "line"))
-    return split.select("file", F.col("line_no").cast("long"),
-                        F.regexp_replace("line", "\r$", "").alias("line"))
+    raw = spark.read.text(paths, lineSep="\n").select(
+        F.input_file_name().alias("file"), F.input_file_block_start().alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.regexp_replace("value", "\r$", "").alias("line"))
+    before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = saved(raw.groupBy("file", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+                   .withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))), "dump-blocks")
+    return raw.join(bounded_broadcast(blocks), ["file", "block"]).select(
+        "file", (F.col("row") - F.col("first") + F.col("start")).alias("line_no"), "line")
 
 
 def read_transaction_files(spark, paths, null_tokens=NULL_TOKENS) -> DataFrame:

@@ -38,8 +38,8 @@ class BatchLog:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(target)
 
-    def attempts(self, spark: SparkSession) -> dict[int, str]:
-        """The folder read for each batch: its smallest complete attempt.
+    def attempts(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> dict[int, str]:
+        """The folder read for each batch from ``first`` to ``last``: its smallest complete attempt.
 
         Only attempts whose write committed (a ``_SUCCESS`` marker) count, so
         a write cut short by a failure is never read. This is a listing of
@@ -50,18 +50,20 @@ class BatchLog:
             name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
             if not name.startswith("batch_id="):
                 continue
+            batch = int(name.split("=", 1)[1])
+            if (first is not None and batch < first) or (last is not None and batch > last):
+                continue
             complete = sorted(a for a in _list_dirs(spark, batch_dir)
                               if _exists(spark, a.rstrip("/") + "/_SUCCESS"))
             if complete:
-                chosen[int(name.split("=", 1)[1])] = complete[0]
+                chosen[batch] = complete[0]
         return chosen
 
     def read(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
         """Every batch from ``first`` to ``last`` (inclusive) once, with its ``batch_id``."""
         full = T.StructType(list(self.schema.fields) + [
             T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        folders = [f for b, f in sorted(self.attempts(spark).items())
-                   if (first is None or b >= first) and (last is None or b <= last)]
+        folders = [folder for _, folder in sorted(self.attempts(spark, first, last).items())]
         if not folders:
             return spark.createDataFrame([], full).drop("attempt")
         return (spark.read.schema(full).option("basePath", self.path).parquet(*folders)

@@ -1,6 +1,8 @@
+import os
 import pytest
 
 from ledgerlens.plans import io as q
+from ledgerlens.sources import dumps, registry
 from tests.conftest import data_dir
 from tests.oracle import assert_matches_sql
 
@@ -23,10 +25,7 @@ def test_readers_match_sql(spark, scale, query, sql):
 
 def test_dump_files_to_typed_tables(spark, tmp_out):
     """Raw files on disk, read as numbered lines, give the same rows as the line table."""
-    import os
-
     from ledgerlens import tables
-    from ledgerlens.sources import dumps
 
     lines = tables.dump_lines(spark, data_dir("odd"))
     by_file = {}
@@ -46,9 +45,6 @@ def test_dump_files_to_typed_tables(spark, tmp_out):
 def test_registry_and_scam_files(spark, tmp_out):
     """Registry JSON files and a ragged scam CSV file, read from disk."""
     import json
-    import os
-
-    from ledgerlens.sources import dumps, registry
 
     # made-up registry entries
     doc = {"success": True, "result": {
@@ -70,3 +66,24 @@ def test_registry_and_scam_files(spark, tmp_out):
     assert rows == [(1, "Offline", ["0xs1", "0xs2"])]
     kinds = [r["kind"] for r in dumps.route_mixed_files(spark, csv).orderBy("line_no").collect()]
     assert kinds == ["unknown", "scam"]
+
+
+def test_large_files_are_read_in_blocks_with_exact_line_numbers(spark, tmp_out):
+    want = {}
+    for name, n in [("a.csv", 3000), ("b.csv", 1), ("c.csv", 700)]:
+        lines = [f"{name} {i} " + "x" * (i % 90) for i in range(n)]
+        lines[n // 2] = ""
+        end = "\r\n" if name == "c.csv" else "\n"
+        with open(os.path.join(tmp_out, name), "w", newline="") as file:
+            file.write(end.join(lines) + (end if name != "a.csv" else ""))
+        want |= {(name, i): line for i, line in enumerate(lines)}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = dumps.lines_from_text(spark, os.path.join(tmp_out, "*.csv"))
+        rows = read.collect()
+        assert read.rdd.getNumPartitions() > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == len(want)
+    assert {(os.path.basename(r.file), r.line_no): r.line for r in rows} == want
