@@ -1,4 +1,5 @@
 import os
+
 import pytest
 
 from ledgerlens.plans import io as q
