@@ -145,8 +145,10 @@ def linked_fingerprints(distinct: DataFrame) -> DataFrame:
         return pd.Series([[{"src": a, "dst": b} for a, b in spanning_links(np.asarray(m))]
                           for m in members])
 
-    # Close fingerprints meet under many keys, mostly in the same company.
-    return (cells.select("members").distinct()
+    # Close fingerprints meet under many keys, mostly in the same company. Comparing them takes
+    # long for their few bytes, so the number of tasks is set: Spark would merge small partitions.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (cells.select("members").repartition(tasks, "members").distinct()
             .select(F.explode(links("members")).alias("link")).select("link.*").distinct())
 
 
