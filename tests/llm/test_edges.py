@@ -128,6 +128,86 @@ def test_licences_by_sentence_rules(spark):
     assert {r.doc_id: r.licences for r in found} == dict(enumerate(texts.values()))
 
 
+GNU_NOTICE = """\
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+LESSER_NOTICE = """\
+ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+"""
+APACHE_NOTICE = """\
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+MIT_CONDITIONS = """\
+ * The above copyright notice and this permission notice shall be included in
+ * all copies or substantial portions of the
+ * Software.
+"""
+BSD_TEXT = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_THIRD = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("mark", ["", "// ", ";; ", "dnl "])
+def test_standard_licence_notices(spark, mark):
+    texts = {
+        GNU_NOTICE: ["GPL-3.0-or-later"],
+        GNU_NOTICE[GNU_NOTICE.index("    This program is distributed"):]: ["GPL"],
+        GNU_NOTICE.replace("software:", "software;").replace("Foundation, either version 3", "Foundation; either version 2"):
+            ["GPL-2.0-or-later"],
+        LESSER_NOTICE: ["LGPL-2.1-or-later"],
+        APACHE_NOTICE: ["Apache-2.0"],
+        MIT_CONDITIONS: ["MIT"],
+        BSD_TEXT: ["BSD-2-Clause"],
+        BSD_TEXT + BSD_THIRD: ["BSD-3-Clause"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        'This work is licensed under a <a rel="license" href="http://creativecommons.org/licenses/by-nc-sa/3.0/">Creative\n'
+        "Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License</a>.": ["CC-BY-NC-SA-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: Apache-2.0 OR MIT": ["Apache-2.0", "MIT"],
+        "Dual licensed under the MIT and GPL licenses.": ["MIT", "GPL"],
+        "Use of this source code is governed by a BSD-style\nlicense that can be found in the LICENSE file.": ["BSD"],
+        "It is no longer licensed under the MIT License, and isn't released under the GPL.": [],
+    }
+    marked = ["".join(mark + line for line in text.splitlines(keepends=True)) for text in texts]
+    found = licences.scan_licences(docs(spark, [(i, t, None, None) for i, t in enumerate(marked)])).collect()
+    assert {r.doc_id: sorted(r.licences) for r in found} == {i: sorted(want) for i, want in enumerate(texts.values())}
+
+
 def test_masking_replaces_spans(spark):
     # Made-up contact details.
     text = "Mail é.jo@example.com or +1 (212) 555-0100; card 4111 1111 1111 1111, host 10.0.0.1."
