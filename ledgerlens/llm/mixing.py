@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import word_count, words
+from ledgerlens.llm.text import WHITE_SPACE, word_count
 from ledgerlens.session import saved
 
 #: The seeded draw sorts the documents of a source into this many equal bins.
@@ -56,20 +56,23 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: f
     give), ``repeats`` (whole repetitions) and ``part`` (words of one more repetition, where
     only a part fits). The mix has ``share`` times the words of all documents. NULL is a
     source of its own. The draw depends on the seed and ``doc_id`` alone, so reruns agree;
-    rows that repeat an id are drawn together. In each source the draw is cut where its
-    target is met, so only documents in one of 4096 bins are ever taken in part.
+    rows that repeat an id are drawn together, and those without one are drawn by their text.
+    In each source the draw ends with the document that meets the target, the only one that
+    may be taken in part.
     """
     added = ["size", "source_size", "target", "repeats", "part"]
-    draw = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(BINS))
-    sized = docs.drop(*added).withColumns({"size": word_count(F.col(text)), "_bin": draw})
-    bins = saved(sized.groupBy(F.col(source).alias("source"), F.col("_bin").alias("bin"))
-                 .agg(F.sum("size").alias("size")), "mixing")
+    # Hashes pass over NULL, so the text counts only where there is no id.
+    key = [F.col(doc_id), F.when(F.col(doc_id).isNull(), F.col(text)), F.lit(seed)]
+    drawn = docs.drop(*added).withColumn("_bin", F.pmod(F.xxhash64(*key), F.lit(BINS)))
+    size = word_count(F.col(text))
+    bins = saved(drawn.groupBy(F.col(source).alias("source"), F.col("_bin").alias("bin"))
+                 .agg(F.sum(size).alias("size")), "mixing")
     sizes = bins.groupBy("source").agg(F.sum("size").alias("source_size"))
     total = F.sum("source_size").over(Window.partitionBy()) * F.lit(float(share))
     targets = capped_targets(cyclic_weights(sizes, weights), total, max_epochs).withColumns({
         "whole": F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)})
 
-    # The bin in which a source's remaining words run out, and the share taken of it.
+    # The bin in which a source's remaining words run out, and the words taken of it.
     missing = F.col("target") - F.col("whole") * F.col("source_size")
     running = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("upto") - F.col("size")
@@ -77,17 +80,27 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: f
            .join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
            .where((F.col("size") > 0) & (before <= missing) & (missing < F.col("upto")))
            .select(F.col("t.source").alias("cut_source"), F.col("bin").alias("cut_bin"),
-                   ((missing - before) / F.col("size")).alias("cut_share")))
+                   F.round(missing - before).cast("long").alias("cut_words")))
     plan = saved(targets.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
                  .select(F.col("source").alias("_source"), "source_size", "target", "whole",
                          F.coalesce("cut_bin", F.lit(0)).alias("_cut"),
-                         F.coalesce("cut_share", F.lit(0.0)).alias("_share")), "mixing")
-    chance = F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed), F.lit("part")), F.lit(1 << 20)) / float(1 << 20)
-    return (sized.join(plan, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("repeats", (F.col("whole") + (F.col("_bin") < F.col("_cut")).cast("long")).cast("long"))
-            .withColumn("part", F.when(F.col("_bin") == F.col("_cut"), F.least(
-                F.col("size"), F.floor(F.col("size") * F.col("_share") + chance))).otherwise(0).cast("long"))
-            .drop("_source", "_bin", "_cut", "_share", "whole"))
+                         F.coalesce("cut_words", F.lit(0)).alias("_left")), "mixing")
+    planned = drawn.join(plan, F.col(source).eqNullSafe(F.col("_source")))
+    others = planned.where(F.col("_bin") != F.col("_cut")).withColumns({
+        "size": size, "repeats": F.col("whole") + (F.col("_bin") < F.col("_cut")).cast("long"),
+        "part": F.lit(0).cast("long")})
+
+    # Documents of that bin are taken whole, in the order of a finer draw, until the words run out.
+    finer = (Window.partitionBy("_source").orderBy(F.xxhash64(*key, F.lit("part")), doc_id, F.xxhash64(text))
+             .rowsBetween(Window.unboundedPreceding, 0))
+    left = F.col("_left") - F.col("_upto") + F.col("size")
+    taken_whole = (left > 0) & (F.col("size") <= left)
+    last = (planned.where(F.col("_bin") == F.col("_cut")).withColumn("size", size)
+            .withColumn("_upto", F.sum("size").over(finer))
+            .withColumns({"repeats": F.col("whole") + taken_whole.cast("long"),
+                          "part": F.when(taken_whole, 0).otherwise(F.greatest(left, F.lit(0))).cast("long")}))
+    columns = [*drawn.drop("_bin").columns, *added]
+    return others.select(*columns).unionByName(last.select(*columns))
 
 
 def taken_words(repeats: Column, part: Column, size: Column) -> Column:
@@ -98,12 +111,13 @@ def taken_words(repeats: Column, part: Column, size: Column) -> Column:
 def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:
     """The mix itself: a row for each repetition of each document of ``mix``.
 
-    A part is the first ``part`` words of the text, joined by spaces.
+    A part is the text up to the end of its ``part``-th word.
     """
     copies = F.when(F.col("repeats") > 0, F.array_repeat(F.lit(False), F.col("repeats").cast("int"))).otherwise(
         F.array().cast("array<boolean>"))
     last = F.when(F.col("part") > 0, F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>"))
-    start = F.array_join(F.slice(words(F.col(text)), 1, F.greatest(F.col("part"), F.lit(1)).cast("int")), " ")
+    spaced_words = F.regexp_extract_all(text, F.lit(f"(?:^[{WHITE_SPACE}]*)?[^{WHITE_SPACE}]+[{WHITE_SPACE}]*"), F.lit(0))
+    start = F.rtrim(F.array_join(F.slice(spaced_words, 1, F.col("part").cast("int")), ""), F.lit(WHITE_SPACE))
     return (mixed.withColumn("_in_part", F.explode(F.concat(copies, last)))
             .withColumn(text, F.when(F.col("_in_part"), start).otherwise(F.col(text)))
             .drop("_in_part", "size", "source_size", "target", "repeats", "part"))

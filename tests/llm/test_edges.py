@@ -55,6 +55,19 @@ def test_personal_data_and_packing_take_odd_rows(odd):
     assert packed.where("start = 0").count() == odd.count()
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_mix_cuts_one_document_of_a_source_at_most(spark, doc_id):
+    texts = [f"  first{i}\n\n\tsecond  third\r\nfourth fifth\n" for i in range(41)]
+    rows = docs(spark, [(doc_id, t, None, s) for t in texts for s in ("a", None)])
+    mixed = mixing.mix(rows, [1.0], share=0.5)
+    for source in ("a", None):
+        got = [r.text for r in mixing.repeated(mixed).collect() if r.source == source]
+        cut = [t for t in got if t not in texts]
+        assert len(cut) <= 1 and all(any(t.startswith(c) for t in texts) for c in cut)
+        assert abs(sum(len(t.split()) for t in got) - 0.5 * 5 * len(texts)) <= 0.5
+        assert len(set(got)) == len(got)
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words), " ".join(words), " ".join([*words[:-1], "other"]), " ".join(reversed(words)), None, ""]
