@@ -59,27 +59,18 @@ QUARANTINE = T.StructType([T.StructField("file", T.StringType()), T.StructField(
 
 def run_ingest_transactions(spark: SparkSession, lines: DataFrame, state_dir: str) -> None:
     """Parse streamed dump lines into typed transactions and a quarantine."""
-    typed = BatchLog(_state(state_dir, "transactions"), TYPED_TX)
-    rejected = BatchLog(_state(state_dir, "quarantine"), QUARANTINE)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            typed.write(dumps.read_transactions(batch), batch_id)
-            rejected.write(dumps.transactions_quarantine(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    tx_lines = lines.where(dumps.in_folder("transactions/"))
-    run_until_caught_up(tx_lines.writeStream.foreachBatch(write), _state(state_dir, "checkpoint"))
+    for name, rows in (("transactions", dumps.read_transactions(lines)),
+                       ("quarantine", dumps.transactions_quarantine(lines))):
+        run_until_caught_up(rows.writeStream.format("parquet").option("path", _state(state_dir, name)),
+                            _state(state_dir, f"{name}_checkpoint"))
 
 
 def read_ingested_transactions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return BatchLog(_state(state_dir, "transactions"), TYPED_TX).read(spark).drop("batch_id")
+    return spark.read.schema(TYPED_TX).parquet(_state(state_dir, "transactions"))
 
 
 def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
-    return BatchLog(_state(state_dir, "quarantine"), QUARANTINE).read(spark).drop("batch_id")
+    return spark.read.schema(QUARANTINE).parquet(_state(state_dir, "quarantine"))
 
 
 # -- running totals -----------------------------------------------------------

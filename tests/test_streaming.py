@@ -105,6 +105,21 @@ def test_ingest_is_exactly_once(spark, tmp_out):
                      spark_rows(dumps.transactions_quarantine(lines)))
 
 
+def test_ingested_tables_are_plain_parquet(spark, tmp_out):
+    lines = tables.dump_lines(spark, data_dir("odd"))
+    for name, arrived in (("some", lines), ("none", lines.limit(0))):
+        source, state = os.path.join(tmp_out, name, "source"), os.path.join(tmp_out, name, "state")
+        arrived.write.parquet(source)
+        for _ in range(2):  # the second run finds nothing new
+            jobs.run_ingest_transactions(spark, jobs.source(spark, source, tables.DUMP_LINES), state)
+        assert_same_rows(spark_rows(jobs.read_quarantine(spark, state)),
+                         spark_rows(dumps.transactions_quarantine(arrived)))
+        assert_same_rows(spark_rows(jobs.read_ingested_transactions(spark, state)),
+                         spark_rows(dumps.read_transactions(arrived)))
+    written = spark.read.parquet(os.path.join(tmp_out, "some", "state", "transactions"))
+    assert_same_rows(spark_rows(written), spark_rows(dumps.read_transactions(lines)))
+
+
 def test_keyed_table_snapshots_keep_latest_values(spark, tmp_out):
     from ledgerlens.streaming.sinks import KeyedTable
     from pyspark.sql import types as T
