@@ -9,13 +9,14 @@ probabilities train a logistic classifier that decides on the further candidates
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.text import bind
+from ledgerlens.llm.text import bind, matches
 from ledgerlens.llm.votes import combinations, fit
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -53,7 +54,6 @@ CONTEXT = {
 }
 AGAINST = r"(?i)\b(?:version|isbn|issn|order|invoice|serial|part|item|page|figure|section)\b[^\w]*$"
 LABELERS = ["form", "gazetteer", "context"]
-BEFORE = 40
 
 
 def luhn(digits: Column) -> Column:
@@ -75,25 +75,6 @@ def well_formed(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
-def _matches(text: Column, pattern: str, shortest: int) -> Column:
-    """Matches in order: start, end (code points), the match and the text before it.
-
-    Those of fewer than ``shortest`` characters are left out at once: a long text may hold
-    very many short numbers, and each match kept copies the list.
-    """
-    empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
-    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    def kept(at: Column, p: Column, start: Column) -> Column:
-        found = F.struct(start.alias("start"), (start + F.length(p["found"])).alias("end"), p["found"].alias("found"),
-                         F.right(p["gap"], F.lit(BEFORE)).alias("before"))
-        return F.when(F.length(p["found"]) >= shortest, F.concat(at["out"], F.array(found))).otherwise(at["out"])
-
-    step = lambda at, p: F.when(p["found"].isNull(), at).otherwise(bind(
-        at["end"] + F.length(p["gap"]), lambda start: F.struct(
-            (start + F.length(p["found"])).alias("end"), kept(at, p, start).alias("out"))))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), empty.alias("out")), step, lambda at: at["out"])
-
-
 def _labelled(kind: str, text: Column, pattern: str, strict: bool) -> Column:
     """A kind's candidates with the labelers' votes; ``sure`` ones need no decision."""
     def row(m: Column) -> Column:
@@ -104,7 +85,7 @@ def _labelled(kind: str, text: Column, pattern: str, strict: bool) -> Column:
             F.when(form, 1).when(~form, -1).otherwise(0).alias("form"),
             F.when(m["found"].rlike(GAZETTEER[kind]), 1).otherwise(-1).alias("gazetteer"),
             F.when(m["before"].rlike(AGAINST), -1).when(m["before"].rlike(CONTEXT[kind]), 1).otherwise(0).alias("context"))
-    return F.transform(_matches(text, pattern, SHORTEST[kind]), row)
+    return F.transform(matches(text, pattern, SHORTEST[kind]), row)
 
 
 CANDIDATES = "array<struct<start:int,kind:int,end:int,sure:boolean,form:int,gazetteer:int,context:int>>"
@@ -134,7 +115,11 @@ class SpanClassifier:
     weights: dict[str, list[float]]
 
     def accepts(self, span: Column) -> Column:
-        """Whether a candidate is personal data; well-formed ones always are."""
+        """Whether a candidate is personal data.
+
+        Well-formed ones always are. One that fails the check of its kind's form never is,
+        whatever speaks for it: a number isn't a card number because of its first digits.
+        """
         chosen = F.lit(False)
         for i, kind in enumerate(KINDS):
             bias, *rest = self.weights[kind]
@@ -142,23 +127,26 @@ class SpanClassifier:
             for labeler, weight in zip(LABELERS, rest):
                 odds = odds + span[labeler] * F.lit(weight)
             chosen = F.when(span["kind"] == i, odds > 0).otherwise(chosen)
-        return span["sure"] | chosen
+        return span["sure"] | ((span["form"] >= 0) & chosen)
 
 
 def train(spans: DataFrame, steps: int = 400) -> SpanClassifier:
     """Fit the classifier on a frame with column ``candidates``.
 
     Only the number of candidates per kind and combination of votes reaches the driver.
-    A kind without candidates accepts none.
+    Every combination counts once more than it occurs, so that a labeler that never voted
+    on a kind keeps the reliability it starts with instead of losing its say.
     """
     each = spans.select(F.explode("candidates").alias("c")).select("c.*")
     counts = combinations(each, ["kind", *LABELERS])
     weights = {}
     for i, kind in enumerate(KINDS):
         own = {votes[1:]: n for votes, n in counts.items() if votes[0] == i}
-        model, total = fit(own, len(LABELERS)), sum(own.values())
+        model = fit(own, len(LABELERS))
+        own = {votes: own.get(votes, 0) + 1 for votes in itertools.product((-1, 0, 1), repeat=len(LABELERS))}
+        total = sum(own.values())
         line = [-1.0] + [0.0] * len(LABELERS)
-        for _ in range(steps if total else 0):
+        for _ in range(steps):
             slope = [0.01 * w for w in line]
             for votes, n in own.items():
                 x = (1, *votes)
@@ -170,13 +158,6 @@ def train(spans: DataFrame, steps: int = 400) -> SpanClassifier:
     return SpanClassifier(weights)
 
 
-def listed(spans: Column) -> Column:
-    """Spans as text: kind:start:end, joined by commas."""
-    names = F.array(*(F.lit(k) for k in KINDS))
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
-
-
 def masked(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in angle brackets.
 

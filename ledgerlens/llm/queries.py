@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (curve_packing, kd_shards, language, licences, mixing, personal_data, quality,
-                            simhash, top_products)
+                            secret_scan, simhash, top_products)
+from ledgerlens.llm.text import listed
 from ledgerlens.session import saved
 
 #: Weights of the sources by code point, in turn.
@@ -88,11 +90,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = saved(_documents(spark, data_dir).select(
         "doc_id", personal_data.candidates(F.col("text")).alias("candidates")), "personal-data")
     model = personal_data.train(found)
+    return _span_report(found, personal_data.KINDS, personal_data.KINDS, model.accepts)
+
+
+def _span_report(found: DataFrame, kinds: list[str], counted: list[str], accepts: Callable[[Column], Column]) -> DataFrame:
+    """Counts and a checksum of the spans that are sure, and all that are accepted."""
     sure = F.filter("candidates", lambda s: s["sure"])
-    counts = [F.size(F.filter(sure, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(personal_data.KINDS)]
-    return found.select("doc_id", *counts, F.sha2(personal_data.listed(sure), 256).alias("base_sha256"),
-                        personal_data.listed(F.filter("candidates", model.accepts)).alias("spans"))
+    counts = [F.size(F.filter(sure, lambda s: s["kind"] == kinds.index(kind))).cast("long").alias(f"n_{kind}")
+              for kind in counted]
+    return found.select("doc_id", *counts, F.sha2(listed(sure, kinds), 256).alias("base_sha256"),
+                        listed(F.filter("candidates", accepts), kinds).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned secrets, access keys, hex strings and random-looking keys of every document."""
+    found = saved(_documents(spark, data_dir).select(
+        "doc_id", secret_scan.candidates(F.col("text")).alias("candidates")), "secrets")
+    least = secret_scan.enough(found)
+    return _span_report(found, secret_scan.KINDS, ["assign", "access", "hex"], lambda s: secret_scan.accepts(s, least))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

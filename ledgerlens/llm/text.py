@@ -33,3 +33,29 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.size(words(text)).cast("long")
+
+
+def matches(text: Column, pattern: str, shortest: int, context: int = 40) -> Column:
+    """Matches in order: start, end (code points), the match and up to ``context`` characters before it.
+
+    Those of fewer than ``shortest`` characters are left out at once: a long text may hold
+    very many short numbers, and each match kept copies the list.
+    """
+    empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
+    pairs = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    def kept(at: Column, p: Column, start: Column) -> Column:
+        found = F.struct(start.alias("start"), (start + F.length(p["found"])).alias("end"), p["found"].alias("found"),
+                         F.right(p["gap"], F.lit(context)).alias("before"))
+        return F.when(F.length(p["found"]) >= shortest, F.concat(at["out"], F.array(found))).otherwise(at["out"])
+
+    step = lambda at, p: F.when(p["found"].isNull(), at).otherwise(bind(
+        at["end"] + F.length(p["gap"]), lambda start: F.struct(
+            (start + F.length(p["found"])).alias("end"), kept(at, p, start).alias("out"))))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("end"), empty.alias("out")), step, lambda at: at["out"])
+
+
+def listed(spans: Column, kinds: list[str]) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    names = F.array(*(F.lit(k) for k in kinds))
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", names[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
