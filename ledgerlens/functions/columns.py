@@ -16,8 +16,8 @@ from ledgerlens.tables import WEI
 SECONDS_PER_DAY = 86400
 
 #: A plain integer: optional sign and digits, nothing else (no spaces, no
-#: exponent, no fraction, no hex).
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+#: exponent, no fraction, no hex, no line break at the end).
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,4 +73,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    result = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[result] = path
+    return result
+
+
+#: Where the frames that ``saved`` returned lie, as long as they are in use.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def forget(*frames: DataFrame) -> None:
+    """Delete the files of frames that ``saved`` returned and that nothing reads any more.
+
+    Iterative jobs call this once a later round has replaced an earlier one.
+    """
+    for df in frames:
+        if path := _written.pop(df, None):
+            where = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(where, True)

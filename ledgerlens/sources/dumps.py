@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import strict_decimal, strict_long
+from ledgerlens.functions.columns import INTEGER_PATTERN
 from ledgerlens.operators.common import bounded_broadcast
 from ledgerlens.session import saved
 
@@ -25,7 +26,7 @@ NULL_TOKENS = ("null", "")
 
 #: Contract creation times: ``yyyy-MM-dd HH:mm:ss`` in UTC, also cut after the
 #: minutes (with or without the colon) and with a trailing `` UTC``.
-CONTRACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2})?)?( UTC)?$"
+CONTRACT_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})(?::(\d{2})?)?( UTC)?\z"
 
 #: Epoch seconds that fit a timestamp (years 1 to 9999).
 _MIN_EPOCH, _MAX_EPOCH = -62135596800, 253402300799
@@ -95,7 +96,7 @@ def transactions_quarantine(lines: DataFrame, prefix: str = "transactions/") ->
 def block_lines(lines: DataFrame, prefix: str = "blocks/") -> DataFrame:
     rows = _of_kind(lines, prefix)
     reason = (F.when(F.size("f") != BLOCK_FIELDS, "field count")
-              .when(~_field(4).rlike(r"^[+-]?[0-9]+$"), "size"))
+              .when(~_field(4).rlike(INTEGER_PATTERN), "size"))
     return rows.withColumn("reason", reason)
 
 
@@ -174,7 +175,7 @@ def read_scams_csv(lines: DataFrame, prefix: str = "scams/") -> DataFrame:
     dropped. Addresses start at the third field; every space is removed from
     them and empty ones are dropped.
     """
-    rows = _of_kind(lines, prefix).where(_field(0).rlike(r"^[0-9]+$"))
+    rows = _of_kind(lines, prefix).where(_field(0).rlike(r"^[0-9]+\z"))
     addresses = F.filter(
         F.transform(F.slice(F.col("f"), 3, F.size("f")), lambda a: F.replace(a, F.lit(" "), F.lit(""))),
         lambda a: a != "")
@@ -194,7 +195,7 @@ def route_mixed_records(lines: DataFrame) -> DataFrame:
     kind = (F.when(n == TRANSACTION_FIELDS, "transaction")
             .when(n == BLOCK_FIELDS, "block")
             .when(n == CONTRACT_FIELDS, "contract")
-            .when(F.coalesce(F.get(f, 0).rlike(r"^[0-9]+$") & F.get(f, 1).rlike(r"^[A-Za-z]+$"),
+            .when(F.coalesce(F.get(f, 0).rlike(r"^[0-9]+\z") & F.get(f, 1).rlike(r"^[A-Za-z]+\z"),
                              F.lit(False)), "scam")
             .otherwise("unknown"))
     return lines.select("file", "line_no", kind.alias("kind"), f.alias("fields"))

@@ -108,30 +108,30 @@ def parse(lines: DataFrame, layout: str) -> DataFrame:
     """Typed rows from text lines of one layout; a bad number becomes NULL."""
     line = F.col("line")
     if layout == "totals":
-        pattern = r'^\s*"?(.*?)"?\t\s*(\S+)\s*$'
+        pattern = r'(?s)^\s*"?(.*?)"?\t\s*(\S+)\s*\z'
         return lines.select(_plain(F.regexp_extract(line, pattern, 1)).alias("key"),
                             strict_decimal(F.regexp_extract(line, pattern, 2)).alias("value"))
     if layout == "features":
         csv = features_csv_line(line)
         return lines.select(csv.alias("line")).transform(parse_features)
     if layout == "ranking":
-        pattern = r'^\s*(\d+)\t"?(.*), ?([^,"]*)"?\s*$'
+        pattern = r'(?s)^\s*(\d+)\t"?(.*), ?([^,"]*)"?\s*\z'
         return lines.select(F.regexp_extract(line, pattern, 1).try_cast("int").alias("rank"),
                             _plain(F.regexp_extract(line, pattern, 2)).alias("key"),
                             strict_decimal(F.trim(F.regexp_extract(line, pattern, 3))).alias("value"))
     if layout == "report":
-        pattern = r"^\s*(\d+)\. (.*): (\S+)\s*$"
+        pattern = r"(?s)^\s*(\d+)\. (.*): (\S+)\s*\z"
         return lines.select(F.regexp_extract(line, pattern, 1).try_cast("int").alias("rank"),
                             _plain(F.regexp_extract(line, pattern, 2)).alias("key"),
                             strict_decimal(F.regexp_extract(line, pattern, 3)).alias("value"))
     if layout == "offline":
-        pattern = r'^\s*"?(\d+)"?\t\[(\S+), ?"([^"]*)"(?:, ?"(.*)")?\]\s*$'
+        pattern = r'(?s)^\s*"?(\d+)"?\t\[(\S+), ?"([^"]*)"(?:, ?"(.*)")?\]\s*\z'
         return lines.select(strict_long(F.regexp_extract(line, pattern, 1)).alias("scam_id"),
                             strict_decimal(F.regexp_extract(line, pattern, 2)).alias("total_value"),
                             F.try_to_date(F.regexp_extract(line, pattern, 3), "yyyy-MM-dd").alias("last_month"),
                             _plain(F.nullif(F.regexp_extract(line, pattern, 4), F.lit(""))).alias("address"))
     if layout == "series":
-        pattern = r"^\s*(\d+) (\d{2})/(\d{4}), (\S+)\s*$"
+        pattern = r"(?s)^\s*(\d+) (\d{2})/(\d{4}), (\S+)\s*\z"
         month = F.try_to_date(F.concat(F.regexp_extract(line, pattern, 3), F.lit("-"),
                                        F.regexp_extract(line, pattern, 2), F.lit("-01")),
                               "yyyy-MM-dd")
