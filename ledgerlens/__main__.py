@@ -29,6 +29,7 @@ def _streams():
                             jobs.read_received_totals, None),
         "miner_totals": (tables.BLOCKS, jobs.run_miner_totals, jobs.read_miner_totals, None),
         "daily_value": (tables.TRANSACTIONS, jobs.run_daily_value, jobs.read_daily_value, None),
+        "address_sessions": (tables.TRANSACTIONS, jobs.run_address_sessions, jobs.read_address_sessions, None),
         "scam_revenue": (tables.TRANSACTIONS, jobs.run_scam_revenue, jobs.read_scam_revenue,
                          "scam_registry"),
         "top_contracts": (tables.TRANSACTIONS, jobs.run_top_contracts, jobs.read_top_contracts,

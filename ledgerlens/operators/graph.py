@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_transfer, wei_sum
+from ledgerlens.operators.cycles import strong_components
 from ledgerlens.session import saved
 
 
@@ -128,6 +129,17 @@ def reciprocal_transfer_pairs(tx: DataFrame, tolerance_pct: int = 5) -> DataFram
         F.lit(2).alias("cycle_length"))
 
 
+def _on_circles(pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b, v, band) that some circle within two neighbouring bands passes."""
+    # The lightest pair of a ring sets the lower band, which is a pair's own or the one below.
+    split = pairs.withColumn("lower", F.explode(F.array(F.col("band") - 1, F.col("band"))))
+    end = lambda name: F.struct(F.col("lower"), F.col(name).alias("address"))
+    groups = saved(strong_components(split.select(end("a").alias("src"), end("b").alias("dst"))), "rings")
+    at = lambda name: groups.select("id.lower", F.col("id.address").alias(name), F.col("component").alias(f"group_{name}"))
+    return saved(split.join(at("a"), ["lower", "a"]).join(at("b"), ["lower", "b"]).where("group_a = group_b")
+                 .select("a", "b", "v", "band").distinct(), "rings")
+
+
 def transfer_rings(tx: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     """Rings of three or more addresses that pass near-equal amounts round.
 
@@ -139,10 +151,12 @@ def transfer_rings(tx: DataFrame, tolerance_pct: int = 5) -> DataFrame:
     round, over heavier pairs within the tolerance, until it is back at the payer or has
     nowhere new to go. Totals are also cut into bands about as wide as the tolerance.
     Joining on address and band keeps a busy address from meeting all of its payments.
+    Payments that lie on no circle of near-equal ones are dropped before the search.
     """
     width = 1.02 * math.log1p(tolerance_pct / 100)
     band = lambda total: F.floor(F.log(total.cast("double")) / width)
     pairs = saved(_pair_totals(tx).select("a", "b", "v", band(F.col("v")).alias("band")), "rings")
+    pairs = _on_circles(pairs)
     edge = ["from_address", "to_address"]
     reached = pairs.select(F.col("a").alias("from_address"), F.col("b").alias("to_address"),
                            F.col("v").alias("total_value"), F.col("b").alias("at"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import utc_month, wei_sum
+from ledgerlens.functions import utc_day, utc_month, wei_sum
 from ledgerlens.operators.common import bounded_broadcast
 from ledgerlens.operators.topk import top_k
 from ledgerlens.session import checkpoint_root, saved
@@ -259,3 +259,27 @@ def scam_shutdown_correlation(tx: DataFrame, registry: DataFrame,
     return months.groupBy("category").agg(
         F.count("y").cast("int").alias("months"), F.coalesce(F.sum(x), F.lit(0)).alias("closures"),
         F.when(varies, F.corr(x.cast("double"), F.col("y"))).alias("correlation"))
+
+
+def scam_survival(tx: DataFrame, registry: DataFrame,
+                  ended: tuple[str, ...] = ("offline", "inactive")) -> DataFrame:
+    """Per category: the share of scams that still earn after so many days.
+
+    A scam's lifetime runs from its first payment to its last. Scams that are still active
+    count as at risk for as long as they are known to have earned, but never as ended
+    (Kaplan and Meier, "Nonparametric estimation from incomplete observations", 1958).
+    """
+    listed = bounded_broadcast(owners_of(registry), known_rows=owner_bound(registry))
+    paid = (tx.where((F.col("value") > 0) & F.col("block_timestamp").isNotNull())
+            .join(listed, tx["to_address"] == listed["address"]))
+    lives = paid.groupBy("scam_id").agg(
+        F.datediff(utc_day(F.max("block_timestamp")), utc_day(F.min("block_timestamp"))).alias("days"))
+    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
+    shut = registry.groupBy(F.col("id").alias("scam_id")).agg(F.max(status.isin(*ended)).alias("shut"))
+    counts = (lives.join(scam_categories(registry), "scam_id").join(shut, "scam_id").groupBy("category", "days")
+              .agg(F.count(F.lit(1)).alias("scams"), F.count_if("shut").alias("ended")))
+    longer = Window.partitionBy("category").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("category").orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    return (counts.withColumn("at_risk", F.sum("scams").over(longer)).where("ended > 0")
+            .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+            .select("category", "days", "at_risk", "ended", "survival"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
+from ledgerlens.operators import contract_patterns as patterns
 from ledgerlens.operators import contracts as ops
 from ledgerlens.plans.sqlparts import TRANSFER, utc_day_sql, utc_month_sql
 
@@ -58,6 +59,16 @@ def contract_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.contract_type_totals(*_tx_and_contracts(spark, data_dir))
 
 
+def contract_gas_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a contract began to need clearly more or less gas."""
+    return patterns.contract_gas_breaks(tables.transactions(spark, data_dir), tables.contracts(spark, data_dir))
+
+
+def contract_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of contracts with largely the same callers."""
+    return patterns.contract_lookalikes(tables.transactions(spark, data_dir), tables.contracts(spark, data_dir))
+
+
 _RECEIVED = f"""
     SELECT to_address AS address, SUM(value) AS total_value
     FROM eth_transactions WHERE {TRANSFER} GROUP BY to_address"""

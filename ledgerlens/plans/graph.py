@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
+from ledgerlens.operators import cycles
 from ledgerlens.operators import graph as ops
 
 
@@ -23,6 +24,16 @@ def wash_trade_graph_cycles_long(spark: SparkSession, data_dir: str, tolerance_p
     return ops.transfer_rings(tables.transactions(spark, data_dir), tolerance_pct)
 
 
+def transfer_cycle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of addresses that can pay each other in a circle."""
+    return cycles.transfer_cycle_groups(tables.transactions(spark, data_dir))
+
+
+def net_zero_trade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups whose trades within a month leave every member about where it began."""
+    return cycles.net_zero_trade_groups(tables.transactions(spark, data_dir))
+
+
 RECIPROCAL_TRANSFER_PAIRS_SQL = """
 WITH d AS (
   SELECT from_address AS a, to_address AS b, COUNT(*) AS n, SUM(value) AS v

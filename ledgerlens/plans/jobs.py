@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import tables
-from ledgerlens.plans import (activity, approx, clustering, contracts, graph, io, miners, prices,
+from ledgerlens.plans import (activity, addresses, approx, clustering, contracts, graph, io, miners, prices,
                               scams, wash)
 from ledgerlens.sources import dumps, registry, results
 
@@ -111,7 +111,7 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], list[Writer]]] =
 
 def _plain_jobs() -> None:
     """Every other query of the plan modules runs as a job that writes its table."""
-    for module in (activity, approx, clustering, contracts, graph, io, miners, prices, scams, wash):
+    for module in (activity, addresses, approx, clustering, contracts, graph, io, miners, prices, scams, wash):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if not name.startswith("_") and fn.__module__ == module.__name__:
                 JOBS.setdefault(name, (fn, []))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
 from ledgerlens.operators import scams as ops
-from ledgerlens.plans.sqlparts import utc_month_sql
+from ledgerlens.operators import trail
+from ledgerlens.plans.sqlparts import utc_day_sql, utc_month_sql
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -145,6 +146,17 @@ GROUP BY 1, 2
 """
 
 
+def scam_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of scams per category that still earn after so many days."""
+    return ops.scam_survival(tables.transactions(spark, data_dir), tables.scam_registry(spark, data_dir))
+
+
+def scam_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the income of scams went from address to address, and who holds it now."""
+    return trail.scam_money_trail(tables.transactions(spark, data_dir), tables.contracts(spark, data_dir),
+                                  ops.owners_of(tables.scam_registry(spark, data_dir)))
+
+
 SCAM_MONTHLY_REVENUE_SQL = _monthly_sql(f"SELECT scam_id FROM ({TOP_SCAMS_SQL})")
 
 SCAM_CUMULATIVE_REVENUE_SQL = f"""
@@ -208,3 +220,19 @@ SELECT category, CAST(COUNT(y) AS INTEGER) AS months,
             THEN corr(y, x) END AS correlation
 FROM m GROUP BY category
 """
+
+SCAM_SURVIVAL_SQL = f"""
+WITH paid AS (SELECT o.scam_id, {utc_day_sql('t.block_timestamp')} AS day
+              FROM eth_transactions t JOIN ({SCAM_ADDRESS_OWNERS_SQL}) o ON o.address = t.to_address
+              WHERE t.value > 0 AND t.block_timestamp IS NOT NULL),
+lives AS (SELECT scam_id, CAST(MAX(day) - MIN(day) AS INTEGER) AS days FROM paid GROUP BY 1),
+scams AS (SELECT id, arg_min(category, entry_address) AS category,
+                 bool_or(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) IN ('offline', 'inactive')) AS shut
+          FROM scam_registry GROUP BY 1),
+counts AS (SELECT category, days, COUNT(*) AS n, COUNT(*) FILTER (WHERE shut) AS ended
+           FROM lives JOIN scams ON id = scam_id GROUP BY 1, 2),
+risks AS (SELECT category, days, ended, CAST(SUM(n) OVER (PARTITION BY category ORDER BY days DESC) AS BIGINT) AS at_risk FROM counts)
+SELECT category, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days) AS survival
+FROM risks WHERE ended > 0
+"""

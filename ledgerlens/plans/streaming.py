@@ -50,6 +50,13 @@ def stream_miner_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_miner_totals(spark, state)
 
 
+def stream_address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of trading per address kept by a stream."""
+    state = scratch_dir(spark, "stream_address_sessions")
+    jobs.run_address_sessions(spark, _tx_stream(spark, data_dir), state)
+    return jobs.read_address_sessions(spark, state)
+
+
 def stream_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily transfer value kept by a stream."""
     state = scratch_dir(spark, "stream_daily_value")

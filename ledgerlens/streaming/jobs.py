@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import tables
 from ledgerlens.functions import is_transfer, utc_day, utc_month, wei_sum
+from ledgerlens.operators import addresses as address_ops
 from ledgerlens.operators import scams as scam_ops
 from ledgerlens.operators import wash as wash_ops
 from ledgerlens.operators.common import bounded_broadcast
@@ -89,6 +90,10 @@ RECEIVED = T.StructType([T.StructField("address", T.StringType()),
 MINERS = T.StructType([T.StructField("miner", T.StringType()), T.StructField("total_size", T.LongType()),
                        T.StructField("blocks", T.LongType())])
 DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("total_value", tables.WEI)])
+BUSY_HOURS = T.StructType([
+    T.StructField("address", T.StringType()), T.StructField("hour", T.LongType()),
+    T.StructField("first_leg", T.TimestampType()), T.StructField("last_leg", T.TimestampType()),
+    T.StructField("legs", T.LongType()), T.StructField("received", tables.WEI), T.StructField("sent", tables.WEI)])
 SCAM_MONTHLY = T.StructType([T.StructField("scam_id", T.LongType()), T.StructField("month", T.DateType()),
                              T.StructField("total_value", tables.WEI)])
 
@@ -131,6 +136,18 @@ def read_miner_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return _table(state_dir, MINERS, ["miner"]).read(spark)
 
 
+def run_address_sessions(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:
+    """Each address's legs summed up by hour, from which its sessions follow.
+
+    A late leg changes its hour only, so sessions that it extends or joins come out right.
+    """
+    _run_upserts(address_ops.busy_hours(wash_ops.ledger_legs(tx)), _table(state_dir, BUSY_HOURS, ["address", "hour"]), state_dir)
+
+
+def read_address_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
+    return address_ops.sessions_of(_table(state_dir, BUSY_HOURS, ["address", "hour"]).read(spark))
+
+
 def run_daily_value(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:
     """Running exact Wei moved by non-zero transfers per UTC day."""
     agg = (tx.where(is_transfer() & F.col("block_timestamp").isNotNull())

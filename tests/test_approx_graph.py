@@ -1,5 +1,4 @@
 import bisect
-import math
 
 import pytest
 
@@ -120,11 +119,6 @@ def test_reciprocal_pairs_match_sql(spark, scale):
                        g.RECIPROCAL_TRANSFER_PAIRS_SQL, data_dir(scale))
 
 
-def test_std_error_formula():
-    # one sampled transfer of 10 at p = 0.5: sqrt(0.5 / 0.25 * 100)
-    assert math.isclose(math.sqrt((1 - 0.5) / 0.25 * 100), math.sqrt(200))
-
-
 def test_components_on_long_paths_and_hubs(spark):
     import datetime as dt
     import random

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import strict_decimal, strict_long
+from ledgerlens.sources import dumps
 from ledgerlens.sources.dumps import contract_time
 
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
@@ -75,3 +76,12 @@ def test_contract_times_match_python(spark, texts):
     got = df.select("t", F.unix_seconds(contract_time(F.col("t"))).alias("s")).collect()
     for row in got:
         assert row["s"] == _expected_time(row["t"]), row["t"]
+
+
+def test_a_line_break_at_the_end_is_no_part_of_a_number(spark):
+    ends = ["", "\r", "\n", "\u0085", " "]
+    rows = spark.createDataFrame([(f"12{end}",) for end in ends], "t string").select(strict_long("t"), strict_decimal("t")).collect()
+    assert [tuple(r) for r in rows] == [(12, 12)] + [(None, None)] * 4
+    lines = spark.createDataFrame([("scams/s.csv", 0, "7\r,Offline, 0xa"), ("scams/s.csv", 1, "7,Offline, 0xa")], "file string, line_no long, line string")
+    assert dumps.read_scams_csv(lines).count() == 1
+    assert [r.kind for r in dumps.route_mixed_records(lines).orderBy("line_no").collect()] == ["unknown", "scam"]

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import results
@@ -91,3 +92,11 @@ def test_layouts_round_trip_any_amount(spark):
             assert got == sorted((k, v) for k, v in rows), layout
 
     check()
+
+
+@pytest.mark.parametrize("layout, columns", [("totals", ("key", "value")), ("ranking", ("key", "value")), ("report", ("key", "value"))])
+def test_addresses_with_unusual_line_ends_read_back(spark, layout, columns):
+    names = ["a\u0085b", " ", "a ", "x\n\ry", "\u0085, 5"]
+    df = spark.createDataFrame([(i + 1, n, Decimal(i)) for i, n in enumerate(names)], "rank int, k string, v decimal(38,0)")
+    back = results.parse(results.render(df, layout, "k", "v"), layout).select(*columns).collect()
+    assert sorted(map(tuple, back)) == sorted((n, Decimal(i)) for i, n in enumerate(names))

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerlens.operators.graph import transfer_rings
+from ledgerlens.operators.graph import _on_circles, transfer_rings
 from ledgerlens.tables import TRANSACTIONS
 
 
@@ -58,3 +58,12 @@ def test_a_busy_address_closes_only_its_own_rings(spark):
     spokes = [p for i in range(300) for p in ((f"s{i}", "hub", 1000 * 2 ** (i % 40)), ("hub", f"t{i}", 1000 * 2 ** (i % 40)))]
     rows = transfer_rings(ledger(spark, [*spokes, ("t7", "s7", 1000 * 2 ** 7)])).collect()
     assert [(r.from_address, r.to_address, r.cycle_length) for r in rows] == [("hub", "t7", 3)]
+
+
+def test_equal_payments_without_a_circle_leave_nothing_to_search(spark):
+    names = [f"a{i:02}" for i in range(12)]
+    downhill = [(a, b, 100) for a, b in itertools.combinations(names, 2)]
+    pairs = spark.createDataFrame([(a, b, Decimal(v), 10) for a, b, v in downhill], "a string, b string, v decimal(38,0), band long")
+    assert _on_circles(pairs).count() == 0
+    back = pairs.union(spark.createDataFrame([("a02", "a00", Decimal(100), 11), ("a11", "a09", Decimal(9), 13)], pairs.schema))
+    assert {(r.a, r.b) for r in _on_circles(back).collect()} == {("a00", "a01"), ("a01", "a02"), ("a00", "a02"), ("a02", "a00")}
