@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import functools
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +23,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 from ledgerlens.session import saved
 
 HASHED_DIMS, AXES, AXIS_BITS = 4096, 3, 16
-#: Encoded words that a worker remembers at most.
-REMEMBERED_WORDS = 700_000
-#: Texts whose new words are encoded together.
-GROUP = 200
+#: Bytes of text that are encoded together, except for a single longer text.
+GROUP_BYTES = 16_000_000
+#: Words that the tokenizer gets in one line.
+LINE = 200
 #: Bytes of tokens after which a task hands on what it has packed.
 FLUSH_BYTES = 4_000_000
 
@@ -36,12 +35,13 @@ class WordEncoder:
     """Encodes texts with a lower-casing BPE tokenizer that marks the ends of words.
 
     Its tokens never reach across white space, so a text's ids are those of its words one
-    after another. The same words come up again and again: each is encoded once and
-    remembered. Words of plain lower-case letters, with or without a stop after them, skip
-    the tokenizer's normalising and splitting, which change nothing about them.
+    after another, and each word that a group of texts uses is encoded only once. Words of
+    plain lower-case letters, with or without a stop after them, skip the tokenizer's
+    normalising and splitting, which change nothing about them.
     """
 
-    PLAIN = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([.,]?)")
+    PLAIN = "^[a-z\u00df-\u00f6\u00f8-\u00ff]+[.,]?$"
+    STOPS = [".", ","]
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks in parallel
@@ -56,46 +56,42 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, bytes] = {}
-        self._remember([b".", b","])
-
-    def _remember(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, found))
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words that aren't known yet."""
-        stopped, stems, others = [], set(), []
-        for word in words:
-            if plain := self.PLAIN.fullmatch(word.decode()):
-                stem = plain[1].encode()
-                stems.add(stem)
-                if plain[2]:
-                    stopped.append((word, stem, plain[2].encode()))
-            else:
-                others.append(word)
-        self._remember(others)
-        new = [s for s in stems if s not in self.known]
-        lines = [new[i:i + 100] for i in range(0, len(new), 100)]
-        found = self.letters.encode_batch_fast([b" ".join(x).decode() for x in lines], add_special_tokens=False)
-        for line, encoding in zip(lines, found):
-            ids = np.array(encoding.ids, self.dtype)
-            ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.dtype.itemsize).tolist()
-            raw = ids.tobytes()
-            self.known.update(zip(line, (raw[i:j] for i, j in zip([0, *ends], ends))))
-        self.known.update((word, self.known[stem] + self.known[stop]) for word, stem, stop in stopped)
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        for at in range(0, len(texts), GROUP):
-            group = [t.encode(errors="replace").lower().split() if t else [] for t in texts[at:at + GROUP]]
-            if len(self.known) > REMEMBERED_WORDS:
-                self.forget()
-            self.learn({w for words in group for w in words if w not in self.known})
-            for words in group:
-                yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), self.dtype)
+
+    def _encoded(self, plain: pa.Array, others: list[str]) -> pa.ListArray:
+        """The ids of plain words, then of others."""
+        starts = np.append(np.arange(0, len(plain), LINE), len(plain)).astype(np.int32)
+        lines = pc.binary_join(pa.ListArray.from_arrays(starts, plain), " ").to_pylist() if len(plain) else []
+        found = self.letters.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.array([], self.dtype), *(np.array(x.ids, self.dtype) for x in found)])
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        rest = [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(others, add_special_tokens=False)]
+        ends = np.concatenate([[0], ends, len(ids) + np.cumsum([len(x) for x in rest])]).astype(np.int32)
+        return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([ids, *rest])))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's end."""
+        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary
+
+        # A word is one piece, or a plain one and a stop.
+        plain = pc.match_substring_regex(different, self.PLAIN)
+        stems = pc.utf8_rtrim(different.filter(plain), "".join(self.STOPS)).dictionary_encode()
+        others = different.filter(pc.invert(plain)).to_pylist()
+        pieces = self._encoded(stems.dictionary, self.STOPS + others)
+        plain, after = plain.to_numpy(zero_copy_only=False), len(stems.dictionary)
+        stop = np.select([pc.ends_with(different, s).to_numpy(zero_copy_only=False) & plain for s in self.STOPS], [0, 1], -1)
+        upto = np.concatenate([[0], np.cumsum(1 + (stop >= 0))]).astype(np.int32)
+        made_of = np.empty(upto[-1], np.int32)
+        made_of[upto[:-1][plain]] = stems.indices.to_numpy()
+        made_of[upto[:-1][~plain]] = after + len(self.STOPS) + np.arange(len(others))
+        made_of[upto[1:][stop >= 0] - 1] = after + stop[stop >= 0]
+
+        ids = pieces.take(pa.array(made_of))
+        by_word = pa.ListArray.from_arrays(pa.array(ids.offsets.to_numpy()[upto]), ids.values)
+        sizes = np.diff(by_word.offsets.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
+        return by_word.take(coded.indices).flatten().to_numpy(), ends[words.offsets.to_numpy()[1:] - words.offsets[0].as_py()]
 
 
 @functools.lru_cache(maxsize=1)
@@ -111,8 +107,10 @@ def _projection() -> np.ndarray:
 def curve_point(ids: np.ndarray) -> np.ndarray:
     """A document's hashed, damped token counts as a point with AXES whole coordinates."""
     buckets = (ids.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(20)
-    vector = np.sqrt(np.bincount(buckets, minlength=HASHED_DIMS))
-    spread = vector @ _projection() / max(1.0, np.linalg.norm(vector))
+    counts = np.bincount(buckets)
+    filled = np.flatnonzero(counts)
+    # The counts' roots, as a vector, are as long as the root of the number of tokens.
+    spread = np.sqrt(counts[filled]) @ _projection()[filled] / max(1.0, len(ids) ** 0.5)
     return np.minimum((1 << AXIS_BITS) / (1 + np.exp(-1.7 * spread)), (1 << AXIS_BITS) - 1).astype(np.int64)
 
 
@@ -147,15 +145,27 @@ def tokenised(docs: DataFrame, tokenizer_file: str, end_id: int, doc_id: str, te
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("ids binary, width int, tokens long, curve long")
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
-        ids = [np.append(x, np.array([end_id], encoder.dtype)) for x in encoder.encode(texts.tolist())]
-        points = np.array([curve_point(x) for x in ids]).reshape(-1, AXES)
-        return pd.DataFrame({"ids": [x.tobytes() for x in ids], "width": encoder.dtype.itemsize,
-                             "tokens": [len(x) for x in ids], "curve": hilbert_keys(points)})
-
-    return docs.select(F.col(doc_id).alias("doc_id"), encoded(F.col(text)).alias("e")).select("doc_id", "e.*")
+        width = encoder.dtype.itemsize
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
+            groups = np.flatnonzero(np.diff(np.cumsum(sizes) // GROUP_BYTES, prepend=-1, append=-1))
+            for at, upto in zip(groups, groups[1:]):
+                part = batch.slice(at, upto - at)
+                ids, ends = encoder.encode(part["text"])
+                ids = np.insert(ids, ends, end_id)
+                bounds = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])
+                points = np.array([curve_point(ids[i:j]) for i, j in zip(bounds, bounds[1:])]).reshape(-1, AXES)
+                raw = pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                    None, pa.py_buffer((bounds * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids))])
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], raw, pa.array(np.full(part.num_rows, width, np.int32)),
+                     pa.array(np.diff(bounds)), pa.array(hilbert_keys(points))], names=["doc_id", "ids", "width", "tokens", "curve"])
+
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(encoded, f"doc_id {id_type}, ids binary, width int, tokens long, curve long")
 
 
 class _Packed:
