@@ -90,15 +90,19 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, max_epochs: f
         "size": size, "repeats": F.col("whole") + (F.col("_bin") < F.col("_cut")).cast("long"),
         "part": F.lit(0).cast("long")})
 
-    # Documents of that bin are taken whole, in the order of a finer draw, until the words run out.
-    finer = (Window.partitionBy("_source").orderBy(F.xxhash64(*key, F.lit("part")), doc_id, F.xxhash64(text))
+    # Documents of that bin are taken whole, in the order of a finer draw, until the words run
+    # out. Only their ids and sizes are put in order, not their texts.
+    mine = saved(planned.where(F.col("_bin") == F.col("_cut")).withColumns(
+        {"size": size, "_row": F.monotonically_increasing_id(), "_draw": F.xxhash64(*key, F.lit("part")), "_text": F.xxhash64(text)}), "mixing")
+    finer = (Window.partitionBy("_source").orderBy("_draw", doc_id, "_text", "_row")
              .rowsBetween(Window.unboundedPreceding, 0))
-    left = F.col("_left") - F.col("_upto") + F.col("size")
-    taken_whole = (left > 0) & (F.col("size") <= left)
-    last = (planned.where(F.col("_bin") == F.col("_cut")).withColumn("size", size)
-            .withColumn("_upto", F.sum("size").over(finer))
-            .withColumns({"repeats": F.col("whole") + taken_whole.cast("long"),
-                          "part": F.when(taken_whole, 0).otherwise(F.greatest(left, F.lit(0))).cast("long")}))
+    left = F.col("_left") - F.sum("size").over(finer) + F.col("size")
+    left = mine.select("_source", doc_id, "_draw", "_text", "_row", "size", "_left").select("_row", left.alias("_words"))
+    words = F.col("_words")
+    taken_whole = (words > 0) & (F.col("size") <= words)
+    last = mine.join(left, "_row").withColumns({
+        "repeats": F.col("whole") + taken_whole.cast("long"),
+        "part": F.when(taken_whole, 0).otherwise(F.greatest(words, F.lit(0))).cast("long")})
     columns = [*drawn.drop("_bin").columns, *added]
     return others.select(*columns).unionByName(last.select(*columns))
 

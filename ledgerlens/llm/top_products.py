@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import saved
 
-BLOCK_ROWS = 16_384
+#: Rows of a block at most, and bytes of their values; long vectors make smaller blocks.
+BLOCK_ROWS, BLOCK_BYTES = 16_384, 1 << 24
 BLOCK_QUERIES = 256
 
 
@@ -133,10 +134,11 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     n_rows, dims = rows.agg(F.count("id"), F.coalesce(F.max(F.size("value")), F.lit(0))).first()
     n_asked, asked_dims = asked.agg(F.count("id"), F.coalesce(F.max(F.size("value")), F.lit(0))).first()
     dims = max(dims, asked_dims, 1)
-    index = _blocks(rows, BLOCK_ROWS, n_rows, dims, "block")
+    block_rows = max(64, min(BLOCK_ROWS, BLOCK_BYTES // (8 * dims)))
+    index = _blocks(rows, block_rows, n_rows, dims, "block")
     # Each block of queries goes to every block of the index, never row by row.
     batches = _blocks(asked, BLOCK_QUERIES, n_asked, dims, "batch").withColumn(
-        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, -(-n_rows // BLOCK_ROWS)) - 1).cast("long"))))
+        "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(1, -(-n_rows // block_rows)) - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -235,3 +235,13 @@ def test_vectors_that_cannot_take_part_are_left_out(spark):
     got = top_products.top_products(frame, frame.where("id = 0")).collect()
     assert [tuple(r) for r in got] == [(0, 1, 4, 32768), (0, 2, 5, 32768)]
     assert top_products.top_products(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_long_vectors_make_smaller_blocks_with_equal_results(monkeypatch, spark):
+    rng = np.random.default_rng(5)
+    values = rng.integers(-9, 9, (400, 6))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "id long, value array<long>")
+    asked = frame.where("id % 40 = 0")
+    whole = sorted(map(tuple, top_products.top_products(frame, asked).collect()))
+    monkeypatch.setattr(top_products, "BLOCK_BYTES", 64 * 8 * 6)
+    assert sorted(map(tuple, top_products.top_products(frame, asked).collect())) == whole
