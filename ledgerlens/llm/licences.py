@@ -20,7 +20,7 @@ from ledgerlens.llm.text import bind
 GRANT = (r"(?<!(?: not| never| longer| nor|n t) (?:be |been )?)"
          r"(?:(?:licensed|released|distributed|redistributed|available|published|provided|covered|shared|used"
          r"|modify it|modify this document) under|governed by|subject to|spdx license identifier"
-         r"|license visit https? (?:www )?creativecommons org licenses)"
+         r"|license visit https? (?:www )?creativecommons org licenses|(?<= )license(?= (?:mit|apache|bsd|isc|zlib|mpl|[al]?gpl|cc) ))"
          r" (?:the )?(?:same )?(?:terms (?:and conditions )?of )?(?:either |both )?(?:the |an? )?")
 #: What stands between two names of one grant, as in "the MIT and GPL licenses".
 LINK = r"(?: licenses?)?(?: and| or){1,2}(?: under)?(?: the| an?)? "
@@ -71,6 +71,8 @@ NAMES = {
     "BSL-name": ["boost software license 1 0", "bsl 1 0"],
     "ISC-name": ["isc license", "isc"],
     "Zlib-name": ["zlib license", "zlib libpng license", "zlib"],
+    "Artistic2-name": ["artistic license 2 0", "artistic 2 0"],
+    "OFL-name": ["sil open font license 1 1", "open font license 1 1", "ofl 1 1"],
     "CC0-name": ["cc0", "creative commons zero", "creative commons cc0"],
     "BSD2-name": ["bsd 2 clause", "2 clause bsd", "two clause bsd", "simplified bsd", "freebsd license"],
     "BSD3-name": ["bsd 3 clause", "3 clause bsd", "three clause bsd", "new bsd", "modified bsd", "revised bsd"],
@@ -99,6 +101,22 @@ SENTENCES = {
                         f"following {word}" for word in ("acknowledgement", "acknowledgment")],
     "BSD-names": [f"{may} be used to endorse or promote products derived from this software"
                   for may in ("may", "may not")],
+    "Zlib-grant": ["permission is granted to anyone to use this software for any purpose including commercial "
+                   "applications and to alter it and redistribute it freely"],
+    "Zlib-origin": ["the origin of this software must not be misrepresented"],
+    "Artistic2-text": ["the artistic license 2 0 copyright"],
+    "OFL-text": ["sil open font license 1 1 26 february 2007"],
+    "MIT-grant": ["permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                  "associated documentation files the software to deal in the software without restriction"],
+    "MPL2-text": ["mozilla public license 2 0 1 definitions"],
+    "EPL2-text": ["eclipse public license 2 0 the accompanying program is provided under the terms of this"],
+    "BSL-text": ["boost software license 1 0 august 17th 2003"],
+    "GPL1-text": ["gnu general public license 1 february 1989"],
+    "GPL2-text": ["gnu general public license 2 june 1991"],
+    "GPL3-text": ["gnu general public license 3 29 june 2007"],
+    "LGPL2.1-text": ["gnu lesser general public license 2 1 february 1999"],
+    "LGPL3-text": ["gnu lesser general public license 3 29 june 2007"],
+    "AGPL3-text": ["gnu affero general public license 3 19 november 2007"],
     "GPL-warranty": [HOPE],
 } | {f"{family}-warranty": [f"{HOPE} without even the implied warranty of merchantability or fitness for a particular "
                             f"purpose see the {name} for more details" for name in GNU[family][0]]
@@ -150,7 +168,9 @@ RULES = [
     (["Apache-name"], "Apache"),
     (["MIT-name", "MIT-conditions"], "MIT"),
     (["MIT-name"], "MIT"),
+    (["MIT-grant", "MIT-conditions"], "MIT"),
     (["MIT-conditions"], "MIT"),
+    (["MIT-grant"], "MIT"),
     (["BSD-grant", "BSD-source", "BSD-binary", "BSD-advertising"], "BSD-4-Clause"),
     (["BSD-grant", "BSD-source", "BSD-binary", "BSD-names"], "BSD-3-Clause"),
     (["BSD-grant", "BSD-source", "BSD-binary"], "BSD-2-Clause"),
@@ -169,12 +189,28 @@ RULES = [
     (["ISC-name"], "ISC"),
     (["ISC-grant"], "ISC"),
     (["Zlib-name"], "Zlib"),
+    (["Zlib-grant", "Zlib-origin"], "Zlib"),
+    (["Zlib-grant"], "Zlib"),
+    (["Artistic2-name"], "Artistic-2.0"),
+    (["Artistic2-text"], "Artistic-2.0"),
+    (["OFL-name", "OFL-text"], "OFL-1.1"),
+    (["OFL-name"], "OFL-1.1"),
+    (["OFL-text"], "OFL-1.1"),
+    (["MPL2-text"], "MPL-2.0"),
+    (["EPL2-text"], "EPL-2.0"),
+    (["BSL-text"], "BSL-1.0"),
+    (["GPL1-text"], "GPL-1.0"),
+    (["GPL2-text"], "GPL-2.0"),
+    (["GPL3-text"], "GPL-3.0"),
+    (["LGPL2.1-text"], "LGPL-2.1"),
+    (["LGPL3-text"], "LGPL-3.0"),
+    (["AGPL3-text"], "AGPL-3.0"),
     (["CC0-name"], "CC0-1.0"),
     (["Unlicense"], "Unlicense"),
     (["reserved"], "all-rights-reserved"),
 ] + [([name], name) for name in CC_NAMES]
 #: Every known sentence holds one of these words, so other texts need no lookup.
-CUES = "(?i)licen[sc]|redistribut|copyright|warranty|reserved|endorse|public domain|unencumbered"
+CUES = "(?i)licen[sc]|permission is|misrepresented|redistribut|copyright|warranty|reserved|endorse|public domain|unencumbered"
 
 
 def _by_words(*tables: dict[str, list[str]]) -> dict[str, str]:

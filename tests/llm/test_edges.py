@@ -245,3 +245,30 @@ def test_long_vectors_make_smaller_blocks_with_equal_results(monkeypatch, spark)
     whole = sorted(map(tuple, top_products.top_products(frame, asked).collect()))
     monkeypatch.setattr(top_products, "BLOCK_BYTES", 64 * 8 * 6)
     assert sorted(map(tuple, top_products.top_products(frame, asked).collect())) == whole
+
+
+def test_published_licence_texts_and_near_misses(spark):
+    texts = {
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to "
+        "alter it and redistribute it\nfreely, subject to the following restrictions:\n\n1. The origin of this software must "
+        "not be misrepresented; you must not\n   claim that you wrote the original software.": ["Zlib"],
+        "The Artistic License 2.0\n\nCopyright (c) 2000-2006, The Perl Foundation.": ["Artistic-2.0"],
+        "This is free software, licensed under:\n\n  The Artistic License 2.0": ["Artistic-2.0"],
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1.": ["OFL-1.1"],
+        "SIL OPEN FONT LICENSE Version 1.1 - 26 February 2007": ["OFL-1.1"],
+        "License: MIT": ["MIT"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": ["GPL-3.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991": ["GPL-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999": ["LGPL-2.1"],
+        "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007": ["AGPL-3.0"],
+        "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions": ["MPL-2.0"],
+        "Boost Software License - Version 1.0 - August 17th, 2003": ["BSL-1.0"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        "documentation files (the \"Software\"), to deal\nin the Software without restriction, including": ["MIT"],
+        "Permission is granted to anyone to use this car park.": [],
+        "Her driving license: mitigating facts were heard.": [],
+        "The artistic license of the poet knew no bounds in June 1991.": [],
+        "The origin of this software must not be misrepresented.": [],
+    }
+    found = licences.scan_licences(docs(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.licences for r in found} == dict(enumerate(texts.values()))
