@@ -4,6 +4,9 @@
     the batch jobs and streams that can be run
 ``python -m ledgerlens run JOB --data FOLDER --out FOLDER [--master URL]``
     compute one batch job over a folder of tables and write its outputs
+``python -m ledgerlens load --dumps FOLDER --into FOLDER``
+    load raw dump files that a ledger folder doesn't have yet, and print what
+    became of each file
 ``python -m ledgerlens stream NAME --source FOLDER --state FOLDER [--data FOLDER]``
     take in whatever new files the source folder holds, update the stream's
     state folder, and print the current result; run it again (or on a
@@ -40,6 +43,12 @@ def _streams():
     }
 
 
+def _print(result) -> None:
+    print(*result.columns, sep="\t")
+    for row in result.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens", description="Ledger analytics on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -49,6 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the <table>.parquet inputs")
     run.add_argument("--out", required=True, help="new folder for the outputs")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    load = sub.add_parser("load", help="load new dump files into a ledger folder")
+    load.add_argument("--dumps", required=True, help="folder with transactions/, blocks/, contracts/ and scams/")
+    load.add_argument("--into", required=True, help="the ledger's tables and report")
+    load.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     stream = sub.add_parser("stream", help="bring one stream up to date")
     stream.add_argument("name")
     stream.add_argument("--source", required=True, help="folder where new Parquet files arrive")
@@ -71,6 +84,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         from ledgerlens.plans.jobs import run_job
         run_job(spark, args.job, args.data, args.out)
+    elif args.command == "load":
+        from ledgerlens.sources import ledger
+        _print(ledger.load_files(spark, args.dumps, args.into))
     else:
         from ledgerlens import tables
         from ledgerlens.streaming import jobs
@@ -86,9 +102,7 @@ def main(argv: list[str] | None = None) -> int:
             start(spark, source, table, args.state)
             result = read(spark, args.state, table) if args.name == "top_contracts" \
                 else read(spark, args.state)
-        print(*result.columns, sep="\t")
-        for row in result.toLocalIterator():
-            print(*row, sep="\t")
+        _print(result)
     spark.stop()
     return 0
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import exact_mean, is_transfer, utc_instant, utc_month, wei_sum
@@ -73,3 +73,25 @@ def fork_period_comparison(tx: DataFrame, fork=FORK_START, days: int = 92) -> Da
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(counted.schema[c].dataType).alias(c)
     return periods.join(counted, "period", "left").select(
         "period", zero("tx_count"), zero("transfers"), zero("total_value"), "avg_gas_price", zero("senders"))
+
+
+def address_retention(tx: DataFrame) -> DataFrame:
+    """Of the addresses that first sent a transaction in a month, how many send in each later one.
+
+    Every month up to the ledger's last has a row for each earlier cohort, also where none of
+    its addresses was active. An address keeps one entry per month, so the busiest sender
+    costs no more than one that sends monthly; all else works on counts per pair of months.
+    """
+    senders = (_timed(tx).where(F.col("from_address").isNotNull()).groupBy("from_address")
+               .agg(F.collect_set(utc_month("block_timestamp")).alias("months")))
+    counts = (senders.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active")))
+    cohorts = counts.groupBy("cohort").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("seen"), F.max("month").alias("last"))
+    latest = F.max("last").over(Window.partitionBy())
+    every = F.sequence("cohort", "latest", F.expr("INTERVAL 1 MONTH"))
+    return (cohorts.withColumn("latest", latest)
+            .select("cohort", F.explode(every).alias("month"), "seen")
+            .select("cohort", "month", F.col("seen")[F.col("cohort")].alias("addresses"),
+                    F.coalesce(F.col("seen")[F.col("month")], F.lit(0)).alias("active"))
+            .withColumn("share", F.col("active") / F.col("addresses")))

@@ -23,20 +23,25 @@ def _days(prices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
 
 
-def prices_on(prices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """``day, price`` for each day from ``first`` to ``last``: the latest known price.
+def latest_prices(prices: DataFrame, days: DataFrame) -> DataFrame:
+    """``day, price`` for each of the distinct ``days``: the latest known price.
 
     The price is NULL before the first quote. A day quoted twice counts with its higher price.
     """
     quotes = (prices.where(F.col("price").isNotNull())
               .groupBy(utc_day("day").alias("day")).agg(F.max("price").alias("price")))
-    asked = _days(prices, first, last).withColumn("asked", F.lit(True))
+    asked = days.select("day", F.lit(True).alias("asked"))
     so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (asked.join(quotes, "day", "full")
             .withColumn("price", F.last("price", ignorenulls=True).over(so_far))
             .where("asked").select("day", "price"))
 
 
+def prices_on(prices: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The :func:`latest_prices` of each day from ``first`` to ``last``."""
+    return latest_prices(prices, _days(prices, first, last))
+
+
 def _price_of(day: dt.date) -> Column:
     """The price of one of the days in a table of days and prices, on every row."""
     return F.max(F.when(F.col("day") == F.lit(day), F.col("price"))).over(Window.partitionBy())

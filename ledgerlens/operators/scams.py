@@ -14,13 +14,15 @@ shuffled to attribute payments: one scan reduces the matching payments to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import utc_day, utc_month, wei_sum
 from ledgerlens.operators.common import bounded_broadcast
+from ledgerlens.operators.prices import WEI_PER_ETHER, latest_prices
 from ledgerlens.operators.topk import top_k
 from ledgerlens.session import checkpoint_root, saved
+from ledgerlens.tables import WEI
 
 OFFLINE = "Offline"
 
@@ -261,6 +263,12 @@ def scam_shutdown_correlation(tx: DataFrame, registry: DataFrame,
         F.when(varies, F.corr(x.cast("double"), F.col("y"))).alias("correlation"))
 
 
+def shut_scams(registry: DataFrame, ended: tuple[str, ...]) -> DataFrame:
+    """Per scam id: whether any of its rows has one of the statuses ``ended``."""
+    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
+    return registry.groupBy(F.col("id").alias("scam_id")).agg(F.max(status.isin(*ended)).alias("shut"))
+
+
 def scam_survival(tx: DataFrame, registry: DataFrame,
                   ended: tuple[str, ...] = ("offline", "inactive")) -> DataFrame:
     """Per category: the share of scams that still earn after so many days.
@@ -274,8 +282,7 @@ def scam_survival(tx: DataFrame, registry: DataFrame,
             .join(listed, tx["to_address"] == listed["address"]))
     lives = paid.groupBy("scam_id").agg(
         F.datediff(utc_day(F.max("block_timestamp")), utc_day(F.min("block_timestamp"))).alias("days"))
-    status = F.lower(F.regexp_replace("status", r"^\s+|\s+$", ""))
-    shut = registry.groupBy(F.col("id").alias("scam_id")).agg(F.max(status.isin(*ended)).alias("shut"))
+    shut = shut_scams(registry, ended)
     counts = (lives.join(scam_categories(registry), "scam_id").join(shut, "scam_id").groupBy("category", "days")
               .agg(F.count(F.lit(1)).alias("scams"), F.count_if("shut").alias("ended")))
     longer = Window.partitionBy("category").orderBy(F.desc("days"))
@@ -283,3 +290,40 @@ def scam_survival(tx: DataFrame, registry: DataFrame,
     return (counts.withColumn("at_risk", F.sum("scams").over(longer)).where("ended > 0")
             .withColumn("survival", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
             .select("category", "days", "at_risk", "ended", "survival"))
+
+
+def scam_report(tx: DataFrame, registry: DataFrame, prices: DataFrame,
+                closed: tuple[str, ...] = ("offline", "inactive")) -> DataFrame:
+    """Per known scam: its victims, its income in Wei and dollars, when it earned, if it is closed.
+
+    Scams that were never paid have a row of zeros. A victim is a paying address; repeat
+    victims have paid another scam too. Dollars follow the latest price up to each payment's
+    day; payments without a time or price add none. One scan of the ledger gives sums per
+    scam, victim and day, on which everything else works.
+    """
+    listed = bounded_broadcast(owners_of(registry), known_rows=owner_bound(registry))
+    ts = F.col("block_timestamp")
+    paid = saved(tx.where(F.col("value") > 0).join(listed, tx["to_address"] == listed["address"])
+                 .groupBy("scam_id", "from_address", utc_day(ts).alias("day"))
+                 .agg(F.count(F.lit(1)).alias("payments"), wei_sum("value").alias("total_value"),
+                      F.min(ts).alias("first_payment"), F.max(ts).alias("last_payment")), "scam-victims")
+    days = latest_prices(prices, paid.where(F.col("day").isNotNull()).select("day").distinct())
+    usd = F.col("total_value").cast("double") / WEI_PER_ETHER * F.col("price").cast("double")
+    victims = (paid.join(days, "day", "left").groupBy("scam_id", "from_address")
+               .agg(F.sum("payments").alias("payments"), F.sum("total_value").alias("total_value"),
+                    F.min("first_payment").alias("first_payment"), F.max("last_payment").alias("last_payment"),
+                    F.sum(usd).alias("loss_usd"))
+               .withColumn("repeats", F.count(F.lit(1)).over(Window.partitionBy("from_address")) > 1))
+    sums = victims.groupBy("scam_id").agg(
+        F.count("from_address").alias("victims"), F.count_if("repeats").alias("repeat_victims"),
+        F.sum("payments").alias("payments"), F.sum("total_value").cast(WEI).alias("total_value"),
+        F.min("first_payment").alias("first_payment"), F.max("last_payment").alias("last_payment"),
+        F.sum("loss_usd").alias("loss_usd"))
+    known = scam_categories(registry).join(shut_scams(registry, closed), "scam_id")
+
+    def or_none(c: str) -> Column:
+        return F.coalesce(c, F.lit(0).cast(sums.schema[c].dataType)).alias(c)
+    return known.join(sums, "scam_id", "left").select(
+        "scam_id", "category", F.coalesce("shut", F.lit(False)).alias("closed"), or_none("victims"),
+        or_none("repeat_victims"), or_none("payments"), or_none("total_value"), "first_payment", "last_payment",
+        or_none("loss_usd"))

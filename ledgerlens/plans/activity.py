@@ -72,6 +72,11 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.monthly_summary(tables.transactions(spark, data_dir))
 
 
+def address_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the addresses that began in a month, how many are active in each later one."""
+    return act.address_retention(tables.transactions(spark, data_dir))
+
+
 _TX_COLUMNS = "block_number, from_address, to_address, value, gas, gas_price, block_timestamp"
 _FORK = "block_timestamp >= TIMESTAMPTZ '2017-10-16 00:00:00+00' AND block_timestamp < TIMESTAMPTZ '2018-01-16 00:00:00+00'"
 
@@ -149,3 +154,15 @@ SELECT {utc_month_sql('block_timestamp')} AS month, COUNT(*) AS tx_count,
          / nullif(COUNT(*) FILTER (WHERE {TRANSFER}), 0) AS avg_gas_price
 FROM eth_transactions WHERE block_timestamp IS NOT NULL GROUP BY 1
 """
+
+ADDRESS_RETENTION_SQL = f"""
+WITH sent AS (SELECT DISTINCT from_address, {utc_month_sql('block_timestamp')} AS month
+              FROM eth_transactions WHERE block_timestamp IS NOT NULL AND from_address IS NOT NULL),
+begun AS (SELECT from_address, MIN(month) AS cohort FROM sent GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS addresses FROM begun GROUP BY 1),
+months AS (SELECT cohort, addresses, CAST(unnest(generate_series(cohort, (SELECT MAX(month) FROM sent), INTERVAL 1 MONTH)) AS DATE) AS month
+           FROM sizes),
+seen AS (SELECT cohort, month, COUNT(*) AS active FROM sent JOIN begun USING (from_address) GROUP BY 1, 2)
+SELECT m.cohort, m.month, m.addresses, coalesce(s.active, 0) AS active, coalesce(s.active, 0) / m.addresses AS share
+FROM months m LEFT JOIN seen s ON s.cohort = m.cohort AND s.month = m.month
+"""

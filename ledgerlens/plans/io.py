@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
 from ledgerlens.operators import contracts as contract_ops
-from ledgerlens.sources import dumps, registry, results
+from ledgerlens.session import scratch_dir
+from ledgerlens.sources import dumps, ledger, registry, results
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +52,11 @@ def contract_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.contract_features_csv(results.render(features, "features"))
 
 
+def load_ledger_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all dump lines into the tables of a new ledger; what became of each file."""
+    return ledger.load(tables.dump_lines(spark, data_dir), scratch_dir(spark, "ledger"))
+
+
 _INT = "[+-]?[0-9]+"
 
 
@@ -134,3 +140,27 @@ SELECT entry_address, id, status,
        || coalesce(array_to_string(list_transform(addresses, lambda a: ', ' || a), ''), '') AS line
 FROM ({_ENTRIES})
 """
+
+
+def _loaded_sql(read_sql: str, columns: list[str]) -> str:
+    """Loaded lines, and whether a field with text gave no value (NULL for columns not tested)."""
+    lost = " OR ".join(f"(r.{c} IS NULL AND coalesce(s.f[{i + 1}], '') <> '')" for i, c in enumerate(columns) if c)
+    return f"SELECT r.file, r.line_no, {lost} AS damaged FROM ({read_sql}) r JOIN ({_SPLIT}) s USING (file, line_no)"
+
+
+LOAD_LEDGER_DUMPS_SQL = f"""
+WITH loaded AS (
+  {_loaded_sql(READ_TRANSACTIONS_SQL, ["block_number", "from_address", "", "value", "gas", "gas_price", "block_timestamp"])}
+  UNION ALL {_loaded_sql(READ_BLOCKS_SQL, [f.name for f in tables.BLOCKS])}
+  UNION ALL {_loaded_sql(READ_CONTRACTS_SQL, [f.name for f in tables.CONTRACTS])}
+  UNION ALL {_loaded_sql(READ_SCAMS_CSV_SQL, ["id", "status"])}),
+headers AS (SELECT * FROM (VALUES ('transactions', 'block_number'), ('blocks', 'number'), ('contracts', 'address'),
+                                  ('scams', 'id')) h(kind, header)),
+lines AS (SELECT s.file, coalesce(h.kind, 'unknown') AS kind, l.file IS NOT NULL AS loaded,
+                 l.file IS NULL AND coalesce(s.f[1] = h.header, false) AS header, coalesce(l.damaged, false) AS damaged
+          FROM ({_SPLIT}) s LEFT JOIN headers h ON starts_with(s.file, h.kind || '/')
+          LEFT JOIN loaded l ON l.file = s.file AND l.line_no = s.line_no)
+SELECT file, kind, COUNT(*) AS lines, COUNT(*) FILTER (WHERE loaded) AS loaded, COUNT(*) FILTER (WHERE header) AS headers,
+       COUNT(*) FILTER (WHERE NOT loaded AND NOT header) AS refused, COUNT(*) FILTER (WHERE damaged) AS damaged
+FROM lines GROUP BY 1, 2
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import tables
 from ledgerlens.operators import scams as ops
-from ledgerlens.operators import trail
+from ledgerlens.operators import suspects, trail
 from ledgerlens.plans.sqlparts import utc_day_sql, utc_month_sql
 
 
@@ -157,6 +157,17 @@ def scam_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
                                   ops.owners_of(tables.scam_registry(spark, data_dir)))
 
 
+def scam_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims, income and dates of every known scam."""
+    return ops.scam_report(*_inputs(spark, data_dir), tables.prices(spark, data_dir))
+
+
+def suspected_scam_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each paid address behaves like known scam addresses."""
+    tx, registry = _inputs(spark, data_dir)
+    return suspects.suspected_scam_addresses(tx, ops.owners_of(registry))
+
+
 SCAM_MONTHLY_REVENUE_SQL = _monthly_sql(f"SELECT scam_id FROM ({TOP_SCAMS_SQL})")
 
 SCAM_CUMULATIVE_REVENUE_SQL = f"""
@@ -236,3 +247,21 @@ SELECT category, days, at_risk, ended,
        product(1 - ended / at_risk) OVER (PARTITION BY category ORDER BY days) AS survival
 FROM risks WHERE ended > 0
 """
+
+SCAM_REPORT_SQL = f"""
+WITH paid AS (SELECT o.scam_id, t.from_address, t.value, t.block_timestamp, {utc_day_sql('t.block_timestamp')} AS day
+              FROM eth_transactions t JOIN ({SCAM_ADDRESS_OWNERS_SQL}) o ON o.address = t.to_address WHERE t.value > 0),
+quotes AS (SELECT {utc_day_sql('day')} AS day, price FROM eth_prices WHERE price IS NOT NULL),
+sums AS (SELECT scam_id, COUNT(*) AS payments, CAST(SUM(value) AS DECIMAL(38,0)) AS total_value, MIN(block_timestamp) AS first_payment,
+                MAX(block_timestamp) AS last_payment, SUM(CAST(value AS DOUBLE) / 1e18 * CAST(price AS DOUBLE)) AS loss_usd
+         FROM paid ASOF LEFT JOIN quotes ON paid.day >= quotes.day GROUP BY 1),
+victims AS (SELECT scam_id, COUNT(*) AS victims, COUNT(*) FILTER (WHERE scams > 1) AS repeat_victims
+            FROM (SELECT scam_id, from_address, COUNT(*) OVER (PARTITION BY from_address) AS scams
+                  FROM (SELECT DISTINCT scam_id, from_address FROM paid)) GROUP BY 1)
+SELECT r.id AS scam_id, arg_min(r.category, r.entry_address) AS category,
+       bool_or(lower(regexp_replace(r.status, '^\\s+|\\s+$', '', 'g')) IN ('offline', 'inactive')) AS closed,
+       coalesce(any_value(v.victims), 0) AS victims, coalesce(any_value(v.repeat_victims), 0) AS repeat_victims,
+       coalesce(any_value(s.payments), 0) AS payments, coalesce(any_value(s.total_value), 0) AS total_value,
+       any_value(s.first_payment) AS first_payment, any_value(s.last_payment) AS last_payment, coalesce(any_value(s.loss_usd), 0) AS loss_usd
+FROM scam_registry r LEFT JOIN sums s ON s.scam_id = r.id LEFT JOIN victims v ON v.scam_id = r.id GROUP BY r.id
+"""

@@ -67,6 +67,17 @@ def transaction_lines(lines: DataFrame, prefix: str = "transactions/") -> DataFr
     return rows.withColumn("reason", reason)
 
 
+def transaction_columns(null_tokens=NULL_TOKENS) -> list[Column]:
+    """The typed values of a transaction line, in the order of its fields."""
+    return [strict_long(_field(0)).alias("block_number"),
+            _field(1).alias("from_address"),
+            _recipient(_field(2), null_tokens).alias("to_address"),
+            strict_decimal(_field(3)).alias("value"),
+            strict_long(_field(4)).alias("gas"),
+            strict_long(_field(5)).alias("gas_price"),
+            _epoch_seconds(_field(6)).alias("block_timestamp")]
+
+
 def read_transactions(lines: DataFrame, null_tokens=NULL_TOKENS,
                       prefix: str = "transactions/") -> DataFrame:
     """Typed transactions from dump lines: 7 fields, header dropped, bad fields NULL.
@@ -76,15 +87,7 @@ def read_transactions(lines: DataFrame, null_tokens=NULL_TOKENS,
     recipient written ``null`` or left empty becomes NULL.
     """
     kept = transaction_lines(lines, prefix).where(F.col("reason").isNull())
-    return kept.select(
-        "file", "line_no",
-        strict_long(_field(0)).alias("block_number"),
-        _field(1).alias("from_address"),
-        _recipient(_field(2), null_tokens).alias("to_address"),
-        strict_decimal(_field(3)).alias("value"),
-        strict_long(_field(4)).alias("gas"),
-        strict_long(_field(5)).alias("gas_price"),
-        _epoch_seconds(_field(6)).alias("block_timestamp"))
+    return kept.select("file", "line_no", *transaction_columns(null_tokens))
 
 
 def transactions_quarantine(lines: DataFrame, prefix: str = "transactions/") -> DataFrame:
@@ -100,6 +103,19 @@ def block_lines(lines: DataFrame, prefix: str = "blocks/") -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def block_columns() -> list[Column]:
+    """The typed values of a block line, in the order of its fields."""
+    return [strict_long(_field(0)).alias("number"),
+            _field(1).alias("hash"),
+            _field(2).alias("miner"),
+            strict_decimal(_field(3)).alias("difficulty"),
+            strict_long(_field(4)).alias("size"),
+            strict_long(_field(5)).alias("gas_limit"),
+            strict_long(_field(6)).alias("gas_used"),
+            _epoch_seconds(_field(7)).alias("timestamp"),
+            strict_long(_field(8)).alias("transaction_count")]
+
+
 def read_blocks(lines: DataFrame, prefix: str = "blocks/") -> DataFrame:
     """Typed blocks from dump lines of 9 fields whose size is an integer.
 
@@ -107,17 +123,7 @@ def read_blocks(lines: DataFrame, prefix: str = "blocks/") -> DataFrame:
     plain integers become NULL.
     """
     kept = block_lines(lines, prefix).where(F.col("reason").isNull())
-    return kept.select(
-        "file", "line_no",
-        strict_long(_field(0)).alias("number"),
-        _field(1).alias("hash"),
-        _field(2).alias("miner"),
-        strict_decimal(_field(3)).alias("difficulty"),
-        strict_long(_field(4)).alias("size"),
-        strict_long(_field(5)).alias("gas_limit"),
-        strict_long(_field(6)).alias("gas_used"),
-        _epoch_seconds(_field(7)).alias("timestamp"),
-        strict_long(_field(8)).alias("transaction_count"))
+    return kept.select("file", "line_no", *block_columns())
 
 
 def blocks_quarantine(lines: DataFrame, prefix: str = "blocks/") -> DataFrame:
@@ -150,16 +156,19 @@ def contract_lines(lines: DataFrame, prefix: str = "contracts/") -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
+def contract_columns() -> list[Column]:
+    """The typed values of a contract line, in the order of its fields."""
+    return [_field(0).alias("address"),
+            _flag(_field(1)).alias("is_erc20"),
+            _flag(_field(2)).alias("is_erc721"),
+            strict_long(_field(3)).alias("block_number"),
+            contract_time(_field(4)).alias("block_timestamp")]
+
+
 def read_contracts(lines: DataFrame, prefix: str = "contracts/") -> DataFrame:
     """Typed contracts from dump lines of 5 fields; repeats kept, bad times NULL."""
     kept = contract_lines(lines, prefix).where(F.col("reason").isNull())
-    return kept.select(
-        "file", "line_no",
-        _field(0).alias("address"),
-        _flag(_field(1)).alias("is_erc20"),
-        _flag(_field(2)).alias("is_erc721"),
-        strict_long(_field(3)).alias("block_number"),
-        contract_time(_field(4)).alias("block_timestamp"))
+    return kept.select("file", "line_no", *contract_columns())
 
 
 def contracts_quarantine(lines: DataFrame, prefix: str = "contracts/") -> DataFrame:
@@ -168,6 +177,18 @@ def contracts_quarantine(lines: DataFrame, prefix: str = "contracts/") -> DataFr
             .select("file", "line_no", "line", "reason"))
 
 
+def scam_lines(lines: DataFrame, prefix: str = "scams/") -> DataFrame:
+    return _of_kind(lines, prefix).withColumn("reason", F.when(~_field(0).rlike(r"^[0-9]+\z"), "id"))
+
+
+def scam_columns() -> list[Column]:
+    """The typed values of a registry line: id, status and all addresses after them."""
+    addresses = F.filter(
+        F.transform(F.slice(F.col("f"), 3, F.size("f")), lambda a: F.replace(a, F.lit(" "), F.lit(""))),
+        lambda a: a != "")
+    return [_field(0).try_cast("long").alias("id"), _field(1).alias("status"), addresses.alias("addresses")]
+
+
 def read_scams_csv(lines: DataFrame, prefix: str = "scams/") -> DataFrame:
     """Ragged registry lines ``id,status, addr, ...`` as id, status and addresses.
 
@@ -175,12 +196,7 @@ def read_scams_csv(lines: DataFrame, prefix: str = "scams/") -> DataFrame:
     dropped. Addresses start at the third field; every space is removed from
     them and empty ones are dropped.
     """
-    rows = _of_kind(lines, prefix).where(_field(0).rlike(r"^[0-9]+\z"))
-    addresses = F.filter(
-        F.transform(F.slice(F.col("f"), 3, F.size("f")), lambda a: F.replace(a, F.lit(" "), F.lit(""))),
-        lambda a: a != "")
-    return rows.select("file", "line_no", _field(0).try_cast("long").alias("id"),
-                       _field(1).alias("status"), addresses.alias("addresses"))
+    return scam_lines(lines, prefix).where(F.col("reason").isNull()).select("file", "line_no", *scam_columns())
 
 
 def route_mixed_records(lines: DataFrame) -> DataFrame:
