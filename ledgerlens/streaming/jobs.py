@@ -201,6 +201,9 @@ def read_top_contracts(spark: SparkSession, state_dir: str, contracts: DataFrame
 
 # -- round trips and alerts ---------------------------------------------------
 
+#: Batches of legs that are merged into one folder, and so on with the merged ones.
+MERGE_EVERY = 16
+
 LEGS = T.StructType([T.StructField("address", T.StringType()), T.StructField("direction", T.StringType()),
                      T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
                      T.StructField("block_number", T.LongType()), T.StructField("chunk", T.LongType()),
@@ -216,7 +219,8 @@ CYCLES = T.StructType([T.StructField("address", T.StringType()), T.StructField("
                        T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI),
                        T.StructField("timed_legs", T.LongType())])
 ALERTS = T.StructType([T.StructField("address", T.StringType()), T.StructField("cycles", T.LongType()),
-                       T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI)])
+                       T.StructField("total_in", tables.WEI), T.StructField("total_out", tables.WEI),
+                       T.StructField("alerted_in_batch", T.LongType())])
 
 
 def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycles: int = 11,
@@ -230,12 +234,13 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
     touched addresses are then stitched again from their chunk summaries - a
     few rows per active hour, even for an exchange - and their counts upserted.
     An address that meets the cycle and balance tests for the first time is
-    alerted.
+    alerted. Past legs and alerts are merged as they grow, so a batch opens few
+    folders however long the stream has run.
     """
-    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["month"])
+    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["month"], merge_every=MERGE_EVERY)
     summaries = KeyedTable(_state(state_dir, "chunks"), SUMMARIES, ["address", "chunk"])
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"])
-    alerts = BatchLog(_state(state_dir, "alerts"), ALERTS)
+    alerts = KeyedTable(_state(state_dir, "alerts"), ALERTS, ["address"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new_legs = (wash_ops.ledger_legs(batch)
@@ -267,8 +272,9 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
                 (F.col("timed_legs") > 0) & (F.col("cycles") >= min_cycles)
                 & (F.col("total_out") * F.lit(100 - tolerance_pct) < scaled_in)
                 & (scaled_in < F.col("total_out") * F.lit(100 + tolerance_pct)))
-            earlier = alerts.read(spark, last=batch_id - 1).select("address")
-            alerts.write(passing.join(earlier, "address", "left_anti"), batch_id)
+            earlier = alerts.read(spark, upto=batch_id - 1, only=passing.select("address")).select("address")
+            alerts.upsert(passing.join(earlier, "address", "left_anti")
+                          .withColumn("alerted_in_batch", F.lit(batch_id).cast("long")), batch_id)
         finally:
             updated.unpersist()
 
@@ -283,9 +289,4 @@ def read_round_trip_counts(spark: SparkSession, state_dir: str) -> DataFrame:
 
 def read_wash_alerts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Each alerted address once, with the batch that first flagged it."""
-    log = BatchLog(_state(state_dir, "alerts"), ALERTS).read(spark)
-    first = log.groupBy("address").agg(F.min_by(F.struct("cycles", "total_in", "total_out", "batch_id"),
-                                                 "batch_id").alias("a"))
-    return first.select("address", F.col("a.cycles").alias("cycles"),
-                        F.col("a.total_in").alias("total_in"), F.col("a.total_out").alias("total_out"),
-                        F.col("a.batch_id").alias("alerted_in_batch"))
+    return KeyedTable(_state(state_dir, "alerts"), ALERTS, ["address"]).read(spark)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,50 +25,62 @@ class BatchLog:
     ``partition_by`` names columns of the schema that also partition each
     batch's folder (for example a day), so readers that filter on them skip
     the other folders.
+
+    With ``merge_every`` set to m, every m batches are also written together, as are every
+    m of those, and so on. Readers take the longest merged runs there are, so they open a
+    number of folders that grows with the logarithm of the number of batches.
     """
 
-    def __init__(self, path: str, schema: T.StructType, partition_by: list[str] | None = None):
+    def __init__(self, path: str, schema: T.StructType, partition_by: list[str] | None = None,
+                 merge_every: int | None = None):
         self.path = path
+        self.merged = os.path.join(path, "merged")
         self.schema = schema
         self.partition_by = partition_by or []
+        self.merge_every = merge_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        target = os.path.join(self.path, f"batch_id={int(batch_id)}", f"attempt={uuid.uuid4().hex}")
-        writer = df.select(*self.schema.fieldNames()).write
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(target)
-
-    def attempts(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> dict[int, str]:
-        """The folder read for each batch from ``first`` to ``last``: its smallest complete attempt.
-
-        Only attempts whose write committed (a ``_SUCCESS`` marker) count, so
-        a write cut short by a failure is never read. This is a listing of
-        folders; no data is read.
+        self._save(df.select(*self.schema.fieldNames()), os.path.join(self.path, f"batch_id={int(batch_id)}"))
+        size = self.merge_every
+        while size and (batch_id + 1) % size == 0:
+            first = batch_id + 1 - size
+            self._save(self.read(df.sparkSession, first, batch_id), os.path.join(self.merged, f"size={size}", f"first={first}"))
+            size *= self.merge_every
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
+        writer.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
+
+    def folders(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> tuple[list[str], list[str]]:
+        """The folders that hold each batch from ``first`` to ``last`` once: of single batches, of merged runs.
+
+        This is a listing of folders; no data is read.
         """
-        chosen = {}
-        for batch_dir in _list_dirs(spark, self.path):
-            name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
-            if not name.startswith("batch_id="):
+        batches = _numbered(spark, self.path, "batch_id")
+        runs = {size: _numbered(spark, folder, "first") for size, folder in _numbered(spark, self.merged, "size").items()}
+        single, merged, covered = [], [], -1
+        for batch in sorted(batches):
+            if batch <= covered or (first is not None and batch < first) or (last is not None and batch > last):
                 continue
-            batch = int(name.split("=", 1)[1])
-            if (first is not None and batch < first) or (last is not None and batch > last):
-                continue
-            complete = sorted(a for a in _list_dirs(spark, batch_dir)
-                              if _exists(spark, a.rstrip("/") + "/_SUCCESS"))
-            if complete:
-                chosen[batch] = complete[0]
-        return chosen
+            for size in sorted(runs, reverse=True):
+                fits = batch in runs[size] and (last is None or batch + size - 1 <= last)
+                if fits and (run := _complete(spark, runs[size][batch])):
+                    merged.append(run)
+                    covered = batch + size - 1
+                    break
+            else:
+                if attempt := _complete(spark, batches[batch]):
+                    single.append(attempt)
+        return single, merged
 
     def read(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
         """Every batch from ``first`` to ``last`` (inclusive) once, with its ``batch_id``."""
-        full = T.StructType(list(self.schema.fields) + [
-            T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
-        folders = [folder for _, folder in sorted(self.attempts(spark, first, last).items())]
-        if not folders:
-            return spark.createDataFrame([], full).drop("attempt")
-        return (spark.read.schema(full).option("basePath", self.path).parquet(*folders)
-                .drop("attempt"))
+        full = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
+        names = full.fieldNames()
+        single, merged = self.folders(spark, first, last)
+        parts = [spark.read.schema(full).option("basePath", base).parquet(*folders).select(*names)
+                 for base, folders in ((self.path, single), (self.merged, merged)) if folders]
+        return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], full)
 
 
 class KeyedTable:
@@ -95,19 +108,11 @@ class KeyedTable:
             self.read(spark, upto=batch_id).write.parquet(target)
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
-        best = None
-        for upto_dir in _list_dirs(spark, self.snapshots):
-            name = upto_dir.rsplit("/", 1)[-1]
-            if not name.startswith("upto="):
-                continue
-            n = int(name.split("=", 1)[1])
-            if upto is not None and n > upto:
-                continue
-            complete = sorted(a for a in _list_dirs(spark, upto_dir)
-                              if _exists(spark, os.path.join(a, "_SUCCESS")))
-            if complete and (best is None or n > best[0]):
-                best = (n, complete[0])
-        return best
+        found = _numbered(spark, self.snapshots, "upto")
+        for n in sorted(found, reverse=True):
+            if (upto is None or n <= upto) and (attempt := _complete(spark, found[n])):
+                return n, attempt
+        return None
 
     def read(self, spark: SparkSession, upto: int | None = None,
              only: DataFrame | None = None) -> DataFrame:
@@ -130,6 +135,20 @@ class KeyedTable:
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])
 
 
+def _numbered(spark: SparkSession, path: str, name: str) -> dict[int, str]:
+    """The folders ``<name>=<number>`` of ``path`` by their number."""
+    found = (folder.rstrip("/").rsplit("/", 1)[-1].split("=", 1) + [folder] for folder in _list_dirs(spark, path))
+    return {int(f[1]): f[2] for f in found if f[0] == name}
+
+
+def _complete(spark: SparkSession, folder: str) -> str | None:
+    """The smallest attempt in ``folder`` whose write committed, as its ``_SUCCESS`` marker tells.
+
+    A write cut short by a failure is never read.
+    """
+    return next((a for a in sorted(_list_dirs(spark, folder)) if _exists(spark, os.path.join(a, "_SUCCESS"))), None)
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (none when it does not exist)."""
     if not _exists(spark, path):

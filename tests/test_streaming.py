@@ -139,3 +139,34 @@ def test_keyed_table_snapshots_keep_latest_values(spark, tmp_out):
     table.upsert(spark.createDataFrame([("k0", 999)], schema), 8)
     expected["k0"] = 999
     assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
+
+
+def test_merged_batches_are_read_once(spark, tmp_out):
+    from ledgerlens.streaming.sinks import BatchLog
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("part", T.LongType())])
+    log = BatchLog(os.path.join(tmp_out, "log"), schema, partition_by=["part"], merge_every=3)
+
+    def held(first=None, last=None):
+        return sorted((r.batch_id, r.v, r.part) for r in log.read(spark, first, last).collect())
+
+    rows = lambda b: spark.createDataFrame([(b * 10, b % 2), (b * 10 + 1, 7)], schema).coalesce(1)
+    want = lambda first, last: sorted((b, v, p) for b in range(first, last + 1) for v, p in ((b * 10, b % 2), (b * 10 + 1, 7)))
+    for batch in range(14):
+        log.write(rows(batch), batch)
+        if batch in (8, 11):  # a batch that is replayed after a failure changes nothing
+            log.write(rows(batch), batch)
+    assert held() == want(0, 13) and held(2, 10) == want(2, 10) and held(last=7) == want(0, 7)
+    single, merged = log.folders(spark)
+    assert len(single) == 2 and len(merged) == 2  # 0 to 8, 9 to 11, 12 and 13
+    # A merge that was cut short is not read; the runs below it are.
+    for run in os.listdir(os.path.join(tmp_out, "log", "merged", "size=9", "first=0")):
+        os.remove(os.path.join(tmp_out, "log", "merged", "size=9", "first=0", run, "_SUCCESS"))
+    assert len(log.folders(spark)[1]) == 4 and held() == want(0, 13)
+
+
+def test_round_trips_over_merged_batches(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
+    test_round_trips_reorder_late_legs(spark, tmp_out)
+    assert os.listdir(os.path.join(tmp_out, "state", "legs", "merged"))
