@@ -4,9 +4,10 @@ Components are found with the alternating large-star / small-star method
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014),
 which needs O(log^2 n) rounds of joins and aggregations. Every round's edges and
 each node's smallest neighbour are written to the shared checkpoint folder, so
-lineage stays short and a lost executor costs one step. Reading the smallest
-neighbours back from files also leaves both join sides free to be split, which
-adaptive execution needs to spread a hub with millions of neighbours.
+lineage stays short and a lost executor costs one step. Files that the next step
+has replaced are deleted. Reading the smallest neighbours back from files also
+leaves both join sides free to be split, which adaptive execution needs to spread
+a hub with millions of neighbours.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions import is_transfer, wei_sum
 from ledgerlens.operators.cycles import strong_components
-from ledgerlens.session import saved
+from ledgerlens.session import forget, saved
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -35,8 +36,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
     nb = _neighbours(edges)
     smallest = saved(nb.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m")),
                      "components")
-    return (nb.where(F.col("dst") > F.col("src")).join(smallest, "src")
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst")))
+    moved = saved(nb.where(F.col("dst") > F.col("src")).join(smallest, "src")
+                  .select(F.col("dst").alias("src"), F.col("m").alias("dst")), "components")
+    forget(smallest)
+    return moved
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -46,7 +49,9 @@ def _small_star(edges: DataFrame) -> DataFrame:
     joined = oriented.join(smallest, "u")
     out = (joined.select(F.col("v").alias("src"), F.col("m").alias("dst"))
            .unionByName(smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))))
-    return out.where(F.col("src") != F.col("dst")).distinct()
+    moved = saved(out.where(F.col("src") != F.col("dst")).distinct(), "components")
+    forget(smallest)
+    return moved
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -74,7 +79,10 @@ def component_labels(edges: DataFrame) -> DataFrame:
     current = saved(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
                     "components")
     while not _is_star_forest(current):
-        current = saved(_small_star(saved(_large_star(current), "components")), "components")
+        larger = _large_star(current)
+        forget(current)
+        current = _small_star(larger)
+        forget(larger)
     return current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
 
 

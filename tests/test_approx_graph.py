@@ -143,3 +143,18 @@ def test_components_on_long_paths_and_hubs(spark):
     assert got == _union_find_components(edges, vertices)
     empty = spark.createDataFrame([], schema)
     assert gops.transfer_graph_components(empty).count() == 0
+
+
+def test_component_rounds_leave_only_their_result(spark):
+    import glob
+    import os
+
+    from ledgerlens.operators.graph import component_labels
+    from ledgerlens.session import checkpoint_root
+
+    written = lambda: set(glob.glob(os.path.join(checkpoint_root(spark), "components-*")))
+    before = written()
+    path = spark.range(20).selectExpr("id AS src", "id + 1 AS dst")
+    labels = component_labels(path)
+    assert len(written() - before) == 1
+    assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(1, 21)}
