@@ -138,3 +138,10 @@ def test_lookalikes_with_many_copies(spark):
     want = brute_lookalikes(calls)
     assert len(want) > 50
     assert_same_rows(spark_rows(patterns.contract_lookalikes(tx, listed)), want)
+
+
+def test_busy_callers_bring_no_contracts_together(spark):
+    sets = {f"c{i}": {"exchange", "wallet", "bot", f"a{i}", f"b{i}"} for i in range(40)}
+    sets["twin"] = sets["c7"] | {"new"}
+    own = spark.createDataFrame([(c, u, len(users)) for c, users in sets.items() for u in users], "contract string, caller string, callers long")
+    assert [(r.contract, r.other) for r in patterns.pairs_worth_comparing(own).collect()] == [("c7", "twin")]
