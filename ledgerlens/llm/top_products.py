@@ -152,7 +152,9 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
                                            query_values.reshape(-1, dims)[at:at + 64], k)
                     yield pa.RecordBatch.from_pydict({"query_id": asked[q], "vec_id": ids[r], "score": score})
 
-    found = (index.join(batches, "block")
+    # Together the batches are as many times the queries as there are blocks, so however small the
+    # queries look, they are never sent whole to every machine. Each block is held once at a time.
+    found = (batches.join(index.hint("merge"), "block")
              .select("block_ids", "block_values", "batch_ids", "batch_values")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -272,3 +272,9 @@ def test_published_licence_texts_and_near_misses(spark):
     }
     found = licences.scan_licences(docs(spark, [(i, t, None, None) for i, t in enumerate(texts)])).collect()
     assert {r.doc_id: r.licences for r in found} == dict(enumerate(texts.values()))
+
+
+def test_search_sends_no_queries_whole_to_every_machine(spark, capsys):
+    frame = spark.range(400).select("id", F.array("id", F.lit(1).cast("long")).alias("value"))
+    top_products.top_products(frame, frame.where("id % 50 = 0")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
