@@ -242,29 +242,35 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"])
     alerts = KeyedTable(_state(state_dir, "alerts"), ALERTS, ["address"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        new_legs = (wash_ops.ledger_legs(batch)
-                    .withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
-                    .withColumn("month", utc_month("block_timestamp")))
-        legs_log.write(new_legs, batch_id)
-        touched = (legs_log.read(spark, first=batch_id, last=batch_id)
-                   .select("address", "chunk", "month").distinct()).persist()
+    def continued(fresh: DataFrame, batch_id: int) -> DataFrame:
+        touched = fresh.select("address", "chunk", "month").distinct().persist()
         try:
             months = [r["month"] for r in touched.select("month").distinct().collect()]
             in_months = F.col("month").isin([m for m in months if m is not None])
             if None in months:
                 in_months = in_months | F.col("month").isNull()
-            history = legs_log.read(spark, last=batch_id).where(in_months)
+            history = legs_log.read(spark, last=batch_id - 1).where(in_months)
             keys = touched.select("address", "chunk").distinct()
             same_chunk = ((history["address"] == keys["address"])
                           & history["chunk"].eqNullSafe(keys["chunk"]))
-            legs = history.join(keys, same_chunk, "left_semi")
+            legs = fresh.unionByName(history.join(keys, same_chunk, "left_semi"))
             summaries.upsert(wash_ops.chunk_summaries(legs, chunk_seconds), batch_id)
-            addresses = touched.select("address").distinct()
-            chunks = summaries.read(spark, only=addresses)
-            updated = wash_ops.stitch_chunks(chunks).persist()
         finally:
             touched.unpersist()
+        return wash_ops.stitch_chunks(summaries.read(spark, only=fresh.select("address").distinct()))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_legs = (wash_ops.ledger_legs(batch)
+                    .withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
+                    .withColumn("month", utc_month("block_timestamp")))
+        legs_log.write(new_legs, batch_id)
+        fresh = legs_log.read(spark, first=batch_id, last=batch_id)
+        if not any(legs_log.folders(spark, last=batch_id - 1)):
+            # Nothing came before, so these legs are all there are of every chunk and address.
+            summaries.upsert(wash_ops.chunk_summaries(fresh, chunk_seconds), batch_id)
+            updated = wash_ops.stitch_chunks(summaries.log.read(spark, first=batch_id, last=batch_id)).persist()
+        else:
+            updated = continued(fresh, batch_id).persist()
         try:
             counts.upsert(updated, batch_id)
             scaled_in = F.col("total_in") * F.lit(100)

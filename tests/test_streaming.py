@@ -170,3 +170,15 @@ def test_round_trips_over_merged_batches(spark, tmp_out, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
     test_round_trips_reorder_late_legs(spark, tmp_out)
     assert os.listdir(os.path.join(tmp_out, "state", "legs", "merged"))
+
+
+def test_first_batch_is_not_matched_with_itself(spark, tmp_out, monkeypatch):
+    read, looked_up = jobs.KeyedTable.read, []
+    monkeypatch.setattr(jobs.KeyedTable, "read", lambda table, *args, **kwargs: (
+        looked_up.append(table.keys), read(table, *args, **kwargs))[1])
+    folder = data_dir("sf0.001")
+    jobs.run_round_trips(spark, jobs.table_source(spark, folder, tables.TRANSACTIONS, "eth_transactions"), tmp_out)
+    assert ["address", "chunk"] not in looked_up
+    monkeypatch.undo()
+    want = wops.round_trip_counts(wops.ledger_legs(tables.transactions(spark, folder)))
+    assert_same_rows(spark_rows(jobs.read_round_trip_counts(spark, tmp_out)), spark_rows(want))
