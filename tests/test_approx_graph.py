@@ -158,3 +158,12 @@ def test_component_rounds_leave_only_their_result(spark):
     labels = component_labels(path)
     assert len(written() - before) == 1
     assert {tuple(r) for r in labels.collect()} == {(i, 0) for i in range(1, 21)}
+
+
+def test_component_rounds_move_numbers_only(spark, monkeypatch):
+    from ledgerlens import tables
+    from ledgerlens.operators import graph as gops
+    search, types = gops.component_labels, []
+    monkeypatch.setattr(gops, "component_labels", lambda edges: types.extend(edges.dtypes) or search(edges))
+    assert gops.transfer_graph_components(tables.transactions(spark, data_dir("sf0.001"))).count()
+    assert types == [("src", "bigint"), ("dst", "bigint")]
