@@ -77,6 +77,14 @@ def test_importance_solves_its_equations(spark):
     assert ops.address_importance(ledger(spark, [])).count() == 0
 
 
+def test_importance_rounds_move_no_addresses(spark, monkeypatch):
+    save, rounds = ops.saved, []
+    monkeypatch.setattr(ops, "saved", lambda df, purpose: rounds.append(dict(df.dtypes)) or save(df, purpose))
+    assert ops.address_importance(ledger(spark, [(1, "a", "b", 5, 1), (2, "b", "a", 3, 1), (3, "b", "c", 3, 1)])).count() == 3
+    moved = [columns for columns in rounds if "importance" in columns]
+    assert len(moved) > 5 and all("string" not in columns.values() for columns in moved)
+
+
 def brute_runs(values):
     """The cheapest of all divisions."""
     n = len(values)
