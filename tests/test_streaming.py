@@ -182,3 +182,12 @@ def test_first_batch_is_not_matched_with_itself(spark, tmp_out, monkeypatch):
     monkeypatch.undo()
     want = wops.round_trip_counts(wops.ledger_legs(tables.transactions(spark, folder)))
     assert_same_rows(spark_rows(jobs.read_round_trip_counts(spark, tmp_out)), spark_rows(want))
+
+
+def test_alerts_of_one_batch_are_the_suspects(spark, tmp_out):
+    folder = data_dir("sf0.01")
+    jobs.run_round_trips(spark, jobs.table_source(spark, folder, tables.TRANSACTIONS, "eth_transactions"), tmp_out, min_cycles=3)
+    want = wops.wash_trade_suspects(tables.transactions(spark, folder), min_cycles=3)
+    got = jobs.read_wash_alerts(spark, tmp_out).select(want.columns)
+    assert got.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(want))
