@@ -3,8 +3,10 @@
 from ledgerlens.functions.columns import (
     exact_mean,
     is_transfer,
+    packed,
     strict_decimal,
     strict_long,
+    unpacked,
     utc_day,
     utc_instant,
     utc_month,
@@ -14,8 +16,10 @@ from ledgerlens.functions.columns import (
 __all__ = [
     "exact_mean",
     "is_transfer",
+    "packed",
     "strict_decimal",
     "strict_long",
+    "unpacked",
     "utc_day",
     "utc_instant",
     "utc_month",

@@ -48,7 +48,8 @@ class BatchLog:
             size *= self.merge_every
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
+        writer = rows.write.option("compression", "zstd")
+        writer = writer.partitionBy(*self.partition_by) if self.partition_by else writer
         writer.parquet(os.path.join(folder, f"attempt={uuid.uuid4().hex}"))
 
     def folders(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> tuple[list[str], list[str]]:
@@ -105,7 +106,7 @@ class KeyedTable:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = df.sparkSession
             target = os.path.join(self.snapshots, f"upto={int(batch_id)}", f"attempt={uuid.uuid4().hex}")
-            self.read(spark, upto=batch_id).write.parquet(target)
+            self.read(spark, upto=batch_id).write.option("compression", "zstd").parquet(target)
 
     def _latest_snapshot(self, spark: SparkSession, upto: int | None) -> tuple[int, str] | None:
         found = _numbered(spark, self.snapshots, "upto")

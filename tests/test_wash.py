@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerlens.functions import packed, unpacked
 from ledgerlens.operators import wash as ops
 from ledgerlens.plans import wash as q
 from tests.conftest import data_dir
@@ -118,3 +119,18 @@ def test_copies_and_shared_blocks_match_brute_force(spark):
     for chunk_seconds in (60, 3600):
         got = {r["address"]: r["cycles"] for r in ops.round_trip_counts(legs, chunk_seconds).collect()}
         assert got == {a: brute_cycles(s) for a, s in sequences.items()}
+
+
+def test_legs_are_shuffled_once_per_scan(spark, capsys):
+    """One shuffle serves the groups, the order within a chunk and the summaries."""
+    ops.chunk_summaries(q.ledger_legs(spark, data_dir("sf0.001"))).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_packed_addresses_come_back_whole(spark):
+    hexed = "0x" + "0123456789abcdef" * 2 + "00ff00ff"
+    texts = [hexed, hexed.upper(), hexed[:-1], hexed + "\n", hexed + "0", "", "a" * 20, "é", "\x00" * 21, None]
+    rows = spark.createDataFrame([(t,) for t in texts], "address string").withColumn("short", packed("address"))
+    got = rows.select("address", "short", unpacked("short").alias("back")).collect()
+    assert [r.back for r in got] == texts and len({r.short and bytes(r.short) for r in got}) == len(texts)
+    assert len(got[0].short) == 20
