@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens.operators import cycles
 from ledgerlens.operators.cycles import net_zero_trade_groups, strong_components, transfer_cycle_groups
 from ledgerlens.operators.trail import scam_money_trail
 from ledgerlens.tables import TRANSACTIONS
@@ -96,6 +97,16 @@ def test_balanced_groups_match_brute_force(spark, seed):
     assert want and sorted((r.month, r.address, r.size, tuple(r.members), r.transfers, int(r.volume)) for r in got) == sorted(want)
 
 
+def test_balanced_groups_move_numbers_not_addresses(spark, monkeypatch):
+    kept, save, xxhash64 = [], cycles.saved, cycles.F.xxhash64
+    monkeypatch.setattr(cycles, "saved", lambda rows, purpose: kept.append(rows.schema.simpleString()) or save(rows, purpose))
+    # The first numbers are all the same, so others have to be taken.
+    monkeypatch.setattr(cycles.F, "xxhash64", lambda seed, text: cycles.F.length(text).cast("long") if "'0'" in str(seed) else xxhash64(seed, text))
+    rows = net_zero_trade_groups(ledger(spark, [(1, "a", "b", 100), (2, "b", "a", 101), (3, "b", "c", 7)])).collect()
+    assert [(r.address, r.members, r.transfers) for r in rows] == [("a", ["a", "b"], 2)]
+    assert kept and not any("string" in schema for schema in kept)
+
+
 def brute_trail(payments, contracts, scams):
     held, income, received, passed = Counter(), Counter(), Counter(), Counter()
     for _, a, b, v in sorted(p for p in payments if p[0] is not None and p[1] != p[2] and p[3]):
