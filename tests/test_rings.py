@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerlens.operators import rings
 from ledgerlens.operators.graph import _on_circles, transfer_rings
 from ledgerlens.tables import TRANSACTIONS
 
@@ -67,3 +68,28 @@ def test_equal_payments_without_a_circle_leave_nothing_to_search(spark):
     assert _on_circles(pairs).count() == 0
     back = pairs.union(spark.createDataFrame([("a02", "a00", Decimal(100), 11), ("a11", "a09", Decimal(9), 13)], pairs.schema))
     assert {(r.a, r.b) for r in _on_circles(back).collect()} == {("a00", "a01"), ("a01", "a02"), ("a00", "a02"), ("a02", "a00")}
+
+
+@pytest.mark.parametrize("links_at_once", [0, 500_000])
+def test_large_and_shared_windows_have_the_same_rings(spark, monkeypatch, links_at_once):
+    monkeypatch.setattr(rings, "STARTS_AT_ONCE", 4)
+    rng = random.Random(3)
+    payments = [(*pair, rng.choice([50, 51, 52, 60])) for pair in rng.sample(list(itertools.permutations("abcdef", 2)), 20)]
+    rows = transfer_rings(ledger(spark, payments), links_at_once=links_at_once).collect()
+    want = brute_rings(payments)[1]
+    assert want and sorted((r.from_address, r.to_address, r.cycle_length) for r in rows) == sorted((*p, n) for p, n in want.items())
+
+
+def test_a_long_ring_takes_no_more_jobs_than_a_short_one(spark):
+    def jobs(size):
+        names = [f"a{i:02}" for i in range(size)]
+        group = f"ring of {size}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            rows = transfer_rings(ledger(spark, [(a, b, 100) for a, b in zip(names, names[1:] + names[:1])])).collect()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert [(r.from_address, r.cycle_length, r.addresses) for r in rows] == [("a00", size, names)]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(12) == jobs(3) > 0
