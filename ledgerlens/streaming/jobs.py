@@ -136,16 +136,22 @@ def read_miner_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return _table(state_dir, MINERS, ["miner"]).read(spark)
 
 
+def _busy_hours(state_dir: str) -> str:
+    """The state of one width of :func:`busy_hours`, as sums of different widths don't mix."""
+    return _state(state_dir, f"by_{address_ops.QUIET_HOURS}_hours")
+
+
 def run_address_sessions(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:
-    """Each address's legs summed up by hour, from which its sessions follow.
+    """Each address's legs summed up by day, from which its sessions follow.
 
-    A late leg changes its hour only, so sessions that it extends or joins come out right.
+    A late leg changes its day only, so sessions that it extends or joins come out right.
     """
-    _run_upserts(address_ops.busy_hours(wash_ops.ledger_legs(tx)), _table(state_dir, BUSY_HOURS, ["address", "hour"]), state_dir)
+    state = _busy_hours(state_dir)
+    _run_upserts(address_ops.busy_hours(wash_ops.ledger_legs(tx)), _table(state, BUSY_HOURS, ["address", "hour"]), state)
 
 
 def read_address_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return address_ops.sessions_of(_table(state_dir, BUSY_HOURS, ["address", "hour"]).read(spark))
+    return address_ops.sessions_of(_table(_busy_hours(state_dir), BUSY_HOURS, ["address", "hour"]).read(spark))
 
 
 def run_daily_value(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:

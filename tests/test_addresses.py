@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens import tables
 from ledgerlens.operators import addresses as ops
@@ -43,6 +44,18 @@ def test_a_day_of_quiet_ends_a_session_only_when_it_is_exceeded(spark):
         ("a", 1, 0, 4), ("a", 2, 0, 3), ("b", 2, 3, 0), ("b", 3, 12, 8)]
 
 
+def test_sums_by_day_give_the_sessions_of_sums_by_hour(spark):
+    rng = random.Random(3)
+    rows = [(rng.randrange(3000) / 4, rng.choice(["a", "b", None]), rng.choice(["a", "b", "c", "", None]), rng.choice([0, 1, 5]), 1)
+            for _ in range(300)]
+    legs = ledger_legs(ledger(spark, rows + rows[:40]))  # some come twice
+    legs = legs.unionByName(legs.limit(5).withColumn("block_timestamp", F.lit(None).cast("timestamp")))
+    assert ops.busy_hours(legs).groupBy("address").count().agg(F.max("count")).first()[0] <= 32
+    for quiet in (1, 5, 24):
+        by_hour = ops.sessions_of(ops.busy_hours(legs, 1), quiet)
+        assert_same_rows(spark_rows(ops.address_sessions(legs, quiet)), spark_rows(by_hour))
+
+
 def test_first_digits_do_not_depend_on_the_unit(spark):
     rng = random.Random(1)
     amounts = [int(10 ** rng.uniform(3, 20)) for _ in range(200)]
