@@ -151,7 +151,8 @@ def run_address_sessions(spark: SparkSession, tx: DataFrame, state_dir: str) ->
 
 
 def read_address_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    return address_ops.sessions_of(_table(_busy_hours(state_dir), BUSY_HOURS, ["address", "hour"]).read(spark))
+    hours = _table(_busy_hours(state_dir), BUSY_HOURS, ["address", "hour"])
+    return address_ops.sessions_of(hours.read(spark, together=["address"]))
 
 
 def run_daily_value(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:

@@ -116,11 +116,13 @@ class KeyedTable:
         return None
 
     def read(self, spark: SparkSession, upto: int | None = None,
-             only: DataFrame | None = None) -> DataFrame:
+             only: DataFrame | None = None, together: list[str] | None = None) -> DataFrame:
         """The latest row of every key (as of batch ``upto`` when given).
 
         ``only`` restricts the read to rows whose key columns it holds; the
         restriction is applied before rows are combined per key.
+        ``together`` names key columns that a later step groups or orders rows by. Rows are
+        dealt out by these alone, so that step needs no shuffle of its own.
         """
         snapshot = self._latest_snapshot(spark, upto)
         if snapshot is None:
@@ -131,6 +133,8 @@ class KeyedTable:
             rows = base.unionByName(self.log.read(spark, first=n + 1, last=upto))
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
+        if together:
+            rows = rows.repartition(*together)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])

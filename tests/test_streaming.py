@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import tables
+from ledgerlens.operators import addresses
 from ledgerlens.operators import contracts as cops
 from ledgerlens.operators import miners as mops
 from ledgerlens.operators import scams as sops
@@ -191,3 +192,13 @@ def test_alerts_of_one_batch_are_the_suspects(spark, tmp_out):
     got = jobs.read_wash_alerts(spark, tmp_out).select(want.columns)
     assert got.count() > 0
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_sessions_of_a_stream_are_shuffled_once(spark, tmp_out, capsys):
+    tx = tables.transactions(spark, data_dir("odd"))
+    state = _feed_and_run(spark, tx, tx.columns, tables.TRANSACTIONS, tmp_out,
+                          lambda s, st: jobs.run_address_sessions(spark, s, st))
+    found = jobs.read_address_sessions(spark, state)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert_same_rows(spark_rows(found), spark_rows(addresses.address_sessions(wops.ledger_legs(tx))))
