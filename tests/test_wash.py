@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from ledgerlens import tables
 from ledgerlens.functions import packed, unpacked
 from ledgerlens.operators import wash as ops
 from ledgerlens.plans import wash as q
@@ -99,6 +100,22 @@ def test_balance_bounds_are_strict(spark):
     assert results == {950: False, 951: True, 1049: True, 1050: False}
 
 
+def test_only_legs_of_possible_suspects_are_put_in_order(spark, monkeypatch):
+    # Made-up ledger: 0xw and 0xp trade evenly, 0xbusy keeps half of what it gets, 0xfew trades evenly but seldom.
+    base, rows = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc), []
+    for i in range(13):
+        for a, b, value in (("0xp", "0xw", 10), ("0xw", "0xp", 10), ("0xz", "0xbusy", 10), ("0xbusy", "0xz", 5),
+                            (None, "0xw", 1), ("0xw", None, 7), ("0xw", "", 7), *([("0xfew", "0xfew", 3)] if i < 3 else [])):
+            rows += [(len(rows), a, b, Decimal(value), 21000, 1, base + dt.timedelta(hours=len(rows)))]
+    rows += [(9, "0xw", "0xp", Decimal(10 ** 3), 21000, 1, None), (9, "0xp", "0xw", Decimal(10 ** 3), 21000, 1, None)] * 2
+    ordered, summaries = [], ops.chunk_summaries
+    monkeypatch.setattr(ops, "chunk_summaries", lambda legs, width: (ordered.append(legs), summaries(legs, width))[1])
+    tx = spark.createDataFrame(rows, tables.TRANSACTIONS)
+    got = {r.address: (r.cycles, int(r.total_in), int(r.total_out)) for r in ops.wash_trade_suspects(tx).collect()}
+    assert {r.address for r in ordered[0].select("address").distinct().collect()} == {"0xw", "0xp"}
+    assert got == {"0xw": (brute_cycles("IOI" * 13), 2143, 2130), "0xp": (brute_cycles("OI" * 13), 2130, 2130)}
+
+
 def test_copies_and_shared_blocks_match_brute_force(spark):
     # Made-up legs: many exact copies and both directions inside one block.
     rng = random.Random(11)
