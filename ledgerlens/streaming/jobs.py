stream_round_trip_counts: keep each transfer once, not once per side

Symptom: stream_round_trip_counts reads nearly four times as many rows as there are transactions.
Evidence: The log kept for late transfers holds two legs of each transfer; on 0.10 GB it is written with 3,606,322 rows and each of them is read again to be summed up. Later batches and merges read and write the same rows.
Fix: Log the transfer itself and split it into its legs when it is read. Legs that an existing state folder holds one by one are still counted, so streams go on where they stopped.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1266 -> 867 s, shuffle 3.28 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.27 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 5585 -> 4298 s, shuffle 20.33 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 20.50 -> 20.22 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1283 -> 796 s, shuffle 2.92 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.92 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -208,13 +208,15 @@ def read_top_contracts(spark: SparkSession, state_dir: str, contracts: DataFrame
 
 # -- round trips and alerts ---------------------------------------------------
 
-#: Batches of legs that are merged into one folder, and so on with the merged ones.
+#: Batches of transfers that are merged into one folder, and so on with the merged ones.
 MERGE_EVERY = 16
 
-LEGS = T.StructType([T.StructField("address", T.StringType()), T.StructField("direction", T.StringType()),
-                     T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
-                     T.StructField("block_number", T.LongType()), T.StructField("chunk", T.LongType()),
-                     T.StructField("month", T.DateType())])
+#: Transfers kept for late legs. State folders from before transfers were kept whole hold each
+#: leg by itself, in ``address`` and ``direction``.
+TRANSFERS = T.StructType([T.StructField("from_address", T.StringType()), T.StructField("to_address", T.StringType()),
+                          T.StructField("address", T.StringType()), T.StructField("direction", T.StringType()),
+                          T.StructField("value", tables.WEI), T.StructField("block_timestamp", T.TimestampType()),
+                          T.StructField("block_number", T.LongType()), T.StructField("month", T.DateType())])
 SUMMARIES = T.StructType([
     T.StructField("address", T.StringType()), T.StructField("chunk", T.LongType()),
     T.StructField("m", T.LongType()), T.StructField("first_d", T.IntegerType()),
@@ -230,25 +232,36 @@ ALERTS = T.StructType([T.StructField("address", T.StringType()), T.StructField("
                        T.StructField("alerted_in_batch", T.LongType())])
 
 
+def kept_legs(kept: DataFrame) -> DataFrame:
+    """The legs of logged transfers, and those that were logged by themselves."""
+    single = kept.where(F.col("direction").isNotNull())
+    legs = wash_ops.ledger_legs(kept)
+    return legs.unionByName(single.select(legs.columns))
+
+
 def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycles: int = 11,
                     tolerance_pct: int = 5, chunk_seconds: int = wash_ops.CHUNK_SECONDS) -> None:
     """Maintain cycle counts and flows per address, and raise wash-trading alerts.
 
     A late leg changes the order of its address's sequence, but only inside
-    its own time chunk. So every leg is kept in a leg log partitioned by month;
-    each batch re-summarises just the (address, chunk) pairs it touched,
+    its own time chunk. So every transfer is kept in a log partitioned by month, once
+    for both its legs; each batch re-summarises just the (address, chunk) pairs it touched,
     reading only the months it touched, and upserts those chunk summaries. The
     touched addresses are then stitched again from their chunk summaries - a
     few rows per active hour, even for an exchange - and their counts upserted.
     An address that meets the cycle and balance tests for the first time is
-    alerted. Past legs and alerts are merged as they grow, so a batch opens few
+    alerted. Past transfers and alerts are merged as they grow, so a batch opens few
     folders however long the stream has run.
     """
-    legs_log = BatchLog(_state(state_dir, "legs"), LEGS, partition_by=["month"], merge_every=MERGE_EVERY)
+    log = BatchLog(_state(state_dir, "legs"), TRANSFERS, partition_by=["month"], merge_every=MERGE_EVERY)
     summaries = KeyedTable(_state(state_dir, "chunks"), SUMMARIES, ["address", "chunk"])
     counts = KeyedTable(_state(state_dir, "cycles"), CYCLES, ["address"])
     alerts = KeyedTable(_state(state_dir, "alerts"), ALERTS, ["address"])
 
+    def placed(legs: DataFrame) -> DataFrame:
+        return (legs.withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
+                .withColumn("month", utc_month("block_timestamp")))
+
     def continued(fresh: DataFrame, batch_id: int) -> DataFrame:
         touched = fresh.select("address", "chunk", "month").distinct().persist()
         try:
@@ -256,7 +269,7 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
             in_months = F.col("month").isin([m for m in months if m is not None])
             if None in months:
                 in_months = in_months | F.col("month").isNull()
-            history = legs_log.read(spark, last=batch_id - 1).where(in_months)
+            history = placed(kept_legs(log.read(spark, last=batch_id - 1).where(in_months)))
             keys = touched.select("address", "chunk").distinct()
             same_chunk = ((history["address"] == keys["address"])
                           & history["chunk"].eqNullSafe(keys["chunk"]))
@@ -267,12 +280,10 @@ def run_round_trips(spark: SparkSession, tx: DataFrame, state_dir: str, min_cycl
         return wash_ops.stitch_chunks(summaries.read(spark, only=fresh.select("address").distinct()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new_legs = (wash_ops.ledger_legs(batch)
-                    .withColumn("chunk", wash_ops.leg_chunk(chunk_seconds))
-                    .withColumn("month", utc_month("block_timestamp")))
-        legs_log.write(new_legs, batch_id)
-        fresh = legs_log.read(spark, first=batch_id, last=batch_id)
-        if not any(legs_log.folders(spark, last=batch_id - 1)):
+        none = F.lit(None).cast("string")
+        log.write(batch.withColumns({"address": none, "direction": none, "month": utc_month("block_timestamp")}), batch_id)
+        fresh = placed(wash_ops.ledger_legs(log.read(spark, first=batch_id, last=batch_id)))
+        if not any(log.folders(spark, last=batch_id - 1)):
             # Nothing came before, so these legs are all there are of every chunk and address.
             summaries.upsert(wash_ops.chunk_summaries(fresh, chunk_seconds), batch_id)
             updated = wash_ops.stitch_chunks(summaries.log.read(spark, first=batch_id, last=batch_id)).persist()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import tables
+from ledgerlens.functions import is_transfer, utc_month
 from ledgerlens.operators import addresses
 from ledgerlens.operators import contracts as cops
 from ledgerlens.operators import miners as mops
@@ -95,6 +96,25 @@ def test_round_trips_reorder_late_legs(spark, tmp_out):
     assert final <= alerts
 
 
+def test_transfers_are_logged_once_and_legs_logged_before_still_count(spark, tmp_out):
+    tx = tables.transactions(spark, data_dir("odd"))
+    source = os.path.join(tmp_out, "source")
+
+    def run(stream, state):
+        jobs.run_round_trips(spark, stream, state, chunk_seconds=600)
+        single = os.path.join(state, "legs", "batch_id=0", "attempt=0")
+        if not os.path.exists(single):  # as a state folder that holds each leg by itself
+            first = wops.ledger_legs(spark.read.schema(tables.TRANSACTIONS).parquet(os.path.join(source, "piece=0")))
+            first.withColumn("month", utc_month("block_timestamp")).write.partitionBy("month").parquet(single)
+
+    state = _feed_and_run(spark, tx, tx.columns, tables.TRANSACTIONS, tmp_out, run)
+    last = spark.read.parquet(os.path.join(source, f"piece={PIECES - 1}"))
+    logged = spark.read.parquet(os.path.join(state, "legs", f"batch_id={PIECES - 1}"))
+    assert logged.count() == last.where(is_transfer(positive=True)).count() > 0
+    assert_same_rows(spark_rows(jobs.read_round_trip_counts(spark, state)),
+                     spark_rows(wops.round_trip_counts(wops.ledger_legs(tx))))
+
+
 def test_ingest_is_exactly_once(spark, tmp_out):
     lines = tables.dump_lines(spark, data_dir("odd"))
     state = _feed_and_run(spark, lines, ["file", "line_no"], tables.DUMP_LINES, tmp_out,
