stream_round_trip_counts: don't search a single batch for repeated keys

Symptom: Reading what a stream has kept takes a shuffle even when nothing can have been replaced yet.
Evidence: A keyed table always groups its rows by key to find the latest of each. For stream_round_trip_counts on 0.10 GB that is a stage of its own and 29 MB of shuffle, and 0.12 GB of the peak disk.
Fix: Each batch and each snapshot has a key at most once, so when the table consists of just one of them its rows are returned as they are. This is so after a first run over all past data and after each snapshot; otherwise the latest rows are found as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 1266 -> 867 s, shuffle 3.28 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.27 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB; at 6 GB of input CPU 5585 -> 4298 s, shuffle 20.33 -> 18.55 GB, spill 0.00 -> 0.00 GB, read 20.50 -> 20.22 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1283 -> 796 s, shuffle 2.92 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 2.92 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1174 -> 1174 MB.

@@ -102,6 +102,7 @@ class KeyedTable:
         self.compact_every = compact_every
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
+        """Add or replace the rows of ``df``, which has each key at most once."""
         self.log.write(df, batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             spark = df.sparkSession
@@ -124,15 +125,17 @@ class KeyedTable:
         ``together`` names key columns that a later step groups or orders rows by. Rows are
         dealt out by these alone, so that step needs no shuffle of its own.
         """
-        snapshot = self._latest_snapshot(spark, upto)
-        if snapshot is None:
-            rows = self.log.read(spark, last=upto)
-        else:
-            n, folder = snapshot
+        n, folder = self._latest_snapshot(spark, upto) or (-1, None)
+        rows = self.log.read(spark, first=n + 1, last=upto)
+        parts = len(self.log.folders(spark, first=n + 1, last=upto)[0])
+        if folder:
             base = spark.read.schema(self.schema).parquet(folder).withColumn("batch_id", F.lit(n).cast("long"))
-            rows = base.unionByName(self.log.read(spark, first=n + 1, last=upto))
+            rows = base.unionByName(rows) if parts else base
+            parts += 1
         if only is not None:
             rows = rows.join(only, only.columns, "left_semi")
+        if parts == 1:  # a single batch or snapshot has each key once
+            return rows.select(*self.schema.fieldNames())
         if together:
             rows = rows.repartition(*together)
         latest = rows.groupBy(*self.keys).agg(

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ledgerlens import tables
@@ -162,6 +163,25 @@ def test_keyed_table_snapshots_keep_latest_values(spark, tmp_out):
     assert {r["k"]: r["v"] for r in table.read(spark).collect()} == expected
 
 
+def test_keyed_table_combines_rows_only_when_keys_can_repeat(spark, tmp_out, capsys):
+    from ledgerlens.streaming.sinks import KeyedTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = KeyedTable(os.path.join(tmp_out, "t"), schema, ["k"], compact_every=2)
+    expected = {}
+    for batch, shuffles in enumerate((0, 0, 1, 0)):  # the second and fourth end in a snapshot
+        rows = [("a", batch), (None, batch + 10), (f"k{batch}", None)]
+        expected |= dict(rows)
+        table.upsert(spark.createDataFrame(rows, schema), batch)
+        table.upsert(spark.createDataFrame(rows, schema), batch)  # a replay changes nothing
+        table.read(spark).explain()
+        assert capsys.readouterr().out.count("Exchange ") == shuffles
+        assert sorted(map(str, table.read(spark).collect())) == sorted(str(Row(k=k, v=v)) for k, v in expected.items())
+        found = table.read(spark, only=spark.createDataFrame([("a",), (None,)], "k string")).collect()
+        assert found == [Row(k="a", v=batch)]
+
+
 def test_merged_batches_are_read_once(spark, tmp_out):
     from ledgerlens.streaming.sinks import BatchLog
     from pyspark.sql import types as T
