@@ -10,6 +10,7 @@ schema; ``table_source`` streams one table of a data folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,10 +77,12 @@ def read_quarantine(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # -- running totals -----------------------------------------------------------
 
-def _run_upserts(aggregated: DataFrame, table: KeyedTable, state_dir: str) -> None:
+def _run_upserts(stream: DataFrame, table: KeyedTable, state_dir: str,
+                 rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Upsert each batch of ``stream``, or what ``rows_of`` makes of it."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-    run_until_caught_up(aggregated.writeStream.outputMode("update").foreachBatch(write),
+        table.upsert(rows_of(batch), batch_id)
+    run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(write),
                         _state(state_dir, "checkpoint"))
 
 
@@ -136,23 +139,24 @@ def read_miner_totals(spark: SparkSession, state_dir: str) -> DataFrame:
     return _table(state_dir, MINERS, ["miner"]).read(spark)
 
 
-def _busy_hours(state_dir: str) -> str:
-    """The state of one width of :func:`busy_hours`, as sums of different widths don't mix."""
-    return _state(state_dir, f"by_{address_ops.QUIET_HOURS}_hours")
+def _busy_hours(state_dir: str) -> tuple[str, KeyedTable]:
+    """State folder and table for one width of :func:`busy_hours`, as sums of different widths don't mix."""
+    state = _state(state_dir, f"by_{address_ops.QUIET_HOURS}_hours")
+    return state, KeyedTable(_state(state, "table"), BUSY_HOURS, ["address", "hour"], combined=address_ops.combined_hours())
 
 
 def run_address_sessions(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:
     """Each address's legs summed up by day, from which its sessions follow.
 
-    A late leg changes its day only, so sessions that it extends or joins come out right.
+    A batch only adds its own sums, and they are put together when sessions are read. A late
+    leg changes its day only, so sessions that it extends or joins come out right.
     """
-    state = _busy_hours(state_dir)
-    _run_upserts(address_ops.busy_hours(wash_ops.ledger_legs(tx)), _table(state, BUSY_HOURS, ["address", "hour"]), state)
+    state, table = _busy_hours(state_dir)
+    _run_upserts(tx, table, state, lambda batch: address_ops.busy_hours(wash_ops.ledger_legs(batch)))
 
 
 def read_address_sessions(spark: SparkSession, state_dir: str) -> DataFrame:
-    hours = _table(_busy_hours(state_dir), BUSY_HOURS, ["address", "hour"])
-    return address_ops.sessions_of(hours.read(spark, together=["address"]))
+    return address_ops.sessions_of(_busy_hours(state_dir)[1].read(spark, together=["address"]))
 
 
 def run_daily_value(spark: SparkSession, tx: DataFrame, state_dir: str) -> None:

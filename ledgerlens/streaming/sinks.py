@@ -14,7 +14,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,15 +91,21 @@ class KeyedTable:
     snapshot, so a reader combines the newest complete snapshot with at most
     ``compact_every`` later batches instead of the whole history. Nothing is
     deleted; older batches simply stop being read.
+
+    With ``combined``, an aggregate for each value column, the rows of a key are parts that
+    these put together, and none replaces another. A stream can then write what each batch
+    adds and needs no state of its own.
     """
 
-    def __init__(self, path: str, schema: T.StructType, keys: list[str], compact_every: int = 50):
+    def __init__(self, path: str, schema: T.StructType, keys: list[str], compact_every: int = 50,
+                 combined: list[Column] | None = None):
         self.log = BatchLog(os.path.join(path, "upserts"), schema)
         self.snapshots = os.path.join(path, "snapshots")
         self.schema = schema
         self.keys = keys
         self.values = [f for f in schema.fieldNames() if f not in keys]
         self.compact_every = compact_every
+        self.combined = combined
 
     def upsert(self, df: DataFrame, batch_id: int) -> None:
         """Add or replace the rows of ``df``, which has each key at most once."""
@@ -118,7 +124,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, upto: int | None = None,
              only: DataFrame | None = None, together: list[str] | None = None) -> DataFrame:
-        """The latest row of every key (as of batch ``upto`` when given).
+        """The latest or combined row of every key (as of batch ``upto`` when given).
 
         ``only`` restricts the read to rows whose key columns it holds; the
         restriction is applied before rows are combined per key.
@@ -138,6 +144,8 @@ class KeyedTable:
             return rows.select(*self.schema.fieldNames())
         if together:
             rows = rows.repartition(*together)
+        if self.combined:
+            return rows.groupBy(*self.keys).agg(*self.combined)
         latest = rows.groupBy(*self.keys).agg(
             F.max_by(F.struct(*self.values), "batch_id").alias("row"))
         return latest.select(*self.keys, *[F.col("row")[v].alias(v) for v in self.values])

@@ -1,6 +1,7 @@
 """Streams fed in pieces, stopped and resumed, must end where the batch jobs are."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.sql import Row
@@ -234,7 +235,9 @@ def test_alerts_of_one_batch_are_the_suspects(spark, tmp_out):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
-def test_sessions_of_a_stream_are_shuffled_once(spark, tmp_out, capsys):
+@pytest.mark.parametrize("compact_every", [2, 50])
+def test_sessions_of_a_stream_are_shuffled_once_and_need_no_state_store(spark, tmp_out, capsys, monkeypatch, compact_every):
+    monkeypatch.setattr(jobs, "KeyedTable", partial(jobs.KeyedTable, compact_every=compact_every))
     tx = tables.transactions(spark, data_dir("odd"))
     state = _feed_and_run(spark, tx, tx.columns, tables.TRANSACTIONS, tmp_out,
                           lambda s, st: jobs.run_address_sessions(spark, s, st))
@@ -242,3 +245,4 @@ def test_sessions_of_a_stream_are_shuffled_once(spark, tmp_out, capsys):
     found.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
     assert_same_rows(spark_rows(found), spark_rows(addresses.address_sessions(wops.ledger_legs(tx))))
+    assert not [folder for folder, _, _ in os.walk(state) if folder.endswith("checkpoint/state")]
